@@ -303,3 +303,178 @@ def unify_panels(spark: SparkSession, tables_dir: str) -> DataFrame:
 def distinct_months(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct source months of the unified panel."""
     return unify_panels(spark, tables_dir).select("source_month").distinct()
+
+
+# ----------------------------------------------------------------- SQL ---
+# The same panels written as DuckDB SQL over the raw tables (views named as
+# the tables). The tests run each analysis against its SQL to check the
+# DataFrame code with an independent engine. Literals are cast to DOUBLE so
+# both engines do the same IEEE arithmetic.
+
+BASE_2024_CTE = """
+files_2024 AS (
+  SELECT file_name FROM trip_files WHERE data_month BETWEEN '2024-01' AND '2024-12'),
+base_2024 AS (
+  SELECT hvfhs_license_num AS lic,
+         CASE hvfhs_license_num WHEN 'HV0103' THEN 'Vela' WHEN 'HV0105' THEN 'Rook' END AS platform,
+         request_datetime, on_scene_datetime, pickup_datetime, dropoff_datetime,
+         PULocationID AS pu_zone, DOLocationID AS do_zone, trip_miles, trip_time,
+         base_passenger_fare, driver_pay, tips, shared_request_flag, shared_match_flag,
+         CAST(round_even(date_diff('microsecond', request_datetime, pickup_datetime) / 1e6, 0)
+              AS BIGINT) AS dispatch_lat_s,
+         CAST(round_even(date_diff('microsecond', request_datetime, on_scene_datetime) / 1e6, 0)
+              AS BIGINT) AS search_lat_s,
+         CAST(round_even(date_diff('microsecond', on_scene_datetime, pickup_datetime) / 1e6, 0)
+              AS BIGINT) AS board_lat_s,
+         CAST(hour(request_datetime) AS TINYINT) AS hr,
+         CAST(dayofweek(request_datetime) AS TINYINT) AS dow,
+         CAST(request_datetime AS DATE) AS dt
+  FROM trip_records
+  WHERE source_file IN (SELECT file_name FROM files_2024)
+    AND hvfhs_license_num IN ('HV0103', 'HV0105')
+    AND request_datetime IS NOT NULL AND pickup_datetime IS NOT NULL
+    AND pickup_datetime > request_datetime
+    AND date_diff('microsecond', request_datetime, pickup_datetime) BETWEEN 30000000 AND 3600000000)
+"""
+
+WELFARE_2024_CTE = BASE_2024_CTE + """,
+rated_2024 AS (
+  SELECT *,
+         CASE WHEN request_datetime < TIMESTAMP '2024-03-01 00:00:00'
+              THEN 0.326::DOUBLE ELSE 0.338::DOUBLE END AS rate_per_min,
+         CASE WHEN request_datetime < TIMESTAMP '2024-03-01 00:00:00'
+              THEN 0.759::DOUBLE ELSE 0.789::DOUBLE END AS rate_per_mile,
+         trip_time / 60.0::DOUBLE AS minutes_
+  FROM base_2024),
+welfare_2024 AS (
+  SELECT lic, platform, request_datetime, on_scene_datetime, pickup_datetime, dropoff_datetime,
+         pu_zone, do_zone, trip_miles, trip_time, base_passenger_fare, driver_pay, tips,
+         shared_request_flag, shared_match_flag, dispatch_lat_s, search_lat_s, board_lat_s,
+         hr, dow, dt, rate_per_min, rate_per_mile,
+         (trip_miles * rate_per_mile + minutes_ * rate_per_min) / 0.58::DOUBLE AS min_pay_contemp,
+         trip_miles * rate_per_mile / 0.685::DOUBLE + minutes_ * rate_per_min / 0.533::DOUBLE
+           AS min_pay_retro,
+         driver_pay - 0.789::DOUBLE * trip_miles AS net_after_expenses,
+         (driver_pay - 0.789::DOUBLE * trip_miles) / NULLIF(minutes_, 0) AS net_per_min,
+         (base_passenger_fare - driver_pay) / NULLIF(base_passenger_fare, 0) AS take_rate,
+         CASE WHEN pu_zone BETWEEN 1 AND 263 AND do_zone BETWEEN 1 AND 263 THEN 1 ELSE 0 END
+           AS in_city,
+         CASE WHEN (shared_request_flag IS NULL OR shared_request_flag IN ('N', 'n'))
+               AND (shared_match_flag IS NULL OR shared_match_flag IN ('N', 'n')) THEN 1 ELSE 0 END
+           AS non_shared
+  FROM rated_2024)
+"""
+
+MAIN_2024_CTE = WELFARE_2024_CTE + """,
+main_2024 AS (
+  SELECT * FROM welfare_2024
+  WHERE non_shared = 1 AND in_city = 1 AND base_passenger_fare > 0 AND driver_pay > 0)
+"""
+
+INGEST_CTE = """
+files_recent AS (
+  SELECT file_name FROM trip_files WHERE data_month BETWEEN '2025-01' AND '2026-02'),
+ingest AS (
+  SELECT hvfhs_license_num, dispatching_base_num, originating_base_num, request_datetime,
+         on_scene_datetime, pickup_datetime, dropoff_datetime, PULocationID, DOLocationID,
+         trip_miles, trip_time, base_passenger_fare, tolls, bcf, sales_tax, congestion_surcharge,
+         airport_fee, tips, driver_pay, shared_request_flag, shared_match_flag,
+         access_a_ride_flag, wav_request_flag, wav_match_flag, cbd_congestion_fee,
+         strftime(pickup_datetime, '%Y-%m') AS source_month,
+         CAST(year(pickup_datetime) * 100 + month(pickup_datetime) AS INTEGER) AS month_int
+  FROM trip_records
+  WHERE source_file IN (SELECT file_name FROM files_recent)
+    AND hvfhs_license_num IN ('HV0103', 'HV0105')
+    AND pickup_datetime >= TIMESTAMP '2025-01-01 00:00:00'
+    AND pickup_datetime < TIMESTAMP '2026-03-01 00:00:00')
+"""
+
+_M_SQL = "((0.789::DOUBLE * trip_miles + 0.338::DOUBLE * trip_time / 60.0::DOUBLE) / 0.58::DOUBLE)"
+_R_SQL = ("(0.789::DOUBLE * trip_miles / 0.685::DOUBLE"
+          " + 0.338::DOUBLE * (trip_time / 60.0::DOUBLE) / 0.533::DOUBLE)")
+
+
+def _r4_sql(x: str) -> str:
+    return f"(round(({x}) * 10000.0::DOUBLE) / 10000.0::DOUBLE)"
+
+
+ENRICHED_CTE = INGEST_CTE + f""",
+enriched AS (
+  SELECT hvfhs_license_num,
+         CASE hvfhs_license_num WHEN 'HV0103' THEN 'Vela' WHEN 'HV0105' THEN 'Rook' END AS platform,
+         request_datetime, on_scene_datetime, pickup_datetime, dropoff_datetime,
+         PULocationID, DOLocationID, trip_miles, trip_time, base_passenger_fare, tolls, bcf,
+         sales_tax, congestion_surcharge, airport_fee, cbd_congestion_fee, tips, driver_pay,
+         shared_request_flag, shared_match_flag, access_a_ride_flag, wav_request_flag,
+         wav_match_flag, source_month, month_int,
+         CASE WHEN pickup_datetime < TIMESTAMP '2025-06-01 00:00:00' THEN 'pre'
+              WHEN pickup_datetime < TIMESTAMP '2025-07-01 00:00:00' THEN 'transition'
+              ELSE 'post' END AS period,
+         CAST(date_diff('day', DATE '2025-06-06', CAST(pickup_datetime AS DATE)) AS INTEGER)
+           AS days_from_rule,
+         pickup_datetime >= TIMESTAMP '2025-01-05 00:00:00' AS congestion_pricing_era,
+         coalesce(cbd_congestion_fee > 0, false) AS cbd_trip,
+         coalesce(shared_request_flag = 'N' AND shared_match_flag = 'N', false) AS non_shared,
+         coalesce(PULocationID BETWEEN 1 AND 263 AND DOLocationID BETWEEN 1 AND 263, false)
+           AS in_city,
+         coalesce(rz.zone_class, 'Boro Zone') AS service_zone,
+         {_r4_sql(_M_SQL)} AS min_pay_2024b,
+         {_r4_sql(_R_SQL)} AS min_pay_retro,
+         {_r4_sql(f"driver_pay / NULLIF({_M_SQL}, 0)")} AS pay_ratio_2024b,
+         {_r4_sql(f"driver_pay / NULLIF({_R_SQL}, 0)")} AS pay_ratio_retro,
+         {_r4_sql("(base_passenger_fare - driver_pay) / NULLIF(base_passenger_fare, 0)")}
+           AS take_rate,
+         CAST(date_diff('second', request_datetime, on_scene_datetime) AS INTEGER) AS search_lat_s,
+         CAST(date_diff('second', on_scene_datetime, pickup_datetime) AS INTEGER) AS board_lat_s
+  FROM ingest LEFT JOIN rule_zones rz ON ingest.PULocationID = rz.LocationID
+  WHERE trip_miles > 0 AND trip_time > 0 AND driver_pay > 0 AND base_passenger_fare > 0)
+"""
+
+RECENT_MAIN_CTE = ENRICHED_CTE + """,
+recent_main AS (SELECT * FROM enriched WHERE non_shared AND in_city)
+"""
+
+UNIFIED_CTE = WELFARE_2024_CTE + "," + RECENT_MAIN_CTE + f""",
+unified_parts AS (
+  SELECT platform, strftime(pickup_datetime, '%Y-%m') AS source_month, pickup_datetime,
+         pu_zone AS PULocationID, trip_miles, trip_time, driver_pay, base_passenger_fare,
+         {_r4_sql(f"driver_pay / NULLIF({_M_SQL}, 0)")} AS pay_ratio_2024b
+  FROM welfare_2024 WHERE non_shared = 1 AND in_city = 1
+  UNION ALL
+  SELECT platform, source_month, pickup_datetime, PULocationID, trip_miles, trip_time,
+         driver_pay, base_passenger_fare, pay_ratio_2024b
+  FROM recent_main),
+unified AS (
+  SELECT platform, source_month, pickup_datetime, u.PULocationID, trip_miles, trip_time,
+         driver_pay, base_passenger_fare, coalesce(rz.zone_class, 'Boro Zone') AS service_zone,
+         pay_ratio_2024b
+  FROM unified_parts u LEFT JOIN rule_zones rz ON u.PULocationID = rz.LocationID)
+"""
+
+BUILD_BASE_PANEL_2024_SQL = f"WITH {BASE_2024_CTE} SELECT * FROM base_2024"
+WELFARE_ENRICH_2024_SQL = f"WITH {WELFARE_2024_CTE} SELECT * FROM welfare_2024"
+INGEST_TRIP_MONTHS_SQL = f"WITH {INGEST_CTE} SELECT * FROM ingest"
+ENRICH_COUNTERFACTUAL_SQL = f"WITH {ENRICHED_CTE} SELECT * FROM enriched"
+UNIFY_PANELS_SQL = f"WITH {UNIFIED_CTE} SELECT * FROM unified"
+BASE_PANEL_COUNT_SQL = f"WITH {BASE_2024_CTE} SELECT count(*) AS n_trips FROM base_2024"
+MAIN_SAMPLE_SHARE_SQL = f"""WITH {WELFARE_2024_CTE}
+SELECT count(*) AS n_all,
+       CAST(sum(CASE WHEN non_shared = 1 AND in_city = 1 AND base_passenger_fare > 0
+                      AND driver_pay > 0 THEN 1 ELSE 0 END) AS BIGINT) AS n_main,
+       100.0::DOUBLE * sum(CASE WHEN non_shared = 1 AND in_city = 1 AND base_passenger_fare > 0
+                               AND driver_pay > 0 THEN 1 ELSE 0 END) / count(*) AS main_pct
+FROM welfare_2024"""
+TRIPS_BY_MONTH_SQL = f"WITH {INGEST_CTE} SELECT source_month, count(*) AS n FROM ingest GROUP BY 1"
+TRIPS_BY_PLATFORM_SQL = f"""WITH {INGEST_CTE}
+SELECT CASE hvfhs_license_num WHEN 'HV0103' THEN 'Vela' WHEN 'HV0105' THEN 'Rook' END AS platform,
+       count(*) AS n
+FROM ingest GROUP BY 1"""
+CONGESTION_FEE_SUMMARY_SQL = f"""WITH {INGEST_CTE}
+SELECT count(*) AS n, count(cbd_congestion_fee) AS n_non_null,
+       CAST(sum(CASE WHEN cbd_congestion_fee > 0 THEN 1 ELSE 0 END) AS BIGINT) AS n_positive,
+       round(avg(cbd_congestion_fee) * 10000.0::DOUBLE) / 10000.0::DOUBLE AS mean_fee,
+       round(max(cbd_congestion_fee) * 100.0::DOUBLE) / 100.0::DOUBLE AS max_fee
+FROM ingest"""
+DISTINCT_PICKUP_ZONES_SQL = (f"WITH {INGEST_CTE} "
+                             "SELECT count(DISTINCT PULocationID) AS n_zones FROM ingest")
+DISTINCT_MONTHS_SQL = f"WITH {UNIFIED_CTE} SELECT DISTINCT source_month FROM unified"

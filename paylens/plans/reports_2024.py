@@ -489,3 +489,225 @@ def unpaid_ratio_measures_from(welfare: DataFrame) -> DataFrame:
 def unpaid_mean_of_ratios_vs_ratio_of_means(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unpaid share as mean of per-trip ratios and as ratio of summed times, with mean minutes."""
     return unpaid_ratio_measures_from(P.welfare_enrich_2024(spark, tables_dir))
+
+
+# ----------------------------------------------------------------- SQL ---
+# DuckDB SQL stating each result over the raw tables; the tests compare the
+# DataFrame code against it. The distance-decile profile and the sketch-based
+# quantiles have no exact SQL statement and therefore no entry here.
+
+_BASE, _WELFARE, _MAIN = P.BASE_2024_CTE, P.WELFARE_2024_CTE, P.MAIN_2024_CTE
+_R = "driver_pay / NULLIF(min_pay_contemp, 0)"
+_RR = "driver_pay / NULLIF(min_pay_retro, 0)"
+
+
+def _band_sql(x: str, lo: float = 0.98, hi: float = 1.02) -> str:
+    return (f"100.0::DOUBLE * sum(CASE WHEN {x} BETWEEN {lo}::DOUBLE AND {hi}::DOUBLE "
+            f"THEN 1 ELSE 0 END) / count(*)")
+
+
+_BELOW_SQL = ("100.0::DOUBLE * sum(CASE WHEN net_per_min < 16.0::DOUBLE / 60.0::DOUBLE "
+              "THEN 1 ELSE 0 END) / count(*)")
+
+ZONE_HOUR_PLATFORM_PANEL_SQL = f"""WITH {_BASE}
+SELECT pu_zone, hr, dow, platform, count(*) AS n_trips,
+       quantile_cont(dispatch_lat_s, 0.5) AS p50_dispatch_s,
+       quantile_cont(dispatch_lat_s, 0.9) AS p90_dispatch_s,
+       quantile_cont(dispatch_lat_s, 0.95) AS p95_dispatch_s,
+       avg(dispatch_lat_s) AS mean_dispatch_s, avg(trip_miles) AS mean_miles,
+       avg(trip_time) AS mean_trip_time_s, avg(base_passenger_fare) AS mean_fare,
+       avg(driver_pay) AS mean_driver_pay, avg(tips) AS mean_tips
+FROM base_2024 GROUP BY pu_zone, hr, dow, platform"""
+
+ZONE_SUMMARY_SQL = f"""WITH {_BASE}
+SELECT pu_zone, platform, count(*) AS n_trips,
+       quantile_cont(dispatch_lat_s, 0.5) AS p50_dispatch_s,
+       quantile_cont(dispatch_lat_s, 0.9) AS p90_dispatch_s,
+       avg(dispatch_lat_s) AS mean_dispatch_s, avg(trip_miles) AS mean_miles,
+       avg(driver_pay) AS mean_driver_pay
+FROM base_2024 GROUP BY pu_zone, platform"""
+
+DAILY_SUMMARY_SQL = f"""WITH {_BASE}
+SELECT dt, platform, count(*) AS n_trips,
+       quantile_cont(dispatch_lat_s, 0.5) AS p50_dispatch_s,
+       quantile_cont(dispatch_lat_s, 0.9) AS p90_dispatch_s,
+       avg(dispatch_lat_s) AS mean_dispatch_s, avg(driver_pay) AS mean_driver_pay
+FROM base_2024 GROUP BY dt, platform"""
+
+
+def _ratio_stats_sql(ratio: str) -> str:
+    return f"""WITH {_MAIN}, r AS (SELECT platform, {ratio} AS r FROM main_2024)
+SELECT platform, count(*) AS n, avg(r) AS mean_ratio, quantile_cont(r, 0.1) AS p10,
+       quantile_cont(r, 0.5) AS p50, quantile_cont(r, 0.9) AS p90, {_band_sql('r')} AS pct_at_min
+FROM r GROUP BY platform"""
+
+
+PAY_RATIO_STATS_CONTEMP_SQL = _ratio_stats_sql(_R)
+PAY_RATIO_STATS_RETRO_SQL = _ratio_stats_sql(_RR)
+
+TAKE_RATE_STATS_SQL = f"""WITH {_MAIN}
+SELECT platform, count(*) AS n, avg(take_rate) AS mean_take,
+       quantile_cont(take_rate, 0.1) AS p10, quantile_cont(take_rate, 0.5) AS p50,
+       quantile_cont(take_rate, 0.9) AS p90
+FROM main_2024 WHERE take_rate BETWEEN -0.5::DOUBLE AND 1.0::DOUBLE GROUP BY platform"""
+
+_NET_SAMPLE = "trip_time > 60 AND net_per_min BETWEEN -5.0::DOUBLE AND 5.0::DOUBLE"
+
+NET_PAY_STATS_SQL = f"""WITH {_MAIN}
+SELECT platform, count(*) AS n, avg(net_per_min) AS mean_npm,
+       quantile_cont(net_per_min, 0.1) AS p10, quantile_cont(net_per_min, 0.5) AS p50,
+       quantile_cont(net_per_min, 0.9) AS p90, {_BELOW_SQL} AS pct_below_min_wage
+FROM main_2024 WHERE {_NET_SAMPLE} GROUP BY platform"""
+
+BELOW_WAGE_BY_HOUR_SQL = f"""WITH {_MAIN}
+SELECT platform, hr, count(*) AS n, {_BELOW_SQL} AS pct_below
+FROM main_2024 WHERE {_NET_SAMPLE} GROUP BY platform, hr"""
+
+ZONE_WELFARE_SQL = f"""WITH {_MAIN}
+SELECT pu_zone, platform, count(*) AS n_trips, avg({_R}) AS mean_ratio_contemp,
+       avg({_RR}) AS mean_ratio_retro, avg(take_rate) AS mean_take_rate,
+       avg(net_per_min) AS mean_net_per_min, avg(driver_pay) AS mean_driver_pay,
+       avg(trip_miles) AS mean_miles, avg(trip_time / 60.0::DOUBLE) AS mean_minutes,
+       {_band_sql(_R)} AS pct_at_min_contemp, {_BELOW_SQL} AS pct_below_min_wage
+FROM main_2024 WHERE trip_time > 60 GROUP BY pu_zone, platform"""
+
+
+def _density_sql(lo: float, hi: float, n_bins: int) -> str:
+    w = f"(({hi}::DOUBLE - {lo}::DOUBLE) / {float(n_bins)}::DOUBLE)"
+    return f"""WITH {_MAIN},
+kept AS (SELECT platform, {_R} AS r FROM main_2024 WHERE min_pay_contemp > 0),
+binned AS (
+  SELECT platform,
+         CAST(least(floor((r - {lo}::DOUBLE) / {w}) + 1, {n_bins}) AS INTEGER) AS bin
+  FROM kept WHERE r BETWEEN {lo}::DOUBLE AND {hi}::DOUBLE),
+counts AS (SELECT platform, bin, count(*) AS n FROM binned GROUP BY platform, bin),
+totals AS (SELECT platform, sum(n) AS total FROM counts GROUP BY platform)
+SELECT platform, bin, {lo}::DOUBLE + CAST(bin - 1 AS DOUBLE) * {w} AS bin_lo, n,
+       n / (CAST(total AS DOUBLE) * {w}) AS density
+FROM counts JOIN totals USING (platform)"""
+
+
+RATIO_DENSITY_WIDE_SQL = _density_sql(0.5, 3.0, 99)
+RATIO_DENSITY_ZOOM_SQL = _density_sql(0.85, 1.25, 79)
+
+RATIO_HISTOGRAM_2024_SQL = f"""WITH {_WELFARE},
+kept AS (SELECT platform, {_R} AS r FROM welfare_2024 WHERE non_shared = 1 AND in_city = 1)
+SELECT floor(r * 100.0::DOUBLE) / 100.0::DOUBLE AS bin,
+       CAST(sum(CASE WHEN platform = 'Rook' THEN 1 ELSE 0 END) AS BIGINT) AS rook_n,
+       CAST(sum(CASE WHEN platform = 'Vela' THEN 1 ELSE 0 END) AS BIGINT) AS vela_n
+FROM kept WHERE r BETWEEN 0.90::DOUBLE AND 1.10::DOUBLE GROUP BY 1"""
+
+BUNCHING_BY_ZONE_GROUP_SQL = f"""WITH {_MAIN}
+SELECT platform, CASE WHEN rz.zone_class = 'Yellow Zone' THEN 'Manhattan' ELSE 'Outer' END
+         AS zone_group,
+       count(*) AS n_trips, avg({_R}) AS mean_ratio, {_band_sql(_R)} AS pct_at_min
+FROM main_2024 LEFT JOIN rule_zones rz ON main_2024.pu_zone = rz.LocationID
+WHERE min_pay_contemp > 0 GROUP BY 1, 2"""
+
+BOROUGH_BUNCHING_SQL = f"""WITH {_MAIN}
+SELECT z.Borough, platform, count(*) AS n_trips, avg({_R}) AS mean_ratio_contemp,
+       avg({_RR}) AS mean_ratio_retro, {_band_sql(_R)} AS pct_at_min_contemp,
+       {_band_sql(_RR)} AS pct_at_min_retro, avg(driver_pay) AS mean_driver_pay,
+       avg(trip_miles) AS mean_miles
+FROM main_2024 JOIN zone_lookup z ON main_2024.pu_zone = z.LocationID
+WHERE z.Borough NOT IN ('Unknown', 'N/A', 'Outport') GROUP BY z.Borough, platform"""
+
+SERVICE_ZONE_BUNCHING_SQL = f"""WITH {_MAIN}
+SELECT z.service_zone, platform, count(*) AS n_trips, avg({_R}) AS mean_ratio,
+       {_band_sql(_R)} AS pct_at_min, avg(driver_pay) AS mean_driver_pay,
+       avg(trip_miles) AS mean_miles, avg(trip_time / 60.0::DOUBLE) AS mean_minutes
+FROM main_2024 JOIN zone_lookup z ON main_2024.pu_zone = z.LocationID
+WHERE z.service_zone IN ('Yellow Zone', 'Boro Zone', 'Airports')
+GROUP BY z.service_zone, platform"""
+
+RATE_REGIME_ROBUSTNESS_SQL = f"""WITH {_MAIN}
+SELECT CASE WHEN request_datetime < TIMESTAMP '2024-03-01 00:00:00'
+            THEN 'Jan-Feb (old rates)' ELSE 'Mar-Dec (new rates)' END AS regime,
+       platform, count(*) AS n_trips, avg({_R}) AS mean_ratio, {_band_sql(_R)} AS pct_at_min
+FROM main_2024 GROUP BY 1, 2"""
+
+HEADLINE_SUMMARY_SQL = f"""WITH {_MAIN}
+SELECT platform, count(*) AS n_trips, avg({_R}) AS mean_ratio_contemp,
+       {_band_sql(_R)} AS pct_at_min_contemp, {_band_sql(_RR)} AS pct_at_min_retro,
+       avg(take_rate) AS mean_take_rate, avg(driver_pay) AS mean_driver_pay_usd,
+       avg(base_passenger_fare) AS mean_passenger_fare_usd
+FROM main_2024 GROUP BY platform"""
+
+SAMPLE_DESCRIPTIVES_SQL = f"""WITH {_MAIN}
+SELECT platform, count(*) AS n, avg(trip_miles) AS mean_miles,
+       avg(trip_time / 60.0::DOUBLE) AS mean_min, avg(driver_pay) AS mean_pay,
+       avg(base_passenger_fare) AS mean_fare
+FROM main_2024 GROUP BY platform"""
+
+BANDWIDTH_ROBUSTNESS_SQL = f"""WITH {_MAIN}
+SELECT platform, count(*) AS n, {_band_sql(_R, 0.99, 1.01)} AS pct_pm1,
+       {_band_sql(_R, 0.98, 1.02)} AS pct_pm2, {_band_sql(_R, 0.97, 1.03)} AS pct_pm3,
+       {_band_sql(_R, 0.95, 1.05)} AS pct_pm5
+FROM main_2024 WHERE min_pay_contemp > 0 GROUP BY platform"""
+
+EXCLUDED_CATEGORIES_SQL = f"""WITH {_WELFARE}
+SELECT CASE WHEN non_shared = 1 AND in_city = 1 THEN 'Included (main)'
+            WHEN non_shared = 0 THEN 'Excluded: shared'
+            WHEN in_city = 0 THEN 'Excluded: out-of-city'
+            ELSE 'Excluded: other' END AS category,
+       platform, count(*) AS n_trips, avg(trip_miles) AS mean_miles,
+       avg(trip_time / 60.0::DOUBLE) AS mean_minutes, avg(driver_pay) AS mean_driver_pay,
+       avg(base_passenger_fare) AS mean_passenger_fare
+FROM welfare_2024 WHERE driver_pay > 0 AND base_passenger_fare > 0 GROUP BY 1, 2"""
+
+EXCLUDED_BUNCHING_SQL = f"""WITH {_WELFARE}
+SELECT CASE WHEN non_shared = 1 AND in_city = 1 THEN 'Included (main)'
+            WHEN non_shared = 0 AND in_city = 1 THEN 'Shared, in-city'
+            WHEN non_shared = 1 AND in_city = 0 THEN 'Non-shared, out-of-city'
+            ELSE 'Shared, out-of-city' END AS category,
+       platform, count(*) AS n_trips, avg({_R}) AS mean_ratio, {_band_sql(_R)} AS pct_at_min
+FROM welfare_2024
+WHERE driver_pay > 0 AND base_passenger_fare > 0 AND min_pay_contemp > 0 GROUP BY 1, 2"""
+
+_UNPAID = _MAIN + """,
+unpaid AS (
+  SELECT *, CAST(search_lat_s + board_lat_s AS DOUBLE)
+            / CAST(search_lat_s + board_lat_s + trip_time AS DOUBLE) AS u
+  FROM main_2024
+  WHERE platform = 'Vela' AND search_lat_s BETWEEN 30 AND 3600
+    AND board_lat_s BETWEEN 0 AND 1800 AND trip_time BETWEEN 60 AND 7200)
+"""
+
+UNPAID_TIME_DECOMPOSITION_SQL = f"""WITH {_UNPAID}
+SELECT count(*) AS n_trips, avg(trip_time / 60.0::DOUBLE) AS mean_paid_min,
+       quantile_cont(trip_time / 60.0::DOUBLE, 0.5) AS p50_paid_min,
+       avg(search_lat_s / 60.0::DOUBLE) AS mean_search_min,
+       quantile_cont(search_lat_s / 60.0::DOUBLE, 0.5) AS p50_search_min,
+       avg(board_lat_s / 60.0::DOUBLE) AS mean_board_min,
+       quantile_cont(board_lat_s / 60.0::DOUBLE, 0.5) AS p50_board_min,
+       avg(u) AS mean_unpaid_share
+FROM unpaid"""
+
+UNPAID_TIME_BY_HOUR_SQL = f"""WITH {_UNPAID}
+SELECT hr, count(*) AS n_trips, avg(search_lat_s / 60.0::DOUBLE) AS mean_search_min,
+       avg(board_lat_s / 60.0::DOUBLE) AS mean_board_min,
+       avg(trip_time / 60.0::DOUBLE) AS mean_paid_min
+FROM unpaid GROUP BY hr"""
+
+UNPAID_SHARE_HISTOGRAM_SQL = f"""WITH {_UNPAID},
+frame AS (SELECT min(u) AS lo, (max(u) - min(u)) / 60.0::DOUBLE AS w, count(*) AS total
+          FROM unpaid),
+binned AS (
+  SELECT CAST(CASE WHEN w = 0 THEN 1 ELSE least(floor((u - lo) / w) + 1, 60) END AS INTEGER)
+           AS bin, lo, w, total
+  FROM unpaid, frame)
+SELECT bin, lo + CAST(bin - 1 AS DOUBLE) * w AS bin_lo, count(*) AS n,
+       count(*) / (CAST(total AS DOUBLE) * NULLIF(w, 0)) AS density
+FROM binned GROUP BY bin, lo, w, total"""
+
+UNPAID_SHARE_SUMMARY_SQL = f"""WITH {_UNPAID}
+SELECT count(*) AS n, avg(u) AS mean_share, quantile_cont(u, 0.5) AS median_share FROM unpaid"""
+
+UNPAID_MEAN_OF_RATIOS_VS_RATIO_OF_MEANS_SQL = f"""WITH {_UNPAID}
+SELECT count(*) AS n, avg(trip_time / 60.0::DOUBLE) AS mean_paid_min,
+       avg(search_lat_s / 60.0::DOUBLE) AS mean_search_min,
+       avg(board_lat_s / 60.0::DOUBLE) AS mean_board_min, avg(u) AS mean_of_ratios,
+       CAST(sum(search_lat_s + board_lat_s) AS DOUBLE)
+         / CAST(sum(search_lat_s + board_lat_s + trip_time) AS DOUBLE) AS ratio_of_means,
+       quantile_cont(u, 0.5) AS p50_ratio
+FROM unpaid"""
