@@ -415,3 +415,161 @@ def schema_drift_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("dt").cast("string").alias("item"), F.col("n").cast("string").alias("value"))
     return (presence.unionByName(types).unionByName(canon).unionByName(rows)
             .unionByName(daily))
+
+
+# ----------------------------------------------------------------- SQL ---
+# DuckDB SQL stating each audit result over the raw tables (default
+# parameters); the tests compare the DataFrame code against it. The combined
+# one-file and drift audits have no fixed output and no entry here.
+
+_FILE = f"source_file = '{DEFAULT_AUDIT_FILE}'"
+_LAT = "date_diff('microsecond', request_datetime, pickup_datetime) / 1e6"
+_SEARCH = "date_diff('microsecond', request_datetime, on_scene_datetime) / 1e6"
+
+SCHEMA_DESCRIBE_SQL = f"""SELECT ordinal, column_name, column_type FROM file_columns
+WHERE file_name = '{DEFAULT_AUDIT_FILE}'"""
+
+ROW_COUNT_SQL = f"SELECT count(*) AS n_rows FROM trip_records WHERE {_FILE}"
+
+LICENSE_SHARE_SQL = f"""WITH per AS (
+  SELECT hvfhs_license_num, count(*) AS trips FROM trip_records WHERE {_FILE} GROUP BY 1)
+SELECT hvfhs_license_num, coalesce(l.brand, hvfhs_license_num) AS brand, trips,
+       round(100.0::DOUBLE * trips / sum(trips) OVER () * 100.0::DOUBLE) / 100.0::DOUBLE AS pct
+FROM per LEFT JOIN licensees l ON per.hvfhs_license_num = l.license_num"""
+
+NULL_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{f}' AS field, round(100.0::DOUBLE * sum(CASE WHEN {f} IS NULL THEN 1 ELSE 0 END)"
+    f" / NULLIF(count(*), 0) * 1000.0::DOUBLE) / 1000.0::DOUBLE AS null_pct "
+    f"FROM trip_records WHERE {_FILE}"
+    for f in NULL_PROFILE_FIELDS)
+
+
+def _percentiles_sql(x: str, cond: str) -> str:
+    kept = f"SELECT {x} AS x FROM trip_records WHERE {_FILE} AND {cond}"
+    return "\nUNION ALL\n".join(
+        f"SELECT {p} AS p, quantile_cont(x, {p / 100.0}) AS value FROM ({kept})"
+        for p in LATENCY_PERCENTILES)
+
+
+DISPATCH_LATENCY_PERCENTILES_SQL = _percentiles_sql(
+    _LAT, f"request_datetime IS NOT NULL AND pickup_datetime IS NOT NULL "
+          f"AND pickup_datetime > request_datetime AND {_LAT} < 7200")
+
+SEARCH_LATENCY_PERCENTILES_SQL = _percentiles_sql(
+    _SEARCH, f"request_datetime IS NOT NULL AND on_scene_datetime IS NOT NULL "
+             f"AND on_scene_datetime > request_datetime AND {_SEARCH} < 7200")
+
+LATENCY_CDF_SQL = f"""WITH kept AS (
+  SELECT hvfhs_license_num, {_LAT} AS lat FROM trip_records
+  WHERE {_FILE} AND hvfhs_license_num IN ('HV0103', 'HV0105')
+    AND request_datetime IS NOT NULL AND pickup_datetime IS NOT NULL
+    AND pickup_datetime > request_datetime AND {_LAT} BETWEEN 0 AND 1800),
+counts AS (SELECT hvfhs_license_num, lat AS lat_s, count(*) AS n FROM kept GROUP BY 1, 2)
+SELECT hvfhs_license_num, lat_s, n,
+       CAST(sum(n) OVER (PARTITION BY hvfhs_license_num ORDER BY lat_s
+                         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DOUBLE)
+       / CAST(sum(n) OVER (PARTITION BY hvfhs_license_num) AS DOUBLE) AS cum_share
+FROM counts"""
+
+LATENCY_BY_HOUR_SQL = f"""WITH kept AS (
+  SELECT CAST(hour(request_datetime) AS INTEGER) AS hr, {_LAT} AS lat FROM trip_records
+  WHERE {_FILE} AND request_datetime IS NOT NULL AND pickup_datetime IS NOT NULL
+    AND pickup_datetime > request_datetime AND {_LAT} BETWEEN 0 AND 3600)
+SELECT hr, count(*) AS n, quantile_cont(lat, 0.5) AS p50, quantile_cont(lat, 0.9) AS p90
+FROM kept GROUP BY hr"""
+
+DEMAND_BY_HOUR_SQL = f"""SELECT CAST(hour(request_datetime) AS INTEGER) AS hr, count(*) AS trips
+FROM trip_records WHERE {_FILE} AND request_datetime IS NOT NULL GROUP BY 1"""
+
+DRIVER_PAY_HISTOGRAM_SQL = f"""WITH kept AS (
+  SELECT driver_pay AS x FROM trip_records
+  WHERE {_FILE} AND driver_pay BETWEEN 0.0::DOUBLE AND 100.0::DOUBLE),
+frame AS (SELECT min(x) AS lo, (max(x) - min(x)) / 80.0::DOUBLE AS w, count(*) AS total FROM kept),
+binned AS (
+  SELECT CAST(CASE WHEN w = 0 THEN 1 ELSE least(floor((x - lo) / w) + 1, 80) END AS INTEGER)
+           AS bin, lo, w, total
+  FROM kept, frame)
+SELECT bin, lo + CAST(bin - 1 AS DOUBLE) * w AS bin_lo, count(*) AS n,
+       count(*) / (CAST(total AS DOUBLE) * NULLIF(w, 0)) AS density
+FROM binned GROUP BY bin, lo, w, total"""
+
+ZONE_LOOKUP_PROFILE_SQL = """SELECT 'Borough' AS dimension, Borough AS value, count(*) AS n
+FROM zone_lookup GROUP BY Borough
+UNION ALL
+SELECT 'service_zone' AS dimension, service_zone AS value, count(*) AS n
+FROM zone_lookup GROUP BY service_zone"""
+
+SCHEMA_PRESENCE_MATRIX_SQL = """WITH names AS (SELECT DISTINCT column_name FROM file_columns),
+files AS (SELECT DISTINCT file_name FROM file_columns),
+have AS (SELECT DISTINCT column_name, file_name FROM file_columns)
+SELECT n.column_name, f.file_name, h.file_name IS NOT NULL AS present
+FROM names n CROSS JOIN files f
+LEFT JOIN have h ON h.column_name = n.column_name AND h.file_name = f.file_name"""
+
+SCHEMA_TYPE_DIFFERENCES_SQL = """WITH fc AS (SELECT DISTINCT file_name, column_name, column_type
+                                  FROM file_columns),
+varying AS (SELECT column_name FROM fc GROUP BY column_name
+            HAVING count(DISTINCT column_type) > 1)
+SELECT column_name, file_name, column_type FROM fc WHERE column_name IN (SELECT * FROM varying)"""
+
+FILE_ROW_COUNTS_SQL = """WITH counts AS (
+  SELECT source_file, count(*) AS n FROM trip_records GROUP BY source_file)
+SELECT file_name, data_month, file_bytes, coalesce(n, 0) AS n_rows
+FROM trip_files LEFT JOIN counts ON trip_files.file_name = counts.source_file"""
+
+DAILY_VOLUME_MONTH_SQL = f"""SELECT CAST(pickup_datetime AS DATE) AS dt, count(*) AS n
+FROM trip_records
+WHERE source_file = '{DEFAULT_VOLUME_FILE}'
+  AND pickup_datetime BETWEEN TIMESTAMP '{DEFAULT_VOLUME_RANGE[0]}'
+                          AND TIMESTAMP '{DEFAULT_VOLUME_RANGE[1]}'
+GROUP BY 1"""
+
+TRIP_QUALITY_REPORT_SQL = """SELECT source_file, count(*) AS n_rows,
+  CAST(sum(CASE WHEN request_datetime IS NULL OR pickup_datetime IS NULL THEN 1 ELSE 0 END)
+       AS BIGINT) AS n_null_times,
+  CAST(sum(CASE WHEN pickup_datetime <= request_datetime THEN 1 ELSE 0 END) AS BIGINT)
+    AS n_bad_order,
+  CAST(sum(CASE WHEN pickup_datetime > request_datetime
+                 AND date_diff('microsecond', request_datetime, pickup_datetime)
+                     NOT BETWEEN 30000000 AND 3600000000 THEN 1 ELSE 0 END) AS BIGINT)
+    AS n_gap_out,
+  CAST(sum(CASE WHEN trip_miles = 0 OR trip_time = 0 THEN 1 ELSE 0 END) AS BIGINT)
+    AS n_zero_trip,
+  CAST(sum(CASE WHEN driver_pay <= 0 THEN 1 ELSE 0 END) AS BIGINT) AS n_nonpos_pay,
+  CAST(sum(CASE WHEN base_passenger_fare <= 0 THEN 1 ELSE 0 END) AS BIGINT) AS n_nonpos_fare,
+  CAST(sum(CASE WHEN PULocationID NOT BETWEEN 1 AND 263 OR DOLocationID NOT BETWEEN 1 AND 263
+           THEN 1 ELSE 0 END) AS BIGINT) AS n_out_city,
+  CAST(sum(CASE WHEN coalesce(shared_request_flag IN ('N', 'Y'), false)
+                 AND coalesce(shared_match_flag IN ('N', 'Y'), false) THEN 0 ELSE 1 END)
+       AS BIGINT) AS n_unclean_flags
+FROM trip_records GROUP BY source_file"""
+
+_ALL_TRIP_COLUMNS = ", ".join(S.RAW_TRIP_COLUMNS + ["source_file"])
+
+DUPLICATE_TRIP_ROWS_SQL = f"""WITH groups AS (
+  SELECT source_file, count(*) AS copies FROM trip_records GROUP BY {_ALL_TRIP_COLUMNS})
+SELECT source_file, CAST(sum(copies) AS BIGINT) AS n_rows, count(*) AS n_distinct,
+       CAST(sum(copies) - count(*) AS BIGINT) AS n_repeats,
+       CAST(sum(CASE WHEN copies > 1 THEN 1 ELSE 0 END) AS BIGINT) AS n_groups
+FROM groups GROUP BY source_file"""
+
+_CANON_VALUES = ", ".join(f"('{n}', '{t}')" for n, t in S.CANONICAL_PHYSICAL)
+
+CANONICAL_SCHEMA_CHECK_SQL = f"""WITH canon(column_name, canon_type) AS (VALUES {_CANON_VALUES}),
+fc AS (SELECT DISTINCT file_name, column_name, column_type FROM file_columns),
+present AS (
+  SELECT fc.file_name, fc.column_name,
+         CASE WHEN c.canon_type IS NULL THEN 'extra'
+              WHEN fc.column_type = c.canon_type THEN NULL
+              WHEN fc.column_type = 'INTEGER' AND c.canon_type = 'BIGINT' THEN 'widened'
+              ELSE 'conflict' END AS status,
+         fc.column_type AS file_type
+  FROM fc LEFT JOIN canon c ON fc.column_name = c.column_name),
+missing AS (
+  SELECT f.file_name, c.column_name, 'missing' AS status, CAST(NULL AS VARCHAR) AS file_type
+  FROM (SELECT DISTINCT file_name FROM trip_files) f CROSS JOIN canon c
+  WHERE NOT EXISTS (SELECT 1 FROM fc WHERE fc.file_name = f.file_name
+                                         AND fc.column_name = c.column_name))
+SELECT file_name, column_name, status, file_type FROM present WHERE status IS NOT NULL
+UNION ALL
+SELECT file_name, column_name, status, file_type FROM missing"""

@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from paylens.plans import panels as P
-from paylens.plans.reports_recent import MONTHLY_SERIES_COLUMNS, monthly_modal_bunching_from
+from paylens.plans.reports_recent import (MONTHLY_MODAL_BUNCHING_SQL, MONTHLY_SERIES_COLUMNS,
+                                          monthly_modal_bunching_from)
 from paylens.plans.audit import canonical_schema_check, SchemaConflict
 from paylens.rules import STUDY, Study
 from paylens.session import new_work_folder, output_complete
@@ -263,3 +264,12 @@ def bunching_series_upsert(spark: SparkSession, tables_dir: str,
     for f in files:
         series.apply(tables_dir, f.file_name, f.data_month, f.landed_at, rule_zones)
     return series.series().select(*MONTHLY_SERIES_COLUMNS)
+
+
+# ----------------------------------------------------------------- SQL ---
+# After every delivery has been applied, both stores hold exactly what the
+# one-shot queries compute, so the one-shot SQL states their final result.
+
+APPEND_MONTH_PARTITION_SQL = P.INGEST_TRIP_MONTHS_SQL
+BUNCHING_SERIES_UPSERT_SQL = (
+    f"SELECT {', '.join(MONTHLY_SERIES_COLUMNS)} FROM ({MONTHLY_MODAL_BUNCHING_SQL})")

@@ -345,3 +345,189 @@ def monthly_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = new_work_folder(spark, "monthly-series")
     sinks.write_single_csv(monthly_modal_bunching(spark, tables_dir), path)
     return monthly_series_from(read_series_csv(spark, path))
+
+
+# ----------------------------------------------------------------- SQL ---
+# DuckDB SQL stating each result over the raw tables; the tests compare the
+# DataFrame code against it. The sketch-based quantiles have no exact SQL
+# statement and no entry here.
+
+_RECENT, _UNIFIED = P.RECENT_MAIN_CTE, P.UNIFIED_CTE
+
+
+def _band_sql(x: str, lo: float = 0.98, hi: float = 1.02) -> str:
+    return (f"100.0::DOUBLE * sum(CASE WHEN {x} BETWEEN {lo}::DOUBLE AND {hi}::DOUBLE "
+            f"THEN 1 ELSE 0 END) / count(*)")
+
+
+def _cents_sql(offset: int) -> str:
+    return f"CAST(m.mode_cents + ({offset}) AS DOUBLE) / 100.0::DOUBLE"
+
+
+def modal_bunching_sql(ctes: str, source: str, keys: dict[str, str], where: str,
+                       lo: float, hi: float, below: int, above: int,
+                       keep_groups_without_mode: bool, means: bool = False) -> str:
+    """SQL for modal-bin bunching: mode by count (ties to the lower bin) and window share."""
+    key_sel = ", ".join(f"{expr} AS {name}" for name, expr in keys.items())
+    names = ", ".join(keys)
+    on = " AND ".join(f"s.{k} = m.{k}" for k in keys)
+    extra_src = ", driver_pay, trip_miles, trip_time" if means else ""
+    extra_grp = (", avg(driver_pay) AS mean_pay, avg(r) AS mean_ratio, avg(trip_miles) AS mean_miles,"
+                 " avg(trip_time / 60.0::DOUBLE) AS mean_min") if means else ""
+    extra_out = ", mean_pay, mean_ratio, mean_miles, mean_min" if means else ""
+    join = "LEFT JOIN" if keep_groups_without_mode else "JOIN"
+    return f"""WITH {ctes},
+src AS (SELECT {key_sel}, pay_ratio_2024b AS r{extra_src} FROM {source} WHERE {where}),
+bins AS (SELECT {names}, CAST(floor(r * 100.0::DOUBLE) AS BIGINT) AS bc, count(*) AS n
+         FROM src WHERE r BETWEEN {lo}::DOUBLE AND {hi}::DOUBLE GROUP BY {names}, bc),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY {names} ORDER BY n DESC, bc ASC) AS rk
+           FROM bins),
+modes AS (SELECT {names}, bc AS mode_cents, n AS mode_n FROM ranked WHERE rk = 1),
+grp AS (SELECT {names}, count(*) AS n_trips{extra_grp} FROM src GROUP BY {names}),
+win AS (SELECT {", ".join(f"s.{k}" for k in keys)}, count(*) AS n_window
+        FROM src s JOIN modes m ON {on}
+        WHERE s.r BETWEEN {_cents_sql(below)} AND {_cents_sql(above)}
+        GROUP BY {", ".join(f"s.{k}" for k in keys)})
+SELECT {names}, n_trips, CAST(mode_cents AS DOUBLE) / 100.0::DOUBLE AS mode_bin, mode_n,
+       CASE WHEN mode_cents IS NULL THEN NULL ELSE coalesce(n_window, 0) END AS n_window,
+       CASE WHEN mode_cents IS NULL THEN NULL
+            ELSE 100.0::DOUBLE * coalesce(n_window, 0) / n_trips END AS bunching_pct{extra_out}
+FROM grp {join} modes USING ({names}) LEFT JOIN win USING ({names})"""
+
+
+MONTHLY_MODAL_BUNCHING_SQL = modal_bunching_sql(
+    _UNIFIED, "unified", {"month": "source_month", "platform": "platform"}, "TRUE",
+    0.90, 1.30, -2, 2, True, means=True)
+
+ZONE_MODAL_BUNCHING_SQL = modal_bunching_sql(
+    _UNIFIED, "unified", {"month": "source_month", "platform": "platform", "zone": "service_zone"},
+    "source_month IN ('2025-07', '2025-08') AND service_zone IN ('Yellow Zone', 'Boro Zone')",
+    0.90, 1.30, -2, 2, False)
+
+ZONE_CLASS_MONTHLY_BUNCHING_SQL = modal_bunching_sql(
+    _UNIFIED, "unified", {"month": "source_month", "platform": "platform", "zone": "service_zone"},
+    "TRUE", 0.90, 1.30, -2, 2, False)
+
+PICKUP_ZONE_MONTHLY_BUNCHING_SQL = modal_bunching_sql(
+    _UNIFIED, "unified",
+    {"month": "source_month", "platform": "platform", "PULocationID": "PULocationID"},
+    "TRUE", 0.90, 1.30, -2, 2, False)
+
+MODAL_WINDOW_SHIFTED_SQL = f"""WITH shifted AS ({modal_bunching_sql(
+    _RECENT, "recent_main", {"month": "source_month", "platform": "platform"},
+    "source_month BETWEEN '2025-03' AND '2026-02'", 0.95, 1.20, -1, 3, False)})
+SELECT month, platform, mode_bin, n_trips AS n_total, n_window, bunching_pct AS window_pct
+FROM shifted"""
+
+MONTHLY_WIDE_SQL = f"""WITH series AS ({MONTHLY_MODAL_BUNCHING_SQL})
+SELECT month,
+       max(CASE WHEN platform = 'Vela' THEN bunching_pct END) AS vela_bunching_pct,
+       max(CASE WHEN platform = 'Rook' THEN bunching_pct END) AS rook_bunching_pct,
+       max(CASE WHEN platform = 'Vela' THEN mean_pay END) AS vela_mean_pay,
+       max(CASE WHEN platform = 'Rook' THEN mean_pay END) AS rook_mean_pay,
+       max(CASE WHEN platform = 'Vela' THEN mode_bin END) AS vela_mode_bin,
+       max(CASE WHEN platform = 'Rook' THEN mode_bin END) AS rook_mode_bin
+FROM series GROUP BY month"""
+
+ZONE_MONTH_DROP_SQL = f"""WITH zm AS ({ZONE_MODAL_BUNCHING_SQL}),
+jul AS (SELECT platform, zone, bunching_pct AS jul_pct FROM zm WHERE month = '2025-07'),
+aug AS (SELECT platform, zone, bunching_pct AS aug_pct FROM zm WHERE month = '2025-08')
+SELECT platform, zone, jul_pct, aug_pct, jul_pct - aug_pct AS drop_pp
+FROM jul JOIN aug USING (platform, zone)"""
+
+MONTHLY_SERIES_SQL = f"""WITH series AS ({MONTHLY_MODAL_BUNCHING_SQL})
+SELECT CAST(month || '-15' AS DATE) AS month_date, platform, mode_bin, bunching_pct, mean_pay
+FROM series"""
+
+IMPLIED_RATES_SQL = f"""WITH {_RECENT},
+src AS (SELECT source_month AS month, platform, pay_ratio_2024b AS r, driver_pay AS p,
+               trip_miles AS m, trip_time / 60.0::DOUBLE AS t, trip_time
+        FROM recent_main),
+bins AS (SELECT month, platform, CAST(floor(r * 100.0::DOUBLE) AS BIGINT) AS bc, count(*) AS n
+         FROM src WHERE r BETWEEN 0.95::DOUBLE AND 1.20::DOUBLE GROUP BY month, platform, bc),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY month, platform ORDER BY n DESC, bc ASC)
+             AS rk FROM bins),
+modes AS (SELECT month, platform, bc AS mode_cents, n AS mode_n FROM ranked WHERE rk = 1),
+sums AS (
+  SELECT s.month, s.platform, count(*) AS n_fit, sum(m * m) AS smm, sum(t * t) AS stt,
+         sum(m * t) AS smt, sum(p * m) AS spm, sum(p * t) AS spt
+  FROM src s JOIN modes md ON s.month = md.month AND s.platform = md.platform
+  WHERE s.r >= CAST(md.mode_cents AS DOUBLE) / 100.0::DOUBLE
+    AND s.r < CAST(md.mode_cents + 1 AS DOUBLE) / 100.0::DOUBLE
+    AND s.m BETWEEN 0.5::DOUBLE AND 25.0::DOUBLE AND s.trip_time BETWEEN 60 AND 5400
+  GROUP BY s.month, s.platform)
+SELECT month, platform, CAST(mode_cents AS DOUBLE) / 100.0::DOUBLE AS mode_bin, mode_n,
+       coalesce(n_fit, 0) AS n_fit,
+       (spm * stt - spt * smt) / NULLIF(smm * stt - smt * smt, 0) AS rate_per_mile,
+       (smm * spt - smt * spm) / NULLIF(smm * stt - smt * smt, 0) AS rate_per_min
+FROM modes LEFT JOIN sums USING (month, platform)"""
+
+PERIOD_SUMMARY_SQL = f"""WITH {_RECENT}
+SELECT period, count(*) AS n, avg(driver_pay) AS mean_pay, avg(min_pay_2024b) AS mean_min_2024b,
+       avg(min_pay_retro) AS mean_min_retro, avg(pay_ratio_2024b) AS mean_ratio_2024b,
+       avg(pay_ratio_retro) AS mean_ratio_retro, min(pickup_datetime) AS first_pickup
+FROM recent_main GROUP BY period"""
+
+SERVICE_ZONE_COMPOSITION_SQL = (f"WITH {_RECENT} SELECT service_zone, count(*) AS n "
+                                "FROM recent_main GROUP BY service_zone")
+
+PERIOD_BUNCHING_SQL = f"""WITH {_RECENT}
+SELECT period, platform, count(*) AS n, {_band_sql('pay_ratio_2024b')} AS bunching_pct,
+       avg(pay_ratio_2024b) AS mean_ratio
+FROM recent_main GROUP BY period, platform"""
+
+BUNCHING_BY_DAYS_FROM_RULE_SQL = f"""WITH {_RECENT}
+SELECT days_from_rule, platform, count(*) AS n, {_band_sql('pay_ratio_2024b')} AS bunching_pct,
+       avg(pay_ratio_2024b) AS mean_ratio, avg(driver_pay) AS mean_pay
+FROM recent_main GROUP BY days_from_rule, platform"""
+
+WAV_SPLIT_SQL = f"""WITH {_RECENT}
+SELECT platform, wav_match_flag, count(*) AS n, avg(driver_pay) AS mean_pay,
+       avg(pay_ratio_2024b) AS mean_ratio
+FROM recent_main WHERE source_month = '2025-08' GROUP BY platform, wav_match_flag"""
+
+_BIN = "floor(pay_ratio_2024b * 100.0::DOUBLE) / 100.0::DOUBLE"
+
+RATIO_HISTOGRAM_PRE_POST_SQL = f"""WITH {_RECENT}
+SELECT period, {_BIN} AS bin,
+       CAST(sum(CASE WHEN platform = 'Rook' THEN 1 ELSE 0 END) AS BIGINT) AS rook_n,
+       CAST(sum(CASE WHEN platform = 'Vela' THEN 1 ELSE 0 END) AS BIGINT) AS vela_n
+FROM recent_main
+WHERE period IN ('pre', 'post') AND pay_ratio_2024b BETWEEN 0.90::DOUBLE AND 1.10::DOUBLE
+GROUP BY period, bin"""
+
+FINE_HISTOGRAM_TWO_MONTHS_SQL = f"""WITH {_RECENT},
+kept AS (SELECT source_month AS month, platform, {_BIN} AS bin FROM recent_main
+         WHERE source_month IN ('2025-07', '2025-08')
+           AND pay_ratio_2024b BETWEEN 0.95::DOUBLE AND 1.20::DOUBLE),
+counts AS (SELECT month, platform, bin, count(*) AS n FROM kept GROUP BY month, platform, bin),
+shares AS (SELECT *, 100.0::DOUBLE * n / sum(n) OVER (PARTITION BY month, platform) AS pct
+           FROM counts)
+SELECT month, bin,
+       CAST(coalesce(max(CASE WHEN platform = 'Rook' THEN n END), 0) AS BIGINT) AS rook_n,
+       CAST(coalesce(max(CASE WHEN platform = 'Vela' THEN n END), 0) AS BIGINT) AS vela_n,
+       coalesce(max(CASE WHEN platform = 'Rook' THEN pct END), 0.0) AS rook_pct,
+       coalesce(max(CASE WHEN platform = 'Vela' THEN pct END), 0.0) AS vela_pct
+FROM shares GROUP BY month, bin"""
+
+RATIO_DISTRIBUTION_TWO_MONTHS_SQL = f"""WITH {_UNIFIED},
+counts AS (SELECT source_month AS month, platform, {_BIN} AS bin, count(*) AS n FROM unified
+           WHERE source_month IN ('2025-07', '2025-08')
+             AND pay_ratio_2024b BETWEEN 0.85::DOUBLE AND 1.35::DOUBLE
+           GROUP BY 1, 2, 3)
+SELECT month, platform, bin, n,
+       round(100.0::DOUBLE * n / sum(n) OVER (PARTITION BY month, platform) * 10000.0::DOUBLE)
+         / 10000.0::DOUBLE AS pct
+FROM counts"""
+
+REPORT_PERIOD_SUMMARY_SQL = f"""WITH {_UNIFIED},
+tagged AS (
+  SELECT *, CASE WHEN source_month BETWEEN '2024-01' AND '2024-12' THEN '2024 (paper 1 baseline)'
+                 WHEN source_month BETWEEN '2025-01' AND '2025-07' THEN 'Pre (Jan-Jul 2025)'
+                 WHEN source_month BETWEEN '2025-08' AND '2026-12' THEN 'Post (Aug 2025-Feb 2026)'
+            END AS period
+  FROM unified)
+SELECT period, platform, count(*) AS n_trips, avg(trip_miles) AS mean_miles,
+       avg(trip_time / 60.0::DOUBLE) AS mean_min, avg(driver_pay) AS mean_pay,
+       avg(base_passenger_fare) AS mean_fare, avg(pay_ratio_2024b) AS mean_ratio
+FROM tagged WHERE period IS NOT NULL GROUP BY period, platform"""

@@ -83,3 +83,11 @@ def streaming_month_totals(spark: SparkSession, tables_dir: str,
     query = start_month_totals(spark, tables_dir, "trip_records*.parquet", root)
     query.awaitTermination()
     return latest_totals(spark, root)
+
+
+# DuckDB SQL stating the final totals over all delivered rows; the tests
+# compare the streamed result against it.
+STREAMING_MONTH_TOTALS_SQL = """SELECT strftime(pickup_datetime, '%Y-%m') AS pickup_month,
+       hvfhs_license_num, count(*) AS n_trips, sum(driver_pay) AS sum_pay,
+       sum(base_passenger_fare) AS sum_fare, max(pickup_datetime) AS last_pickup
+FROM trip_records WHERE pickup_datetime IS NOT NULL GROUP BY 1, 2"""
