@@ -9,12 +9,20 @@ Two exact strategies:
 * ``"map"`` uses Spark's ``percentile`` aggregate. Its buffer is a map from
   distinct value to count, so it suits values of bounded cardinality such
   as whole-second latencies.
-* ``"bracket"`` scales to continuous values in huge groups. Pass 1 takes a
-  mergeable sketch (``percentile_approx``) per group to bracket each target
-  rank; pass 2 counts the rows below and inside each bracket; pass 3 ranks
-  only the rows inside the bracket that holds the target ranks (a fraction
-  of about 6/accuracy of the group) and interpolates. A bracket the sketch
-  got wrong is widened to the whole group, so the result stays exact.
+* ``"bracket"`` scales to continuous values in huge groups, in two passes.
+  Pass 1 computes the group size and a mergeable sketch
+  (``percentile_approx``) per group, together with any other aggregates the
+  caller needs, and takes from the sketch a value bracket [a, b] around every
+  target rank (3/accuracy of the group on each side). Pass 2 reduces the
+  rows to cells: rows outside every bracket collapse into one cell per group
+  that only counts, per target, the rows below a; rows inside a bracket keep
+  their value. The exact order statistics are then read off the small cell
+  table with a running count. Interpolation needs the rank just above the
+  target, which the sketch's error bound covers only once a group has about
+  ``accuracy`` values; groups of at most 2 * accuracy values therefore keep
+  all their values as cells (a bounded table per group). Should a bracket
+  still not hold its target ranks, the query fails instead of returning an
+  inexact value.
 """
 
 from __future__ import annotations
@@ -37,75 +45,105 @@ def quantiles_map(df: DataFrame, keys: list[str], value: Column | str,
                                    for name, p in probs.items()])
 
 
-def quantiles_bracket(df: DataFrame, keys: list[str], value: Column | str,
-                      probs: dict[str, float], accuracy: int = 100_000) -> DataFrame:
-    """Exact quantiles for continuous values in possibly huge groups.
+def _within(x: Column, a: Column, b: Column) -> Column:
+    """``a <= x <= b`` where a NULL bound is no bound."""
+    return (a.isNull() | (x >= a)) & (b.isNull() | (x <= b))
+
 
-    Returns one row per group that has at least one non-NULL value, with one
-    column per entry of ``probs``.
+def grouped_quantiles(df: DataFrame, keys: list[str], value: Column | str,
+                      probs: dict[str, float], aggs: list[Column] | None = None,
+                      accuracy: int = 100_000) -> DataFrame:
+    """Exact quantiles of ``value`` per group plus the aggregates ``aggs``, in two passes.
+
+    One row per group of ``df`` (every group, also those whose values are all
+    NULL, which get NULL quantiles). Without keys the whole input is one group.
     """
+    whole = not keys
+    v = _as_col(value).cast("double")
+    if whole:
+        # One group under a constant key; pass 1 stays a global aggregate (one row, also
+        # for an empty input).
+        df, keys = df.withColumn("_all", F.lit(0)), ["_all"]
     names = list(probs)
     eps = 1.0 / accuracy
     lo_p = [max(0.0, probs[n] - 3 * eps) for n in names]
     hi_p = [min(1.0, probs[n] + 3 * eps) for n in names]
-    vals = df.select(*keys, _as_col(value).cast("double").alias("_v")).where(
-        F.col("_v").isNotNull())
-
-    # Pass 1: group size and sketch-based brackets around every target.
-    sketch = vals.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.percentile_approx("_v", F.array(*[F.lit(p) for p in lo_p]), accuracy).alias("_a"),
-        F.percentile_approx("_v", F.array(*[F.lit(p) for p in hi_p]), accuracy).alias("_b"))
-    targets = [F.struct(
-        F.lit(i).alias("i"),
-        F.lit(probs[n]).alias("q"),
-        F.col("_a")[i].alias("a"),
-        F.col("_b")[i].alias("b"),
-    ) for i, n in enumerate(names)]
-    bounds = (sketch.select(*keys, "_n", F.explode(F.array(*targets)).alias("_t"))
-              .select(*keys, "_n", "_t.*")
-              .withColumn("h", F.col("q") * (F.col("_n") - 1).cast("double"))
-              .withColumn("k_lo", F.floor("h"))
-              .withColumn("k_hi", F.ceil("h")))
-
-    # Pass 2: rows strictly below a, rows up to b; widen a bracket that misses its ranks.
-    wide = sketch.select(*keys, *[F.col("_a")[i].alias(f"_a{i}") for i in range(len(names))],
-                         *[F.col("_b")[i].alias(f"_b{i}") for i in range(len(names))])
-    counted = (join_on_keys(vals, wide, keys)
-               .groupBy(*keys)
-               .agg(*[F.sum(F.when(F.col("_v") < F.col(f"_a{i}"), 1).otherwise(0))
-                      .alias(f"_lt{i}") for i in range(len(names))],
-                    *[F.sum(F.when(F.col("_v") <= F.col(f"_b{i}"), 1).otherwise(0))
-                      .alias(f"_le{i}") for i in range(len(names))]))
-    per_target = counted.select(*keys, F.explode(F.array(*[
-        F.struct(F.lit(i).alias("i"), F.col(f"_lt{i}").alias("c_lt"),
-                 F.col(f"_le{i}").alias("c_le")) for i in range(len(names))])).alias("_c")
-    ).select(*keys, "_c.*")
-    checked = (join_on_keys(bounds, per_target, keys + ["i"])
-               .withColumn("ok", (F.col("c_lt") <= F.col("k_lo"))
-                           & (F.col("c_le") >= F.col("k_hi") + 1))
-               .select(*keys, "i", "h", "k_lo", "k_hi",
-                       F.when(F.col("ok"), F.col("a")).alias("a"),
-                       F.when(F.col("ok"), F.col("b")).alias("b"),
-                       F.when(F.col("ok"), F.col("c_lt")).otherwise(F.lit(0)).alias("offset")))
-
-    # Pass 3: rank only bracket rows (NULL bounds mean the whole group).
-    inside = (join_on_keys(vals, checked, keys)
-              .where((F.col("a").isNull() | (F.col("_v") >= F.col("a")))
-                     & (F.col("b").isNull() | (F.col("_v") <= F.col("b"))))
-              .select(*keys, "i", "h", "k_lo", "k_hi", "offset", "_v"))
-    w = Window.partitionBy(*keys, "i").orderBy("_v")
-    ranked = inside.withColumn("_r", F.row_number().over(w) - 1 + F.col("offset"))
-    picked = (ranked.where((F.col("_r") == F.col("k_lo")) | (F.col("_r") == F.col("k_hi")))
-              .groupBy(*keys, "i", "h", "k_lo")
-              .agg(F.min("_v").alias("v_lo"), F.max("_v").alias("v_hi")))
+
+    # Pass 1: caller aggregates, non-NULL count and sketch brackets per group.
+    pass1 = [*(aggs or []), F.count(v).alias("_nv"),
+             F.percentile_approx(v, F.array(*[F.lit(p) for p in lo_p]), accuracy).alias("_a"),
+             F.percentile_approx(v, F.array(*[F.lit(p) for p in hi_p]), accuracy).alias("_b")]
+    if whole:
+        stats = df.agg(*pass1).withColumn("_all", F.lit(0))
+    else:
+        stats = df.groupBy(*keys).agg(*pass1)
+    # Small groups get no bracket (NULL bounds): all their values become cells.
+    small = F.col("_nv") <= F.lit(2 * accuracy)
+    stats = (stats.withColumn("_a", F.when(~small, F.col("_a")))
+             .withColumn("_b", F.when(~small, F.col("_b"))))
+    bounds = stats.where(F.col("_nv") > 0).select(
+        *keys, *[F.col("_a")[i].alias(f"_a{i}") for i in range(len(names))],
+        *[F.col("_b")[i].alias(f"_b{i}") for i in range(len(names))])
+
+    # Pass 2: rows inside some bracket keep their value; the rest only count.
+    vals = join_on_keys(df.select(*keys, v.alias("_v")).where(F.col("_v").isNotNull()),
+                        bounds, keys)
+    in_any = None
+    for i in range(len(names)):
+        inside = _within(F.col("_v"), F.col(f"_a{i}"), F.col(f"_b{i}"))
+        in_any = inside if in_any is None else (in_any | inside)
+    cells = vals.groupBy(*keys, F.when(in_any, F.col("_v")).alias("_cell")).agg(
+        F.count(F.lit(1)).alias("_cn"),
+        *[F.sum(F.when(F.col("_v") < F.col(f"_a{i}"), 1).otherwise(0)).alias(f"_lt{i}")
+          for i in range(len(names))])
+
+    # Small-table work: per target, offsets, validity and the picked order statistics.
+    targets = stats.where(F.col("_nv") > 0).select(*keys, "_nv", F.explode(F.array(*[
+        F.struct(F.lit(i).alias("i"), F.lit(probs[n]).alias("q"), F.col("_a")[i].alias("a"),
+                 F.col("_b")[i].alias("b")) for i, n in enumerate(names)])).alias("_t"))
+    targets = (targets.select(*keys, "_nv", "_t.*")
+               .withColumn("h", F.col("q") * (F.col("_nv") - 1).cast("double"))
+               .withColumn("k_lo", F.floor("h")).withColumn("k_hi", F.ceil("h")))
+    below = cells.groupBy(*keys).agg(*[F.sum(f"_lt{i}").alias(f"_lt{i}")
+                                       for i in range(len(names))])
+    below_long = below.select(*keys, F.explode(F.array(*[
+        F.struct(F.lit(i).alias("i"), F.col(f"_lt{i}").alias("c_lt"))
+        for i in range(len(names))])).alias("_c")).select(*keys, "_c.*")
+    per_target = join_on_keys(targets, below_long, keys + ["i"])
+    in_bracket = join_on_keys(cells.where(F.col("_cell").isNotNull()).select(*keys, "_cell", "_cn"),
+                              per_target.select(*keys, "i", "a", "b"), keys)
+    in_bracket = in_bracket.where(_within(F.col("_cell"), F.col("a"), F.col("b")))
+    w = (Window.partitionBy(*keys, "i").orderBy("_cell")
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ranked = in_bracket.select(*keys, "i", "_cell", "_cn",
+                               F.sum("_cn").over(w).alias("_cum"))
+    picked = join_on_keys(ranked, per_target.select(*keys, "i", "h", "k_lo", "k_hi", "c_lt"),
+                          keys + ["i"])
+    first_rank = F.col("c_lt") + F.col("_cum") - F.col("_cn")
+    last_rank = F.col("c_lt") + F.col("_cum") - 1
+
+    def holds(k: str) -> Column:
+        return (first_rank <= F.col(k)) & (last_rank >= F.col(k))
+
+    chosen = picked.groupBy(*keys, "i", "h", "k_lo").agg(
+        F.min(F.when(holds("k_lo"), F.col("_cell"))).alias("v_lo"),
+        F.min(F.when(holds("k_hi"), F.col("_cell"))).alias("v_hi"))
+    checked = join_on_keys(per_target.select(*keys, "i"), chosen, keys + ["i"], "left")
+    miss = F.col("v_lo").isNull() | F.col("v_hi").isNull()
     frac = F.col("h") - F.col("k_lo").cast("double")
-    result = picked.select(*keys, "i",
-                           (F.col("v_lo") + frac * (F.col("v_hi") - F.col("v_lo"))).alias("_q"))
-    return (result.groupBy(*keys)
-            .pivot("i", list(range(len(names))))
-            .agg(F.first("_q"))
-            .select(*keys, *[F.col(str(i)).alias(n) for i, n in enumerate(names)]))
+    value_q = F.when(miss, F.raise_error(F.lit(
+        "quantile bracket did not hold its rank; rerun with a higher accuracy")).cast("double")
+    ).otherwise(F.col("v_lo") + frac * (F.col("v_hi") - F.col("v_lo")))
+    long_q = checked.select(*keys, "i", value_q.alias("_q"))
+    wide = pivot_targets(long_q, keys, names)
+    out = join_on_keys(stats.drop("_nv", "_a", "_b"), wide, keys, "left")
+    return out.drop("_all") if whole else out
+
+
+def pivot_targets(long_q: DataFrame, keys: list[str], names: list[str]) -> DataFrame:
+    """(keys, i, _q) rows to one column per target name (fixed pivot values, no extra job)."""
+    return long_q.groupBy(*keys).agg(*[F.max(F.when(F.col("i") == i, F.col("_q"))).alias(n)
+                                       for i, n in enumerate(names)])
 
 
 def exact_quantiles(df: DataFrame, keys: list[str], value: Column | str,
@@ -116,11 +154,15 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: Column | str,
         return quantiles_map(df, keys, value, probs)
     if method != "bracket":
         raise ValueError(f"unknown quantile method {method!r}")
-    if keys:
-        return quantiles_bracket(df, keys, value, probs, accuracy)
-    # A whole-table quantile runs as one group under a constant key.
-    keyed = df.select(F.lit(0).alias("_all"), _as_col(value).alias("_val"))
-    return quantiles_bracket(keyed, ["_all"], "_val", probs, accuracy).drop("_all")
+    return grouped_quantiles(df, keys, value, probs, accuracy=accuracy)
+
+
+def quantiles_bracket(df: DataFrame, keys: list[str], value: Column | str,
+                      probs: dict[str, float], accuracy: int = 100_000) -> DataFrame:
+    """Exact quantiles by the bracket method, for groups with at least one value."""
+    v = _as_col(value)
+    out = grouped_quantiles(df.where(v.isNotNull()), keys, v, probs, accuracy=accuracy)
+    return out
 
 
 def with_quantiles(agg: DataFrame, df: DataFrame, keys: list[str], value: Column | str,
@@ -128,13 +170,12 @@ def with_quantiles(agg: DataFrame, df: DataFrame, keys: list[str], value: Column
                    accuracy: int = 100_000) -> DataFrame:
     """Left-join exact quantiles of ``value`` onto a per-group aggregate ``agg``.
 
-    Groups whose values are all NULL keep their row with NULL quantiles.
-    Without keys both sides are single rows and are combined by a one-row join.
+    Prefer ``grouped_quantiles`` with ``aggs``, which saves the separate pass.
     """
     if not keys:
-        keyed = df.select(F.lit(0).alias("_all"), _as_col(value).alias("_val"))
-        q = exact_quantiles(keyed, ["_all"], "_val", probs, method, accuracy)
-        return (agg.withColumn("_all", F.lit(0)).join(q, ["_all"], "left").drop("_all"))
+        q = exact_quantiles(df.withColumn("_all", F.lit(0)), ["_all"], value, probs, method,
+                            accuracy)
+        return agg.withColumn("_all", F.lit(0)).join(q, ["_all"], "left").drop("_all")
     q = exact_quantiles(df, keys, value, probs, method, accuracy)
     return join_on_keys(agg, q, keys, "left")
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from paylens.functions import numeric as N
 from paylens.operators.common import join_on_keys
 from paylens.operators.histograms import empirical_cdf, fixed_bin_density
-from paylens.operators.quantiles import with_quantiles
+from paylens.operators.quantiles import grouped_quantiles
 from paylens.rules import STUDY
 from paylens.sources import tables as S
 from paylens.sources.dims import broadcast_if_small
@@ -37,9 +37,8 @@ def _n(name: str = "n") -> Column:
 
 def _long_percentiles(kept: DataFrame, value: Column) -> DataFrame:
     """One row per p in LATENCY_PERCENTILES with the exact continuous quantile p/100."""
-    base = kept.agg(_n("_kept"))
     probs = {f"p{p}": p / 100.0 for p in LATENCY_PERCENTILES}
-    wide = with_quantiles(base, kept, [], value, probs)
+    wide = grouped_quantiles(kept, [], value, probs, [_n("_kept")])
     pairs = F.array(*[F.struct(F.lit(p).alias("p"), F.col(f"p{p}").alias("value"))
                       for p in LATENCY_PERCENTILES])
     return wide.select(F.explode(pairs).alias("_pv")).select(
@@ -150,8 +149,7 @@ def latency_by_hour_from(trips: DataFrame) -> DataFrame:
     kept, lat = _dispatch_kept(trips, 3600.0)
     hr = F.hour("request_datetime").cast("int")
     keyed = kept.select(hr.alias("hr"), lat.alias("_lat"))
-    base = keyed.groupBy("hr").agg(_n())
-    out = with_quantiles(base, keyed, ["hr"], "_lat", {"p50": 0.5, "p90": 0.9})
+    out = grouped_quantiles(keyed, ["hr"], "_lat", {"p50": 0.5, "p90": 0.9}, [_n()])
     return out.select("hr", "n", "p50", "p90")
 
 

@@ -17,7 +17,7 @@ from paylens.functions import numeric as N
 from paylens.operators.bunching import band_share
 from paylens.operators.histograms import cent_bin_counts, fixed_bin_density
 from paylens.operators.pivots import pivot_wide
-from paylens.operators.quantiles import approx_quantiles, with_quantiles
+from paylens.operators.quantiles import approx_quantiles, grouped_quantiles
 from paylens.operators.ranks import ntile_profile
 from paylens.plans import panels as P
 from paylens.rules import RULE_2024, STUDY, UNPAID_SAMPLE
@@ -114,9 +114,8 @@ def approx_zone_hour_latency_quantiles(spark: SparkSession, tables_dir: str) ->
 def _distribution(df: DataFrame, keys: list[str], value: Column, mean_name: str,
                   extra: list[Column] | None = None) -> DataFrame:
     """n, mean and exact p10/p50/p90 of a continuous value per group."""
-    base = df.groupBy(*keys).agg(_n(), F.avg(value).alias(mean_name), *(extra or []))
-    valued = df.select(*keys, value.alias("_x"))
-    return with_quantiles(base, valued, keys, "_x", {"p10": 0.1, "p50": 0.5, "p90": 0.9})
+    aggs = [_n(), F.avg(value).alias(mean_name), *(extra or [])]
+    return grouped_quantiles(df, keys, value, {"p10": 0.1, "p50": 0.5, "p90": 0.9}, aggs)
 
 
 def pay_ratio_stats_from(welfare: DataFrame, regime: str) -> DataFrame:
@@ -464,8 +463,8 @@ def unpaid_share_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def unpaid_share_summary_from(welfare: DataFrame) -> DataFrame:
     s = unpaid_sample(welfare)
-    base = s.agg(_n(), F.avg(unpaid_share()).alias("mean_share"))
-    return with_quantiles(base, s, [], unpaid_share(), {"median_share": 0.5})
+    aggs = [_n(), F.avg(unpaid_share()).alias("mean_share")]
+    return grouped_quantiles(s, [], unpaid_share(), {"median_share": 0.5}, aggs)
 
 
 def unpaid_share_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -476,14 +475,14 @@ def unpaid_share_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def unpaid_ratio_measures_from(welfare: DataFrame) -> DataFrame:
     s = unpaid_sample(welfare)
     unpaid = F.col("search_lat_s") + F.col("board_lat_s")
-    base = s.agg(
+    aggs = [
         _n(), F.avg(_mins("trip_time")).alias("mean_paid_min"),
         F.avg(_mins("search_lat_s")).alias("mean_search_min"),
         F.avg(_mins("board_lat_s")).alias("mean_board_min"),
         F.avg(unpaid_share()).alias("mean_of_ratios"),
         (F.sum(unpaid).cast("double") / F.sum(unpaid + F.col("trip_time")).cast("double"))
-        .alias("ratio_of_means"))
-    return with_quantiles(base, s, [], unpaid_share(), {"p50_ratio": 0.5})
+        .alias("ratio_of_means")]
+    return grouped_quantiles(s, [], unpaid_share(), {"p50_ratio": 0.5}, aggs)
 
 
 def unpaid_mean_of_ratios_vs_ratio_of_means(spark: SparkSession, tables_dir: str) -> DataFrame:

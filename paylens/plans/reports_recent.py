@@ -13,13 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from paylens.functions import numeric as N
-from paylens.operators.bunching import band_share, modal_bins, ratio_cells, window_counts
-from paylens.operators.bunching import modal_bunching
+from paylens.operators.bunching import band_share, modal_bunching, ratio_cells, summarize_modal
 from paylens.operators.common import join_on_keys
 from paylens.operators.histograms import cent_bin_counts, with_share_of_group
 from paylens.operators.pivots import pivot_wide
 from paylens.operators.quantiles import approx_quantiles
-from paylens.operators.regression import ols_two_regressors
 from paylens.plans import panels as P
 from paylens.rules import REPORT_PERIODS, STUDY
 from paylens.session import new_work_folder
@@ -145,25 +143,34 @@ def modal_window_shifted(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def implied_rates_from(enriched: DataFrame) -> DataFrame:
+    """Modal bin and least-squares rates from one scan of the main sample.
+
+    Each (month, platform, ratio) cell carries the fit-row sums of products,
+    so the fit over the modal bin [mode, mode + 0.01) is a window sum over cells.
+    """
     keys = ["month", "platform"]
     kept = (P.recent_main_sample(enriched)
             .select(F.col("source_month").alias("month"), "platform", "pay_ratio_2024b",
                     "driver_pay", "trip_miles", "trip_time"))
-    cells = ratio_cells(kept, keys, "pay_ratio_2024b")
-    modes = modal_bins(cells, keys, 0.95, 1.20)
-    lo = N.from_cents(F.col("mode_cents"))
-    hi = N.from_cents(F.col("mode_cents") + F.lit(1))
-    # Fit rows join their group's mode: a few rows per group on the small side.
-    fit = (join_on_keys(kept, modes.select(*keys, "mode_cents"), keys)
-           .where((F.col("pay_ratio_2024b") >= lo) & (F.col("pay_ratio_2024b") < hi)
-                  & F.col("trip_miles").between(0.5, 25.0)
-                  & F.col("trip_time").between(60, 5400)))
-    coef = ols_two_regressors(fit, keys, F.col("driver_pay"), F.col("trip_miles"), _minutes(),
-                              ("rate_per_mile", "rate_per_min"))
-    out = join_on_keys(modes, coef, keys, "left")
-    return out.select("month", "platform", "mode_bin", F.col("mode_n").cast("long").alias("mode_n"),
-                      F.coalesce(F.col("n_fit"), F.lit(0)).cast("long").alias("n_fit"),
-                      "rate_per_mile", "rate_per_min")
+    fit_row = F.col("trip_miles").between(0.5, 25.0) & F.col("trip_time").between(60, 5400)
+    p, m, t = F.col("driver_pay"), F.col("trip_miles"), _minutes()
+
+    def on_fit(expr: Column) -> Column:
+        return F.when(fit_row, expr).otherwise(F.lit(0.0))
+
+    cells = ratio_cells(kept, keys, "pay_ratio_2024b", {
+        "f_n": F.when(fit_row, 1).otherwise(0), "f_mm": on_fit(m * m), "f_tt": on_fit(t * t),
+        "f_mt": on_fit(m * t), "f_pm": on_fit(p * m), "f_pt": on_fit(p * t)})
+    summary = summarize_modal(cells, keys, (0.95, 1.20), {"fit": (0, 1, False)})
+    summary = summary.where(F.col("mode_cents").isNotNull())
+    s11, s22, s12 = F.col("fit_f_mm"), F.col("fit_f_tt"), F.col("fit_f_mt")
+    sy1, sy2 = F.col("fit_f_pm"), F.col("fit_f_pt")
+    det = F.nullif(s11 * s22 - s12 * s12, F.lit(0.0))
+    return summary.select(
+        "month", "platform", "mode_bin", F.col("mode_n").cast("long").alias("mode_n"),
+        F.coalesce(F.col("fit_f_n"), F.lit(0)).cast("long").alias("n_fit"),
+        ((sy1 * s22 - sy2 * s12) / det).alias("rate_per_mile"),
+        ((s11 * sy2 - s12 * sy1) / det).alias("rate_per_min"))
 
 
 def implied_rates(spark: SparkSession, tables_dir: str) -> DataFrame:

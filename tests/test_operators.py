@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from paylens.operators.bunching import modal_bunching
 from paylens.operators.histograms import empirical_cdf, fixed_bin_density
-from paylens.operators.quantiles import exact_quantiles, quantiles_bracket, with_quantiles
+from paylens.operators.quantiles import exact_quantiles, grouped_quantiles, quantiles_bracket
+from paylens.operators.quantiles import with_quantiles
 from paylens.operators.ranks import ntile_profile
 from paylens.operators.regression import ols_two_regressors
 
@@ -44,6 +45,28 @@ def test_bracket_quantiles_equal_percentile(spark):
             assert r[n] == pytest.approx(want[g][n], rel=1e-12, abs=1e-12), (g, n)
 
 
+@pytest.mark.parametrize("accuracy", [10, 50, 100_000])
+def test_grouped_quantiles_with_aggregates_equal_percentile(spark, accuracy):
+    # Groups above and below 2 * accuracy values take the bracket and the all-cells path.
+    df = spark.createDataFrame(_skewed_rows(), "g string, x double")
+    probs = {"p05": 0.05, "p10": 0.1, "p50": 0.5, "p95": 0.95}
+    got = {r.g: r for r in grouped_quantiles(
+        df, ["g"], "x", probs, [F.count(F.lit(1)).alias("n"), F.sum("x").alias("s")],
+        accuracy=accuracy).collect()}
+    want = {r.g: r for r in df.groupBy("g").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("x").alias("s"),
+        *[F.percentile("x", F.lit(p)).alias(n) for n, p in probs.items()]).collect()}
+    assert set(got) == set(want)
+    for g, r in got.items():
+        assert r.n == want[g].n
+        assert r.s == pytest.approx(want[g].s) if want[g].s is not None else r.s is None
+        for n in probs:
+            if want[g][n] is None:
+                assert r[n] is None
+            else:
+                assert r[n] == pytest.approx(want[g][n], rel=1e-12, abs=1e-12), (g, n)
+
+
 def test_with_quantiles_keeps_all_null_groups(spark):
     df = spark.createDataFrame(_skewed_rows(300), "g string, x double")
     base = df.groupBy("g").agg(F.count(F.lit(1)).alias("n"))
