@@ -19,8 +19,9 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,7 +30,7 @@ from paylens.plans.reports_recent import (MONTHLY_MODAL_BUNCHING_SQL, MONTHLY_SE
                                           monthly_modal_bunching_from)
 from paylens.plans.audit import canonical_schema_check, SchemaConflict
 from paylens.rules import STUDY, Study
-from paylens.session import new_work_folder, output_complete
+from paylens.session import list_matching, new_work_folder, output_complete, path_exists
 from paylens.sources import tables as S
 
 LOG_SCHEMA = T.StructType([
@@ -42,6 +43,9 @@ LOG_SCHEMA = T.StructType([
 ])
 
 
+LogRow = Row(*LOG_SCHEMA.fieldNames())
+
+
 class DeliveryStore:
     """An append-only, month-partitioned store of per-file batches plus its delivery log.
 
@@ -57,16 +61,32 @@ class DeliveryStore:
         self.read_schema = T.StructType(
             list(schema.fields) + [T.StructField("source_file", T.StringType()),
                                    T.StructField("batch", T.StringType())])
-
-    def data(self) -> DataFrame:
-        return self.spark.read.schema(self.read_schema).parquet(self.data_path)
+        self._log: list | None = None
+
+    def data(self, months: list[str] | None = None) -> DataFrame:
+        """Stored rows of every batch; with ``months``, only those month directories are listed."""
+        reader = self.spark.read.schema(self.read_schema)
+        if months is None:
+            return reader.parquet(self.data_path)
+        dirs = [f"{self.data_path}/source_month={m}" for m in months]
+        dirs = [d for d in dirs if path_exists(self.spark, d)]
+        if not dirs:
+            return self.spark.createDataFrame([], self.read_schema)
+        return reader.option("basePath", self.data_path).parquet(*dirs)
 
     def log(self) -> list:
-        """All log rows in application order (empty before the first delivery)."""
-        if not output_complete(self.spark, self.log_path):
-            return []
-        rows = self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path).collect()
-        return sorted(rows, key=lambda r: r.applied_at)
+        """All log rows in application order (empty before the first delivery).
+
+        The log is append-only and this store is its only writer, so it is read
+        from storage once per store and then kept current by ``append_log``.
+        """
+        if self._log is None:
+            if output_complete(self.spark, self.log_path):
+                rows = self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path).collect()
+                self._log = sorted(rows, key=lambda r: r.applied_at)
+            else:
+                self._log = []
+        return list(self._log)
 
     def current(self) -> dict[str, object]:
         """file_name -> its latest log row."""
@@ -81,17 +101,18 @@ class DeliveryStore:
         tagged = rows.withColumn("source_file", F.lit(file_name)).withColumn("batch", F.lit(batch))
         (tagged.write.mode("append").option("compression", "zstd")
          .partitionBy("source_month", "source_file", "batch").parquet(self.data_path))
-        months = [r.source_month for r in
-                  self.data()
-                  .where((F.col("source_file") == file_name) & (F.col("batch") == batch))
-                  .select("source_month").distinct().collect()]
+        # The batch id is unique, so its partition directories name exactly its months.
+        found = list_matching(self.spark, f"{self.data_path}/source_month=*/source_file=*/batch={batch}")
+        months = {unquote(p.split("/source_month=")[1].split("/")[0]) for p in found}
         return batch, sorted(months)
 
     def append_log(self, file_name: str, landed_at, batch: str, months: list[str],
                    series_version: str | None = None) -> None:
         row = (file_name, landed_at, batch, months, series_version, dt.datetime.now())
-        (self.spark.createDataFrame([row], LOG_SCHEMA).coalesce(1)
-         .write.mode("append").parquet(self.log_path))
+        logged = self.spark.createDataFrame([row], LOG_SCHEMA)
+        logged.coalesce(1).write.mode("append").parquet(self.log_path)
+        if self._log is not None:
+            self._log.append(LogRow(*row))
 
     def rows(self, months: list[str] | None = None) -> DataFrame | None:
         """Rows of the current batch of every file, optionally of some months only.
@@ -104,9 +125,7 @@ class DeliveryStore:
             return None
         pairs = self.spark.createDataFrame(
             [(f, r.batch) for f, r in current.items()], "source_file string, batch string")
-        data = self.data()
-        if months is not None:
-            data = data.where(F.col("source_month").isin(list(months)))
+        data = self.data(None if months is None else list(months))
         return data.join(F.broadcast(pairs), ["source_file", "batch"], "left_semi")
 
 
@@ -244,8 +263,7 @@ class BunchingSeries:
         if not months:
             return self.spark.createDataFrame([], SERIES_SCHEMA)
         current = self.spark.createDataFrame(list(pairs.items()), "source_file string, batch string")
-        data = (self.store.data()
-                .where(F.col("source_month").isin(months))
+        data = (self.store.data(months)
                 .join(F.broadcast(current), ["source_file", "batch"], "left_semi"))
         out = monthly_modal_bunching_from(data.select(*P.UNIFIED_COLUMNS))
         return out.select(*[F.col(f.name).cast(f.dataType) for f in SERIES_SCHEMA.fields])

@@ -259,6 +259,24 @@ def distinct_pickup_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------- unified ---
 
+def _unified_part_2024(welfare: DataFrame, rule: PayRule = COUNTERFACTUAL_2024B) -> DataFrame:
+    """The 2024 half: non-shared in-city welfare trips, ratio under the fixed yardstick."""
+    m = C.counterfactual_min_pay("trip_miles", "trip_time", rule)
+    return (welfare.where((F.col("non_shared") == 1) & (F.col("in_city") == 1))
+            .select("platform", N.year_month("pickup_datetime").alias("source_month"),
+                    "pickup_datetime", F.col("pu_zone").alias("PULocationID"),
+                    "trip_miles", "trip_time", "driver_pay", "base_passenger_fare",
+                    C.rounded4(C.pay_ratio("driver_pay", m)).alias("pay_ratio_2024b")))
+
+
+def _unified_part_recent(enriched: DataFrame) -> DataFrame:
+    """The 2025-26 half: the enriched main sample with its stored yardstick ratio."""
+    return (recent_main_sample(enriched)
+            .select("platform", "source_month", "pickup_datetime", "PULocationID",
+                    "trip_miles", "trip_time", "driver_pay", "base_passenger_fare",
+                    "pay_ratio_2024b"))
+
+
 def unify(welfare: DataFrame, enriched: DataFrame, rule_zones: DataFrame,
           rule: PayRule = COUNTERFACTUAL_2024B, study: Study = STUDY) -> DataFrame:
     """Union of the 2024 welfare panel and the enriched recent panel under the fixed yardstick.
@@ -266,17 +284,7 @@ def unify(welfare: DataFrame, enriched: DataFrame, rule_zones: DataFrame,
     Both parts keep only non-shared in-city trips; the zone class is attached
     once, after the union, with one broadcast join.
     """
-    m = C.counterfactual_min_pay("trip_miles", "trip_time", rule)
-    part_a = (welfare.where((F.col("non_shared") == 1) & (F.col("in_city") == 1))
-              .select("platform", N.year_month("pickup_datetime").alias("source_month"),
-                      "pickup_datetime", F.col("pu_zone").alias("PULocationID"),
-                      "trip_miles", "trip_time", "driver_pay", "base_passenger_fare",
-                      C.rounded4(C.pay_ratio("driver_pay", m)).alias("pay_ratio_2024b")))
-    part_b = (recent_main_sample(enriched)
-              .select("platform", "source_month", "pickup_datetime", "PULocationID",
-                      "trip_miles", "trip_time", "driver_pay", "base_passenger_fare",
-                      "pay_ratio_2024b"))
-    both = part_a.unionByName(part_b)
+    both = _unified_part_2024(welfare, rule).unionByName(_unified_part_recent(enriched))
     return C.with_zone_class(both, "PULocationID", rule_zones, study).select(*UNIFIED_COLUMNS)
 
 
@@ -285,13 +293,17 @@ def unified_from_trips(trips: DataFrame, rule_zones: DataFrame, study: Study = S
     """Unified-panel rows of a set of trip rows.
 
     ``part='2024'`` treats the rows as 2024 deliveries, ``part='recent'`` as
-    2025-26 deliveries; the default returns the layout only (no rows).
+    2025-26 deliveries; the default returns the layout only (no rows). Only
+    the chosen half is planned, which keeps the per-delivery plan small.
     """
-    none = trips.limit(0)
-    welfare = welfare_from_base(base_panel_from_trips(trips if part == "2024" else none, study))
-    enriched = enrich_from_ingest(ingest_from_trips(trips if part == "recent" else none, study),
-                                  rule_zones, study=study)
-    return unify(welfare, enriched, rule_zones, study=study)
+    if part == "2024":
+        rows = _unified_part_2024(welfare_from_base(base_panel_from_trips(trips, study)))
+    elif part == "recent":
+        rows = _unified_part_recent(
+            enrich_from_ingest(ingest_from_trips(trips, study), rule_zones, study=study))
+    else:
+        rows = _unified_part_2024(welfare_from_base(base_panel_from_trips(trips.limit(0), study)))
+    return C.with_zone_class(rows, "PULocationID", rule_zones, study).select(*UNIFIED_COLUMNS)
 
 
 def unify_panels(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ whose write committed.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,9 +70,11 @@ def _reports_recent(enriched: DataFrame, unified: DataFrame) -> dict[str, DataFr
     }
 
 
-def run_all_stages(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+def run_all_stages(spark: SparkSession, tables_dir: str, out_root: str | None = None,
+                   concurrent_reports: int = 4) -> DataFrame:
     """Run the whole chain into ``out_root`` (a fresh shared folder by default).
 
+    ``concurrent_reports`` report jobs run at a time once the panels are stored.
     Returns one row per stage output: stage, path and its row count (read
     back from the stored output).
     """
@@ -109,16 +112,26 @@ def run_all_stages(spark: SparkSession, tables_dir: str, out_root: str | None =
     unified = parquet("unified_panel", lambda: P.unify(welfare, enriched, rule_zones),
                       partition_by=["source_month"])
 
-    series = RR.monthly_modal_bunching_from(unified)
-    csv("bunching_monthly", lambda: series)
-    csv("ratio_dist_jul_aug", lambda: RR.ratio_distribution_two_months_from(unified))
-    zone_modal = RR.zone_modal_bunching_from(unified)
-    csv("bunching_by_zone", lambda: zone_modal)
-    csv("summary_stats", lambda: RR.report_period_summary_from(unified))
-
-    for name, df in {**_reports_2024(welfare, base, spark, tables_dir),
-                     **_reports_recent(enriched, unified)}.items():
-        parquet(name, lambda df=df: df)
+    # The reports only read the stored panels and are independent of each other, so
+    # they run as concurrent Spark jobs: each is a small aggregate that alone would
+    # leave most of a large cluster idle.
+    writes: list[Callable[[], None]] = [
+        lambda: csv("bunching_monthly", lambda: RR.monthly_modal_bunching_from(unified)),
+        lambda: csv("ratio_dist_jul_aug", lambda: RR.ratio_distribution_two_months_from(unified)),
+        lambda: csv("bunching_by_zone", lambda: RR.zone_modal_bunching_from(unified)),
+        lambda: csv("summary_stats", lambda: RR.report_period_summary_from(unified)),
+    ]
+    reports = {**_reports_2024(welfare, base, spark, tables_dir),
+               **_reports_recent(enriched, unified)}
+    for name, df in reports.items():
+        writes.append(lambda name=name, df=df: parquet(name, lambda: df))
+    # Stage rows are listed in chain order whatever order the concurrent writes finish in.
+    order = ["bunching_monthly", "ratio_dist_jul_aug", "bunching_by_zone", "summary_stats",
+             *reports]
+    with ThreadPoolExecutor(max_workers=max(1, concurrent_reports)) as pool:
+        for done in [pool.submit(w) for w in writes]:
+            done.result()
+    outputs.sort(key=lambda item: order.index(item[0]) if item[0] in order else -1)
 
     counts = []
     for name, path in outputs:

@@ -65,6 +65,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def list_matching(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths matching a glob ``pattern`` on the file system Spark writes to (a listing, no job)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(pattern)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.globStatus(hpath)
+    return [] if found is None else [str(st.getPath().toString()) for st in found]
+
+
 def output_complete(spark: SparkSession, path: str) -> bool:
     """Whether a Spark write to ``path`` committed (its ``_SUCCESS`` marker exists)."""
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
