@@ -334,6 +334,54 @@ def file_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
                                 S.read_table(spark, tables_dir, "trip_files"))
 
 
+def late_row_audit_from(trips: DataFrame, files: DataFrame) -> DataFrame:
+    """Rows per delivered file and month of request, flagging rows outside the file's month.
+
+    Files carry late rows of the previous month (and rows without a request
+    time); month-window panels and file-month panels disagree by exactly these
+    rows. Trips are counted per (file, month) first, so only that small table
+    meets the delivery inventory.
+    """
+    per = trips.groupBy("source_file",
+                        N.year_month("request_datetime").alias("request_month")).agg(_n())
+    months = files.select(F.col("file_name").alias("source_file"), "data_month")
+    joined = per.join(broadcast_if_small(months), "source_file", "left")
+    file_total = F.sum("n").over(Window.partitionBy("source_file"))
+    return joined.select(
+        F.col("source_file").alias("file_name"), "data_month", "request_month", "n",
+        (F.lit(100.0) * F.col("n") / file_total).alias("pct_of_file"),
+        F.coalesce(F.col("request_month") != F.col("data_month"), F.lit(True))
+        .alias("outside_month"))
+
+
+def late_row_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivered file, rows by month of request with the share outside the file's data month."""
+    return late_row_audit_from(S.read_trips(spark, tables_dir),
+                               S.read_table(spark, tables_dir, "trip_files"))
+
+
+def licence_month_mix_from(trips: DataFrame, files: DataFrame, licensees: DataFrame) -> DataFrame:
+    """Trips and share per licence for every data month of the delivered files."""
+    per = trips.groupBy("source_file", "hvfhs_license_num").agg(_n())
+    months = files.select(F.col("file_name").alias("source_file"), "data_month")
+    brands = licensees.select(F.col("license_num").alias("hvfhs_license_num"), "brand")
+    by_month = (per.join(broadcast_if_small(months), "source_file", "left")
+                .groupBy("data_month", "hvfhs_license_num")
+                .agg(F.sum("n").cast("long").alias("trips")))
+    month_total = F.sum("trips").over(Window.partitionBy("data_month"))
+    return (by_month.join(broadcast_if_small(brands), "hvfhs_license_num", "left")
+            .select("data_month", "hvfhs_license_num",
+                    F.coalesce("brand", "hvfhs_license_num").alias("brand"), "trips",
+                    (F.lit(100.0) * F.col("trips") / month_total).alias("pct_of_month")))
+
+
+def licence_month_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips and share per operator licence in every data month, over all delivered files."""
+    return licence_month_mix_from(S.read_trips(spark, tables_dir),
+                                  S.read_table(spark, tables_dir, "trip_files"),
+                                  S.read_table(spark, tables_dir, "licensees"))
+
+
 def daily_volume_month(spark: SparkSession, tables_dir: str,
                        file_name: str = DEFAULT_VOLUME_FILE,
                        between: tuple[str, str] = DEFAULT_VOLUME_RANGE) -> DataFrame:
@@ -515,6 +563,22 @@ FILE_ROW_COUNTS_SQL = """WITH counts AS (
 SELECT file_name, data_month, file_bytes, coalesce(n, 0) AS n_rows
 FROM trip_files LEFT JOIN counts ON trip_files.file_name = counts.source_file"""
 
+LATE_ROW_AUDIT_SQL = """WITH per AS (
+  SELECT source_file, strftime(request_datetime, '%Y-%m') AS request_month, count(*) AS n
+  FROM trip_records GROUP BY 1, 2)
+SELECT source_file AS file_name, data_month, request_month, n,
+       100.0::DOUBLE * n / sum(n) OVER (PARTITION BY source_file) AS pct_of_file,
+       coalesce(request_month <> data_month, TRUE) AS outside_month
+FROM per LEFT JOIN trip_files ON per.source_file = trip_files.file_name"""
+
+LICENCE_MONTH_MIX_SQL = """WITH by_month AS (
+  SELECT f.data_month, t.hvfhs_license_num, count(*) AS trips
+  FROM trip_records t LEFT JOIN trip_files f ON t.source_file = f.file_name
+  GROUP BY 1, 2)
+SELECT data_month, hvfhs_license_num, coalesce(l.brand, hvfhs_license_num) AS brand, trips,
+       100.0::DOUBLE * trips / sum(trips) OVER (PARTITION BY data_month) AS pct_of_month
+FROM by_month LEFT JOIN licensees l ON by_month.hvfhs_license_num = l.license_num"""
+
 DAILY_VOLUME_MONTH_SQL = f"""SELECT CAST(pickup_datetime AS DATE) AS dt, count(*) AS n
 FROM trip_records
 WHERE source_file = '{DEFAULT_VOLUME_FILE}'

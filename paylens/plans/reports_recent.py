@@ -142,16 +142,20 @@ def modal_window_shifted(spark: SparkSession, tables_dir: str) -> DataFrame:
     return modal_window_shifted_from(P.enrich_counterfactual(spark, tables_dir))
 
 
-def implied_rates_from(enriched: DataFrame) -> DataFrame:
+def implied_rates_from(enriched: DataFrame, extra_keys: dict[str, str] | None = None) -> DataFrame:
     """Modal bin and least-squares rates from one scan of the main sample.
 
     Each (month, platform, ratio) cell carries the fit-row sums of products,
     so the fit over the modal bin [mode, mode + 0.01) is a window sum over cells.
+    ``extra_keys`` (output name -> panel column) splits every month and platform
+    further, e.g. by rule zone class.
     """
-    keys = ["month", "platform"]
+    extra = extra_keys or {}
+    keys = ["month", "platform", *extra]
     kept = (P.recent_main_sample(enriched)
-            .select(F.col("source_month").alias("month"), "platform", "pay_ratio_2024b",
-                    "driver_pay", "trip_miles", "trip_time"))
+            .select(F.col("source_month").alias("month"), "platform",
+                    *[F.col(src).alias(name) for name, src in extra.items()],
+                    "pay_ratio_2024b", "driver_pay", "trip_miles", "trip_time"))
     fit_row = F.col("trip_miles").between(0.5, 25.0) & F.col("trip_time").between(60, 5400)
     p, m, t = F.col("driver_pay"), F.col("trip_miles"), _minutes()
 
@@ -167,7 +171,7 @@ def implied_rates_from(enriched: DataFrame) -> DataFrame:
     sy1, sy2 = F.col("fit_f_pm"), F.col("fit_f_pt")
     det = F.nullif(s11 * s22 - s12 * s12, F.lit(0.0))
     return summary.select(
-        "month", "platform", "mode_bin", F.col("mode_n").cast("long").alias("mode_n"),
+        *keys, "mode_bin", F.col("mode_n").cast("long").alias("mode_n"),
         F.coalesce(F.col("fit_f_n"), F.lit(0)).cast("long").alias("n_fit"),
         ((sy1 * s22 - sy2 * s12) / det).alias("rate_per_mile"),
         ((s11 * sy2 - s12 * sy1) / det).alias("rate_per_min"))
@@ -303,6 +307,24 @@ def pickup_zone_monthly_bunching(spark: SparkSession, tables_dir: str) -> DataFr
     return pickup_zone_monthly_bunching_from(P.unify_panels(spark, tables_dir))
 
 
+def zone_class_implied_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Least-squares per-mile and per-minute rates of the modal bin per month, platform and zone class."""
+    return implied_rates_from(P.enrich_counterfactual(spark, tables_dir), {"zone": "service_zone"})
+
+
+def hour_modal_bunching_from(unified: DataFrame) -> DataFrame:
+    keyed = unified.select(F.col("source_month").alias("month"), "platform",
+                           F.hour("pickup_datetime").alias("hour"), "pay_ratio_2024b")
+    out = modal_bunching(keyed, ["month", "platform", "hour"], "pay_ratio_2024b",
+                         STUDY.modal_range, STUDY.modal_window_cents)
+    return out.select("month", "platform", "hour", "n_trips", "mode_bin", "bunching_pct")
+
+
+def hour_modal_bunching(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Modal-bin bunching for every month, platform and hour of pickup over the unified panel."""
+    return hour_modal_bunching_from(P.unify_panels(spark, tables_dir))
+
+
 def approx_ratio_quantiles_from(unified: DataFrame, accuracy: int = 10_000) -> DataFrame:
     keyed = (unified.where(F.col("pay_ratio_2024b").isNotNull())
              .withColumnRenamed("source_month", "month"))
@@ -446,28 +468,44 @@ MONTHLY_SERIES_SQL = f"""WITH series AS ({MONTHLY_MODAL_BUNCHING_SQL})
 SELECT CAST(month || '-15' AS DATE) AS month_date, platform, mode_bin, bunching_pct, mean_pay
 FROM series"""
 
-IMPLIED_RATES_SQL = f"""WITH {_RECENT},
-src AS (SELECT source_month AS month, platform, pay_ratio_2024b AS r, driver_pay AS p,
+def implied_rates_sql(extra_keys: dict[str, str] | None = None) -> str:
+    """SQL for the modal-bin least-squares rates, optionally split by more keys."""
+    extra = extra_keys or {}
+    names = ", ".join(["month", "platform", *extra])
+    extra_sel = "".join(f", {src} AS {name}" for name, src in extra.items())
+    on = " AND ".join(f"s.{k} = md.{k}" for k in ["month", "platform", *extra])
+    s_names = ", ".join(f"s.{k}" for k in ["month", "platform", *extra])
+    return f"""WITH {_RECENT},
+src AS (SELECT source_month AS month, platform{extra_sel}, pay_ratio_2024b AS r, driver_pay AS p,
                trip_miles AS m, trip_time / 60.0::DOUBLE AS t, trip_time
         FROM recent_main),
-bins AS (SELECT month, platform, CAST(floor(r * 100.0::DOUBLE) AS BIGINT) AS bc, count(*) AS n
-         FROM src WHERE r BETWEEN 0.95::DOUBLE AND 1.20::DOUBLE GROUP BY month, platform, bc),
-ranked AS (SELECT *, row_number() OVER (PARTITION BY month, platform ORDER BY n DESC, bc ASC)
+bins AS (SELECT {names}, CAST(floor(r * 100.0::DOUBLE) AS BIGINT) AS bc, count(*) AS n
+         FROM src WHERE r BETWEEN 0.95::DOUBLE AND 1.20::DOUBLE GROUP BY {names}, bc),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY {names} ORDER BY n DESC, bc ASC)
              AS rk FROM bins),
-modes AS (SELECT month, platform, bc AS mode_cents, n AS mode_n FROM ranked WHERE rk = 1),
+modes AS (SELECT {names}, bc AS mode_cents, n AS mode_n FROM ranked WHERE rk = 1),
 sums AS (
-  SELECT s.month, s.platform, count(*) AS n_fit, sum(m * m) AS smm, sum(t * t) AS stt,
+  SELECT {s_names}, count(*) AS n_fit, sum(m * m) AS smm, sum(t * t) AS stt,
          sum(m * t) AS smt, sum(p * m) AS spm, sum(p * t) AS spt
-  FROM src s JOIN modes md ON s.month = md.month AND s.platform = md.platform
+  FROM src s JOIN modes md ON {on}
   WHERE s.r >= CAST(md.mode_cents AS DOUBLE) / 100.0::DOUBLE
     AND s.r < CAST(md.mode_cents + 1 AS DOUBLE) / 100.0::DOUBLE
     AND s.m BETWEEN 0.5::DOUBLE AND 25.0::DOUBLE AND s.trip_time BETWEEN 60 AND 5400
-  GROUP BY s.month, s.platform)
-SELECT month, platform, CAST(mode_cents AS DOUBLE) / 100.0::DOUBLE AS mode_bin, mode_n,
+  GROUP BY {s_names})
+SELECT {names}, CAST(mode_cents AS DOUBLE) / 100.0::DOUBLE AS mode_bin, mode_n,
        coalesce(n_fit, 0) AS n_fit,
        (spm * stt - spt * smt) / NULLIF(smm * stt - smt * smt, 0) AS rate_per_mile,
        (smm * spt - smt * spm) / NULLIF(smm * stt - smt * smt, 0) AS rate_per_min
-FROM modes LEFT JOIN sums USING (month, platform)"""
+FROM modes LEFT JOIN sums USING ({names})"""
+
+
+IMPLIED_RATES_SQL = implied_rates_sql()
+ZONE_CLASS_IMPLIED_RATES_SQL = implied_rates_sql({"zone": "service_zone"})
+
+HOUR_MODAL_BUNCHING_SQL = modal_bunching_sql(
+    _UNIFIED, "unified",
+    {"month": "source_month", "platform": "platform", "hour": "hour(pickup_datetime)"},
+    "TRUE", 0.90, 1.30, -2, 2, False)
 
 PERIOD_SUMMARY_SQL = f"""WITH {_RECENT}
 SELECT period, count(*) AS n, avg(driver_pay) AS mean_pay, avg(min_pay_2024b) AS mean_min_2024b,
