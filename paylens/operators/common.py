@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paylens.session import new_work_folder
+
 
 def join_on_keys(left: DataFrame, right: DataFrame, keys: list[str],
                  how: str = "inner") -> DataFrame:
@@ -22,3 +24,18 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: list[str],
     cond = reduce(lambda a, b: a & b,
                   [left[k].eqNullSafe(renamed[f"_rk_{k}"]) for k in keys])
     return left.join(renamed, cond, how).drop(*[f"_rk_{k}" for k in keys])
+
+
+def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Compute ``df`` once into a table under the shared folder and read it back.
+
+    For small intermediate tables that a plan reads several times (per-group
+    statistics, bracket cells): without it, every reader would recompute them
+    from the full input. The rows are computed exactly once (a reliable RDD
+    checkpoint would compute them twice unless cached), the lineage is cut,
+    and the files sit in the folder the session names in
+    ``spark.checkpoint.dir``, so a lost executor loses nothing.
+    """
+    path = new_work_folder(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -22,7 +22,8 @@ Two exact strategies:
   ``accuracy`` values; groups of at most 2 * accuracy values therefore keep
   all their values as cells (a bounded table per group). Should a bracket
   still not hold its target ranks, the query fails instead of returning an
-  inexact value.
+  inexact value. The per-group statistics and the cells are each computed
+  once (written to the shared folder), so the input is scanned exactly twice.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paylens.operators.common import join_on_keys
+from paylens.operators.common import join_on_keys, materialize
 
 
 def _as_col(value: Column | str) -> Column:
@@ -81,6 +82,8 @@ def grouped_quantiles(df: DataFrame, keys: list[str], value: Column | str,
     small = F.col("_nv") <= F.lit(2 * accuracy)
     stats = (stats.withColumn("_a", F.when(~small, F.col("_a")))
              .withColumn("_b", F.when(~small, F.col("_b"))))
+    # One row per group, read three times below: computed once, so the input is scanned once here.
+    stats = materialize(stats, "quantile-stats")
     bounds = stats.where(F.col("_nv") > 0).select(
         *keys, *[F.col("_a")[i].alias(f"_a{i}") for i in range(len(names))],
         *[F.col("_b")[i].alias(f"_b{i}") for i in range(len(names))])
@@ -96,6 +99,8 @@ def grouped_quantiles(df: DataFrame, keys: list[str], value: Column | str,
         F.count(F.lit(1)).alias("_cn"),
         *[F.sum(F.when(F.col("_v") < F.col(f"_a{i}"), 1).otherwise(0)).alias(f"_lt{i}")
           for i in range(len(names))])
+    # The cells are the second and last pass over the input; they are read twice below.
+    cells = materialize(cells, "quantile-cells")
 
     # Small-table work: per target, offsets, validity and the picked order statistics.
     targets = stats.where(F.col("_nv") > 0).select(*keys, "_nv", F.explode(F.array(*[
