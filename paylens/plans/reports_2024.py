@@ -17,7 +17,7 @@ from paylens.functions import numeric as N
 from paylens.operators.bunching import band_share
 from paylens.operators.histograms import cent_bin_counts, fixed_bin_density
 from paylens.operators.pivots import pivot_wide
-from paylens.operators.quantiles import approx_quantiles, grouped_quantiles
+from paylens.operators.quantiles import grouped_quantiles
 from paylens.operators.ranks import ntile_profile
 from paylens.plans import panels as P
 from paylens.rules import RULE_2024, STUDY, UNPAID_SAMPLE
@@ -97,11 +97,12 @@ def daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_zone_hour_latency_from(base: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Trip count and sketch quantiles per group in one aggregate (one scan, one shuffle)."""
     keys = ["pu_zone", "hr", "dow", "platform"]
-    counts = base.groupBy(*keys).agg(_n("n_trips"))
-    q = approx_quantiles(base, keys, "dispatch_lat_s", {"p50": 0.5, "p90": 0.9, "p95": 0.95},
-                         accuracy)
-    return counts.join(q, keys, "left").select(*keys, "n_trips", "p50", "p90", "p95")
+    names, probs = ["p50", "p90", "p95"], [0.5, 0.9, 0.95]
+    qs = F.percentile_approx("dispatch_lat_s", F.array(*[F.lit(p) for p in probs]), accuracy)
+    out = base.groupBy(*keys).agg(_n("n_trips"), qs.alias("_qs"))
+    return out.select(*keys, "n_trips", *[F.col("_qs")[i].alias(n) for i, n in enumerate(names)])
 
 
 def approx_zone_hour_latency_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:

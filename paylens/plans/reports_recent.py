@@ -14,10 +14,8 @@ from pyspark.sql import types as T
 
 from paylens.functions import numeric as N
 from paylens.operators.bunching import band_share, modal_bunching, ratio_cells, summarize_modal
-from paylens.operators.common import join_on_keys
 from paylens.operators.histograms import cent_bin_counts, with_share_of_group
 from paylens.operators.pivots import pivot_wide
-from paylens.operators.quantiles import approx_quantiles
 from paylens.plans import panels as P
 from paylens.rules import REPORT_PERIODS, STUDY
 from paylens.session import new_work_folder
@@ -326,13 +324,14 @@ def hour_modal_bunching(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_ratio_quantiles_from(unified: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Count and sketch deciles per month and platform in one aggregate (one scan, one shuffle)."""
     keyed = (unified.where(F.col("pay_ratio_2024b").isNotNull())
              .withColumnRenamed("source_month", "month"))
-    counts = keyed.groupBy("month", "platform").agg(_n())
-    q = approx_quantiles(keyed, ["month", "platform"], "pay_ratio_2024b",
-                         {"q10": 0.1, "q50": 0.5, "q90": 0.9}, accuracy)
-    return join_on_keys(counts, q, ["month", "platform"]).select(
-        "month", "platform", "n", "q10", "q50", "q90")
+    probs = [0.1, 0.5, 0.9]
+    qs = F.percentile_approx("pay_ratio_2024b", F.array(*[F.lit(p) for p in probs]), accuracy)
+    out = keyed.groupBy("month", "platform").agg(_n(), qs.alias("_qs"))
+    return out.select("month", "platform", "n",
+                      *[F.col("_qs")[i].alias(name) for i, name in enumerate(["q10", "q50", "q90"])])
 
 
 def approx_ratio_quantiles_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
