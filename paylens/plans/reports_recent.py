@@ -20,6 +20,8 @@ from paylens.plans import panels as P
 from paylens.rules import REPORT_PERIODS, STUDY
 from paylens.session import new_work_folder
 from paylens.sources import sinks
+from paylens.sources import tables as S
+from paylens.sources.dims import broadcast_if_small
 
 BAND_LO, BAND_HI = STUDY.band
 PLATFORM_COLUMNS = {"Rook": "rook", "Vela": "vela"}
@@ -323,6 +325,29 @@ def hour_modal_bunching(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hour_modal_bunching_from(P.unify_panels(spark, tables_dir))
 
 
+def borough_monthly_bunching_from(unified: DataFrame, zones: DataFrame) -> DataFrame:
+    """Modal-bin bunching per month, platform and pickup borough of the zone lookup.
+
+    The lookup (one row per zone) is joined to the unified panel through a
+    size-checked broadcast, so the panel is never shuffled for the join.
+    """
+    boroughs = zones.select(F.col("LocationID").cast("long").alias("_zl_id"),
+                            F.col("Borough").alias("borough"))
+    keyed = (unified.join(broadcast_if_small(boroughs),
+                          F.col("PULocationID") == F.col("_zl_id"), "left")
+             .select(F.col("source_month").alias("month"), "platform", "borough",
+                     "pay_ratio_2024b"))
+    out = modal_bunching(keyed, ["month", "platform", "borough"], "pay_ratio_2024b",
+                         STUDY.modal_range, STUDY.modal_window_cents)
+    return out.select("month", "platform", "borough", "n_trips", "mode_bin", "bunching_pct")
+
+
+def borough_monthly_bunching(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Modal-bin bunching for every month, platform and pickup borough over the unified panel."""
+    return borough_monthly_bunching_from(P.unify_panels(spark, tables_dir),
+                                         S.read_table(spark, tables_dir, "zone_lookup"))
+
+
 def approx_ratio_quantiles_from(unified: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Count and sketch deciles per month and platform in one aggregate (one scan, one shuffle)."""
     keyed = (unified.where(F.col("pay_ratio_2024b").isNotNull())
@@ -501,6 +526,13 @@ FROM modes LEFT JOIN sums USING ({names})"""
 IMPLIED_RATES_SQL = implied_rates_sql()
 ZONE_CLASS_IMPLIED_RATES_SQL = implied_rates_sql({"zone": "service_zone"})
 
+BOROUGH_MONTHLY_BUNCHING_SQL = modal_bunching_sql(
+    _UNIFIED + """,
+unified_b AS (SELECT u.*, z.Borough AS borough
+              FROM unified u LEFT JOIN zone_lookup z ON u.PULocationID = z.LocationID)""",
+    "unified_b", {"month": "source_month", "platform": "platform", "borough": "borough"},
+    "TRUE", 0.90, 1.30, -2, 2, False)
+
 HOUR_MODAL_BUNCHING_SQL = modal_bunching_sql(
     _UNIFIED, "unified",
     {"month": "source_month", "platform": "platform", "hour": "hour(pickup_datetime)"},
