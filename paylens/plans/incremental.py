@@ -138,13 +138,27 @@ def _landed_files(spark: SparkSession, tables_dir: str, first: str, last: str) -
                   key=lambda r: (r.landed_at, r.file_name))
 
 
-def _check_file_schema(spark: SparkSession, tables_dir: str, file_name: str) -> None:
-    conflicts = (canonical_schema_check(spark, tables_dir)
-                 .where((F.col("file_name") == file_name) & (F.col("status") == "conflict"))
-                 .limit(1).collect())
-    if conflicts:
-        raise SchemaConflict(f"{file_name}: column {conflicts[0].column_name} "
-                             f"stored as {conflicts[0].file_type}")
+def schema_conflicts(spark: SparkSession, tables_dir: str) -> dict[str, tuple[str, str]]:
+    """file name -> (column, stored type) of its first conflict with the canonical schema.
+
+    Read from the delivery metadata (a few dozen columns per file), so one
+    small job serves every file of a run.
+    """
+    rows = (canonical_schema_check(spark, tables_dir).where(F.col("status") == "conflict")
+            .select("file_name", "column_name", "file_type").collect())
+    found: dict[str, tuple[str, str]] = {}
+    for r in sorted(rows, key=lambda r: (r.file_name, r.column_name)):
+        found.setdefault(r.file_name, (r.column_name, r.file_type))
+    return found
+
+
+def _check_file_schema(spark: SparkSession, tables_dir: str, file_name: str,
+                       conflicts: dict[str, tuple[str, str]] | None = None) -> None:
+    if conflicts is None:
+        conflicts = schema_conflicts(spark, tables_dir)
+    if file_name in conflicts:
+        column, stored = conflicts[file_name]
+        raise SchemaConflict(f"{file_name}: column {column} stored as {stored}")
 
 
 def _no_trips(spark: SparkSession) -> DataFrame:
@@ -168,12 +182,17 @@ def _no_zones(spark: SparkSession) -> DataFrame:
 # ------------------------------------------------------- recent panel ---
 
 def apply_recent_file(spark: SparkSession, tables_dir: str, store: DeliveryStore,
-                      file_name: str, landed_at, study: Study = STUDY) -> bool:
-    """Add (or replace) one delivered 2025-26 file in the panel store. False if already applied."""
+                      file_name: str, landed_at, study: Study = STUDY,
+                      conflicts: dict[str, tuple[str, str]] | None = None) -> bool:
+    """Add (or replace) one delivered 2025-26 file in the panel store. False if already applied.
+
+    ``conflicts`` is the run's ``schema_conflicts``; without it the file's schema is checked
+    on its own.
+    """
     done = store.current().get(file_name)
     if done is not None and done.landed_at == landed_at:
         return False
-    _check_file_schema(spark, tables_dir, file_name)
+    _check_file_schema(spark, tables_dir, file_name, conflicts)
     rows = P.ingest_from_trips(S.trips_of_file(spark, tables_dir, file_name), study)
     batch, months = store.write_batch(rows, file_name)
     store.append_log(file_name, landed_at, batch, months)
@@ -194,8 +213,9 @@ def append_month_partition(spark: SparkSession, tables_dir: str,
     """
     store = DeliveryStore(spark, store_root or new_work_folder(spark, "recent-panel"),
                           recent_panel_schema(spark))
+    conflicts = schema_conflicts(spark, tables_dir)
     for f in _landed_files(spark, tables_dir, STUDY.first_recent_month, STUDY.last_recent_month):
-        apply_recent_file(spark, tables_dir, store, f.file_name, f.landed_at)
+        apply_recent_file(spark, tables_dir, store, f.file_name, f.landed_at, conflicts=conflicts)
     return read_recent_panel(store)
 
 

@@ -104,6 +104,30 @@ def test_missing_expected_month_stops_ingest(spark, scratch):
         P.ingest_trip_months(spark, scratch)
 
 
+def test_conflicting_file_schema_stops_before_writing(spark, scratch):
+    tables = tables_dir("sf0.001")
+    root = os.path.join(scratch, "tables")
+    os.makedirs(root)
+    for name in ("trip_records", "rule_zones", "trip_files"):
+        os.symlink(S.table_path(tables, name), S.table_path(root, name))
+    files = I._landed_files(spark, tables, "2025-01", "2026-02")
+    bad = files[2].file_name
+    # Made-up drift for the test: one file declares driver_pay as text.
+    cols = S.read_table(spark, tables, "file_columns").withColumn(
+        "column_type", F.when((F.col("file_name") == bad) & (F.col("column_name") == "driver_pay"),
+                              F.lit("VARCHAR")).otherwise(F.col("column_type")))
+    cols.write.parquet(S.table_path(root, "file_columns"))
+    assert I.schema_conflicts(spark, root) == {bad: ("driver_pay", "VARCHAR")}
+
+    store = I.DeliveryStore(spark, os.path.join(scratch, "store"), I.recent_panel_schema(spark))
+    I.apply_recent_file(spark, root, store, files[0].file_name, files[0].landed_at)
+    with pytest.raises(I.SchemaConflict, match="driver_pay"):
+        I.apply_recent_file(spark, root, store, bad, files[2].landed_at)
+    assert set(store.current()) == {files[0].file_name}
+    with pytest.raises(I.SchemaConflict, match=bad):
+        I.append_month_partition(spark, root, os.path.join(scratch, "store2"))
+
+
 def test_stages_run_then_rerun_skips_committed_outputs(spark, scratch):
     tables = tables_dir("sf0.001")
     first = {r.stage: r.rows for r in stages.run_all_stages(spark, tables, scratch).collect()}
