@@ -7,6 +7,8 @@ distributions are counted over every row.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -193,25 +195,30 @@ def monthly_trip_audit(spark: SparkSession, tables_dir: str,
         return df.select(F.lit(section).alias("section"), item.cast("string").alias("item"),
                          value.cast("double").alias("value"))
 
-    parts = [
-        long(schema_describe(spark, tables_dir, file_name), "schema",
-             F.concat_ws(":", "column_name", "column_type"), F.col("ordinal")),
-        long(row_count(spark, tables_dir, file_name), "rows", F.lit("n_rows"), F.col("n_rows")),
-        long(license_share(spark, tables_dir, file_name), "license_pct",
-             F.concat_ws(":", "hvfhs_license_num", "brand"), F.col("pct")),
-        long(null_profile(spark, tables_dir, file_name), "null_pct", F.col("field"),
-             F.col("null_pct")),
-        long(dispatch_latency_percentiles(spark, tables_dir, file_name), "dispatch_s",
-             F.concat(F.lit("p"), F.col("p")), F.col("value")),
-        long(search_latency_percentiles(spark, tables_dir, file_name), "search_s",
-             F.concat(F.lit("p"), F.col("p")), F.col("value")),
-        long(latency_by_hour(spark, tables_dir, file_name), "dispatch_p50_by_hour",
-             F.col("hr"), F.col("p50")),
-        long(demand_by_hour(spark, tables_dir, file_name), "requests_by_hour", F.col("hr"),
-             F.col("trips")),
-        long(driver_pay_histogram(spark, tables_dir, file_name), "pay_histogram_n", F.col("bin"),
-             F.col("n")),
+    # Builders of the percentile sections run their two quantile passes while building, so
+    # the sections are built concurrently; each is still a separate set of Spark jobs.
+    builders = [
+        lambda: long(schema_describe(spark, tables_dir, file_name), "schema",
+                     F.concat_ws(":", "column_name", "column_type"), F.col("ordinal")),
+        lambda: long(row_count(spark, tables_dir, file_name), "rows", F.lit("n_rows"),
+                     F.col("n_rows")),
+        lambda: long(license_share(spark, tables_dir, file_name), "license_pct",
+                     F.concat_ws(":", "hvfhs_license_num", "brand"), F.col("pct")),
+        lambda: long(null_profile(spark, tables_dir, file_name), "null_pct", F.col("field"),
+                     F.col("null_pct")),
+        lambda: long(dispatch_latency_percentiles(spark, tables_dir, file_name), "dispatch_s",
+                     F.concat(F.lit("p"), F.col("p")), F.col("value")),
+        lambda: long(search_latency_percentiles(spark, tables_dir, file_name), "search_s",
+                     F.concat(F.lit("p"), F.col("p")), F.col("value")),
+        lambda: long(latency_by_hour(spark, tables_dir, file_name), "dispatch_p50_by_hour",
+                     F.col("hr"), F.col("p50")),
+        lambda: long(demand_by_hour(spark, tables_dir, file_name), "requests_by_hour",
+                     F.col("hr"), F.col("trips")),
+        lambda: long(driver_pay_histogram(spark, tables_dir, file_name), "pay_histogram_n",
+                     F.col("bin"), F.col("n")),
     ]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        parts = list(pool.map(lambda build: build(), builders))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
