@@ -102,7 +102,8 @@ class DeliveryStore:
         (tagged.write.mode("append").option("compression", "zstd")
          .partitionBy("source_month", "source_file", "batch").parquet(self.data_path))
         # The batch id is unique, so its partition directories name exactly its months.
-        found = list_matching(self.spark, f"{self.data_path}/source_month=*/source_file=*/batch={batch}")
+        found = list_matching(self.spark,
+                              f"{self.data_path}/source_month=*/source_file=*/batch={batch}")
         months = {unquote(p.split("/source_month=")[1].split("/")[0]) for p in found}
         return batch, sorted(months)
 
