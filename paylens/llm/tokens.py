@@ -45,8 +45,11 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, pa.A
         yield int(start), texts.slice(int(start), int(stop - start))
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of every word in order, and where each text's words begin (one more entry than texts)."""
+def word_hashes(texts: pa.Array, mask_numbers: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every word in order, and where each text's words begin (one more entry than texts).
+
+    With ``mask_numbers`` all words that hold a digit have the hash 0.
+    """
     binary = pa.concat_arrays([texts.cast(pa.large_binary()).fill_null(b"")])
     offsets = np.frombuffer(binary.buffers()[1], np.int64)[binary.offset:binary.offset + len(binary) + 1]
     size = int(offsets[-1] - offsets[0])
@@ -61,7 +64,11 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     ends = np.flatnonzero(solid[1:-1] & (~solid[2:] | first[1:])) + 1
     up, down = _powers(max(SLICE_BYTES + 1, 1 << size.bit_length()))
     sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(_LOWER[data] * up[:size])))
-    return mix((sums[ends] - sums[starts]) * down[starts]), np.searchsorted(starts, offsets)
+    hashes = mix((sums[ends] - sums[starts]) * down[starts])
+    if mask_numbers:
+        numbers = np.append(0, np.cumsum((data >= 48) & (data <= 57), dtype=np.int32))
+        hashes[numbers[ends] > numbers[starts]] = 0
+    return hashes, np.searchsorted(starts, offsets)
 
 
 def shingle_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
