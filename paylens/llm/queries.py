@@ -12,8 +12,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylens.llm.byte_pairs import decoder, encoder, read_vocabulary
+from paylens.llm.decontamination import benchmark_items
 from paylens.llm.languages import language_identifier
 from paylens.llm.near_duplicates import near_duplicate_groups
+from paylens.llm.personal_data import KINDS, personal_data
+from paylens.llm.repeated_lines import drop_repeated_lines
 from paylens.llm.toxicity import fit_toxicity, toxicity
 
 TOXIC_FROM = 0.7
@@ -34,6 +37,17 @@ def _labelled_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
             .join(labels.select(F.col("doc_id").alias("id"), F.col("toxic").alias("label")), "id"))
 
 
+def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's personal data: plain identifiers by kind, disguised ones, and where all of them are."""
+    found = _table(spark, tables_dir, "documents").select("doc_id", personal_data()("text").alias("found"))
+    plain = F.filter("found", lambda s: s["plain"])
+    written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter(plain, lambda s: s["kind"] == kind)).cast("long")
+    return found.select("doc_id", *[count(k).alias(f"n_{k}") for k in KINDS],
+                        F.sha2(written(plain), 256).alias("base_sha256"), written(F.col("found")).alias("spans"),
+                        (F.size("found") - F.size(plain)).cast("long").alias("n_disguised"))
+
+
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its group of near copies; the smallest id of a group is kept."""
     groups = near_duplicate_groups(_table(spark, tables_dir, "documents"), percent=85)
@@ -49,6 +63,18 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("doc_id", "held_out", F.col("found.language").alias("lang_pred"), "found.score"))
 
 
+def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's text without the lines that it shares with earlier documents, and how many those were."""
+    return drop_repeated_lines(_table(spark, tables_dir, "documents")).select("doc_id", "dropped_lines", "text")
+
+
+def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of a document and a benchmark item that it contains, with their similarity."""
+    contained = benchmark_items(_table(spark, tables_dir, "benchmark"))
+    return (_table(spark, tables_dir, "documents").select("doc_id", F.explode(contained("text")).alias("found"))
+            .select("doc_id", "found.*"))
+
+
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its toxicity, learned from two thirds of the labelled ones."""
     documents = _table(spark, tables_dir, "documents")
