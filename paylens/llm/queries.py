@@ -15,6 +15,7 @@ from paylens.llm.byte_pairs import decoder, encoder, read_vocabulary
 from paylens.llm.decontamination import benchmark_items
 from paylens.llm.languages import language_identifier
 from paylens.llm.near_duplicates import near_duplicate_groups
+from paylens.llm.neighbours import nearest_neighbours
 from paylens.llm.personal_data import KINDS, personal_data
 from paylens.llm.repeated_lines import drop_repeated_lines
 from paylens.llm.toxicity import fit_toxicity, toxicity
@@ -37,6 +38,12 @@ def _labelled_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
             .join(labels.select(F.col("doc_id").alias("id"), F.col("toxic").alias("label")), "id"))
 
 
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest other vectors, by cosine, of every fiftieth embedding."""
+    vectors = _table(spark, tables_dir, "embeddings").select("vec_id", F.col("embedding").alias("vector"))
+    return nearest_neighbours(vectors, vectors.filter(F.col("vec_id") % 50 == 0), k=5)
+
+
 def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's personal data: plain identifiers by kind, disguised ones, and where all of them are."""
     found = _table(spark, tables_dir, "documents").select("doc_id", personal_data()("text").alias("found"))
