@@ -25,7 +25,7 @@ LIST_LENGTH = 150  # Vectors per centroid that are aimed at.
 MOST_CENTROIDS = 4096
 PART = 2_000  # Longest part of a posting list that one group holds, about.
 COPIES, COPY_RATIO = 4, 1.2  # Lists a vector is put on: at most COPIES, no further than this ratio of the nearest.
-PROBES, PROBE_RATIO = 24, 1.6  # The same for the lists that a query reads.
+PROBES, PROBE_RATIO = 4, 1.6  # The same for the lists that a query reads; PROBES times the root of their number.
 NEIGHBOURS = 16  # Edges of each centroid in the graph.
 
 
@@ -154,11 +154,12 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5) -> Da
         return vectors.sparkSession.createDataFrame([], schema)
     centroids = Centroids(np.array([r["vector"] for r in sample]), min(MOST_CENTROIDS, max(1, count // LIST_LENGTH)))
 
+    probes = max(24, round(PROBES * len(centroids.points) ** 0.5))
     listed = materialize(different.withColumn("list", F.explode(_lists(centroids, COPIES, COPY_RATIO)("vector"))), "postings")
     parts = listed.groupBy("list").agg(F.ceil(F.count("*") / PART).cast("int").alias("parts"))  # one row per centroid
     postings = (listed.join(F.broadcast(parts), "list")
                 .withColumn("part", F.pmod(F.xxhash64("vector"), F.col("parts")).cast("int")).select("list", "part", "vector", "ids"))
-    reads = (searched.withColumn("list", F.explode(_lists(centroids, PROBES, PROBE_RATIO)("vector")))
+    reads = (searched.withColumn("list", F.explode(_lists(centroids, probes, PROBE_RATIO)("vector")))
              .join(F.broadcast(parts), "list")
              .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).select("list", "part", "vector", "query"))
     found = (reads.groupBy("list", "part").cogroup(postings.groupBy("list", "part"))
