@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from paylens.llm.byte_pairs import decoder, encoder, read_vocabulary
 from paylens.llm.decontamination import benchmark_items
 from paylens.llm.languages import language_identifier
+from paylens.llm.licenses import license_notices
 from paylens.llm.near_duplicates import near_duplicate_groups
 from paylens.llm.neighbours import nearest_neighbours
 from paylens.llm.personal_data import KINDS, personal_data
@@ -32,7 +33,7 @@ def _held_out(doc_id: Column | str) -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 3 == 1, F.lit(False))
 
 
-def _labelled_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
+def labelled_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """The training rows (id, text, label) of the toxicity grammar."""
     return (documents.filter(~_held_out("doc_id")).select(F.col("doc_id").alias("id"), "text")
             .join(labels.select(F.col("doc_id").alias("id"), F.col("toxic").alias("label")), "id"))
@@ -70,6 +71,12 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("doc_id", "held_out", F.col("found.language").alias("lang_pred"), "found.score"))
 
 
+def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every licence notice of every document, with its place and how its wording differs from the standard one."""
+    return (_table(spark, tables_dir, "documents").select("doc_id", F.explode(license_notices()("text")).alias("found"))
+            .select("doc_id", "found.*"))
+
+
 def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's text without the lines that it shares with earlier documents, and how many those were."""
     return drop_repeated_lines(_table(spark, tables_dir, "documents")).select("doc_id", "dropped_lines", "text")
@@ -85,7 +92,7 @@ def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its toxicity, learned from two thirds of the labelled ones."""
     documents = _table(spark, tables_dir, "documents")
-    score = toxicity(fit_toxicity(_labelled_toxicity(documents, _table(spark, tables_dir, "labels"))))
+    score = toxicity(fit_toxicity(labelled_toxicity(documents, _table(spark, tables_dir, "labels"))))
     return (documents.select("doc_id", _held_out("doc_id").alias("held_out"), score("text").alias("score"))
             .withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int")))
 

@@ -6,6 +6,9 @@ most of them have, or a variable field. A line that fits its leaf's template bel
 line stands for itself. Of every template that occurs in several documents, the lines stay in
 the document with the smallest id and are dropped from the others.
 
+A copy or an edited version of a document would lose all it has that way. So a document keeps the lines it shares
+with one earlier document if they are many, or most of both; such pairs are for near-duplicate detection.
+
 Only hashes of lines and words are shuffled, and all counts are aggregated before the shuffle, so a line
 that millions of documents share is no heavier than others.
 """
@@ -26,6 +29,7 @@ LEAD = 3
 FEWEST_WORDS = 5  # Shorter lines recur by chance.
 SAME = 0.6  # Share of a leaf's lines that a word needs at its position to be part of the template.
 FEWEST_LINES = 3  # Different lines that make a template; fewer may just resemble each other.
+VERSION_LINES, VERSION_SHARE = 3, 0.8  # Lines in common, or share of the words of both, that make a version.
 CONSTANT = 0.7  # Share of a template's positions that must not be variable.
 
 LINES = T.ArrayType(T.StructType([
@@ -90,6 +94,16 @@ def _templates(lines: DataFrame) -> DataFrame:
     return varied.join(template, "leaf").filter(fits).select("line", F.col("leaf").alias("template"))
 
 
+def _versions(repeated: DataFrame, lines: DataFrame) -> DataFrame:
+    """Pairs (id, first) of documents of which the one is a version of the other."""
+    size = lines.groupBy("id").agg(F.sum(F.size("words")).alias("all"))
+    pairs = (repeated.groupBy("id", "first").agg(F.count("*").alias("lines"), F.sum("size").alias("common"))
+             .join(size, "id").filter((F.col("lines") >= VERSION_LINES) | (F.col("common") >= VERSION_SHARE * F.col("all"))))
+    whole = (pairs.filter(F.col("lines") < VERSION_LINES).drop("all").join(size.withColumnRenamed("id", "first"), "first")
+             .filter(F.col("common") >= VERSION_SHARE * F.col("all")))
+    return pairs.filter(F.col("lines") >= VERSION_LINES).select("id", "first").union(whole.select("id", "first"))
+
+
 def drop_repeated_lines(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``documents`` with recurring lines taken out of the text, and the column ``dropped_lines`` with their number.
 
@@ -99,10 +113,12 @@ def drop_repeated_lines(documents: DataFrame, id_column: str = "doc_id", text_co
     """
     parsed = documents.select(F.col(id_column).alias("id"), F.explode(_parse(text_column)).alias("l"))
     lines = materialize(parsed.filter("id IS NOT NULL").select("id", "l.*"), "lines")
-    named = (lines.select("id", "number", "line").join(_templates(lines), "line", "left")
-             .select("id", "number", F.coalesce("template", "line").alias("template")))
+    named = (lines.select("id", "number", "line", F.size("words").alias("size")).join(_templates(lines), "line", "left")
+             .withColumn("template", F.coalesce("template", "line")))
     first = named.groupBy("template").agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("first != last")
-    dropped = (named.join(first.select("template", "first"), "template").filter("id != first")
+    repeated = materialize(named.join(first.select("template", "first"), "template").filter("id != first")
+                           .select("id", "first", "number", "size"), "repeated-lines")
+    dropped = (repeated.join(_versions(repeated, lines), ["id", "first"], "left_anti")
                .groupBy(F.col("id").alias("_id")).agg(F.collect_set("number").alias("_numbers")))
     joined = documents.join(dropped, F.col(id_column) == F.col("_id"), "left")
     return (joined.withColumn(text_column, F.when(F.col("_numbers").isNull(), F.col(text_column))
