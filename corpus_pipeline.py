@@ -18,6 +18,7 @@ from paylens.llm.decontamination import benchmark_items
 from paylens.llm.near_duplicates import near_duplicate_groups
 from paylens.llm.queries import TOXIC_FROM, labelled_toxicity
 from paylens.llm.repeated_lines import drop_repeated_lines
+from paylens.llm.selection import split_by_ids
 from paylens.llm.toxicity import fit_toxicity, toxicity
 from paylens.operators.common import materialize
 
@@ -39,7 +40,8 @@ def drop_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document, that with the smallest id, of every group of near copies (similarity of at least 0.8)."""
     copies = near_duplicate_groups(docs, percent=80).filter("doc_id != component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    maybe, others = split_by_ids(docs, "doc_id", copies := materialize(copies, "copies"))
+    return maybe.join(copies, "doc_id", "left_anti").select(docs.columns).unionByName(others)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

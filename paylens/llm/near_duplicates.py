@@ -7,7 +7,7 @@ The work on a bucket of documents that share a band stays linear in the bucket.
 pivot, is compared with all others. With dx = the symmetric difference of x and the pivot, two
 linked members x and y are either both linked to the pivot, or dx and dy share more than half of
 the smaller one's elements; so further candidates are looked up by their rarest differences
-from the pivot instead of comparing all pairs. Copies of one text are handled once.
+from the pivot instead of comparing all pairs. Where two documents share several pivots, the most central one does. Copies of one text are handled once.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 
 from paylens.llm import tokens
 from paylens.llm.components import connected_components
+from paylens.llm.selection import split_by_ids
 from paylens.operators.common import materialize
 
 WIDTH = 5
@@ -100,7 +101,7 @@ def _compare(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     both = (pairs.join(of("a"), "a").join(of("b"), "b")
             .withColumn("only_a", F.array_except("of_a", "of_b")).withColumn("only_b", F.array_except("of_b", "of_a")))
     shared = F.size("of_a") - F.size("only_a")
-    return both.select("a", "b", F.size("of_a").alias("size_a"), F.size("of_b").alias("size_b"),
+    return both.select(*pairs.columns, F.size("of_a").alias("size_a"), F.size("of_b").alias("size_b"),
                        F.concat("only_a", "only_b").alias("differing"),
                        (100 * shared >= percent * (F.size("of_b") + F.size("only_a"))).alias("linked"))
 
@@ -109,21 +110,26 @@ def _pivot_pairs(unique: DataFrame) -> DataFrame:
     """Pairs (a, b) of every document and the pivots b of the bands it shares with others.
 
     A bucket's pivot is the member whose bands are shared most widely: the one closest to the
-    text that a family of near copies has in common.
+    text that a family of near copies has in common. ``fresh`` tells whether ``a`` has no pair with the
+    pivot's own widest pivot; two members that both have one are looked after there.
     """
     rows = unique.select("id", F.explode("bands").alias("band"))
     shared = materialize(rows.join(rows.groupBy("band").agg(F.count("*").alias("members")).filter("members > 1"),
                                    "band"), "bands")
     width = shared.groupBy("id").agg(F.sum("members").alias("width"))
     pivots = (shared.join(width, "id").groupBy("band")
-              .agg(F.max(F.struct("width", -F.col("id"))).alias("best"))
-              .select("band", (-F.col("best.col2")).alias("b")))
-    return shared.join(pivots, "band").select(F.col("id").alias("a"), "b").filter("a != b").distinct()
+              .agg(F.max(F.struct("width", (-F.col("id")).alias("id"))).alias("best")))
+    pairs = materialize(shared.join(pivots, "band").select(F.col("id").alias("a"), (-F.col("best.id")).alias("b"), "best.width")
+                        .filter("a != b").distinct(), "pivots")
+    above = (pairs.groupBy("a").agg(F.max(F.struct("width", (-F.col("b")).alias("b"))).alias("best"))
+             .select(F.col("a").alias("b"), (-F.col("best.b")).alias("above")))
+    known = pairs.select("a", F.col("b").alias("above"), F.lit(True).alias("known"))
+    return (pairs.select("a", "b").join(above, "b", "left").join(known, ["a", "above"], "left")
+            .select("a", "b", (F.col("known").isNull() & ~F.coalesce(F.col("a") == F.col("above"), F.lit(False))).alias("fresh")))
 
 
 def _candidates_by_difference(compared: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) of members of one pivot that may be linked although one isn't linked to the pivot."""
-    t = (100 - percent) / (100 + percent)
     loose = compared.groupBy("b").agg(F.count("*").alias("members"), F.min("linked").alias("all_linked"))
     open_pivots = loose.filter("members > 1 AND NOT all_linked").select("b")
     members = compared.join(open_pivots, "b", "left_semi").withColumn("n", F.size("differing"))
@@ -135,14 +141,19 @@ def _candidates_by_difference(compared: DataFrame, percent: int) -> DataFrame:
     # At least `overlap` differences are shared, so one lies among the rarest n - overlap + 1.
     rare = F.col("n") - F.size("common")
     prefix = lambda overlap: F.slice("common", F.lit(1), F.greatest(F.lit(0), F.col("n") - overlap + 1 - rare).cast("int"))
-    seeking = F.greatest(F.lit(1), F.ceil((F.col("n") - t * (F.col("size_a") + F.col("size_b"))) / 2 - 1e-9))
-    sought = F.greatest(F.lit(1), F.floor((F.col("n") - t * (F.col("size_a") - F.col("size_b"))) / 2 - 1e-9) + 1)
-    ranked = members.select("a", "b", "n", "size_a", "size_b", "linked").join(ranked, ["a", "b"])
+    # In whole numbers, as a rounding error would hide that the second bound is never reached, only exceeded.
+    most, least = F.lit(2 * (100 + percent)), F.lit(100 - percent)
+    excess = lambda size: F.col("n") * (100 + percent) - least * size
+    seeking = F.greatest(F.lit(1), F.ceil(excess(F.col("size_a") + F.col("size_b")) / most))
+    sought = F.greatest(F.lit(1), F.floor(excess(F.col("size_a") - F.col("size_b")) / most) + 1)
+    ranked = members.select("a", "b", "n", "size_a", "size_b", "linked", "fresh").join(ranked, ["a", "b"])
     key = lambda frame, overlap, name: frame.select(
-        F.col("b").alias("pivot"), F.col("a").alias(name), F.explode(prefix(overlap)).alias("c")).select(
-        "pivot", name, F.col("c.element").alias("element"))
-    return (key(ranked.filter("NOT linked"), seeking, "x").join(key(ranked, sought, "y"), ["pivot", "element"])
-            .filter("x != y").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct())
+        F.col("b").alias("pivot"), F.col("a").alias(name), "fresh", F.explode(prefix(overlap)).alias("c")).select(
+        "pivot", name, "fresh", F.col("c.element").alias("element"))
+    x, y = materialize(key(ranked.filter("NOT linked"), seeking, "x"), "seeking"), materialize(key(ranked, sought, "y"), "sought")
+    meet = lambda x, y: x.drop("fresh").join(y.drop("fresh"), ["pivot", "element"]).filter("x != y")
+    return (meet(x.filter("fresh"), y).union(meet(x.filter("NOT fresh"), y.filter("fresh")))
+            .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct())
 
 
 def near_duplicate_groups(documents: DataFrame, percent: int = 85, id_column: str = "doc_id",
@@ -160,8 +171,8 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 85, id_column: st
     unique = sketches.join(first.select("id"), "id", "left_semi")
     pairs = materialize(_pivot_pairs(unique), "pairs")
     involved = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = materialize(source.join(involved, "id", "left_semi").dropDuplicates(["id"])
-                       .select("id", _shingles("text").alias("shingles")), "shingles")
+    texts = split_by_ids(source, "id", involved)[0].join(involved, "id", "left_semi").dropDuplicates(["id"])
+    sets = materialize(texts.select("id", _shingles("text").alias("shingles")), "shingles")
     compared = materialize(_compare(pairs, sets, percent), "compared")
     more = _compare(_candidates_by_difference(compared, percent), sets, percent)
     links = compared.filter("linked").select("a", "b").union(more.filter("linked").select("a", "b"))

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from paylens.llm import tokens
+from paylens.llm.selection import split_by_ids
 from paylens.operators.common import materialize
 
 LEAD = 3
@@ -120,7 +121,10 @@ def drop_repeated_lines(documents: DataFrame, id_column: str = "doc_id", text_co
                            .select("id", "first", "number", "size"), "repeated-lines")
     dropped = (repeated.join(_versions(repeated, lines), ["id", "first"], "left_anti")
                .groupBy(F.col("id").alias("_id")).agg(F.collect_set("number").alias("_numbers")))
-    joined = documents.join(dropped, F.col(id_column) == F.col("_id"), "left")
+    dropped = materialize(dropped, "dropped-lines")
+    concerned, others = split_by_ids(documents, id_column, dropped.select("_id"))
+    joined = concerned.join(dropped, F.col(id_column) == F.col("_id"), "left")
     return (joined.withColumn(text_column, F.when(F.col("_numbers").isNull(), F.col(text_column))
                               .otherwise(_without(text_column, "_numbers")))
-            .withColumn("dropped_lines", F.coalesce(F.size("_numbers"), F.lit(0)).cast("int")).drop("_id", "_numbers"))
+            .withColumn("dropped_lines", F.coalesce(F.size("_numbers"), F.lit(0)).cast("int")).drop("_id", "_numbers")
+            .unionByName(others.withColumn("dropped_lines", F.lit(0))))
