@@ -62,7 +62,9 @@ def fixed_bin_density(df: DataFrame, keys: list[str], value: Column | str, n_bin
     frame = vals.groupBy(*grp).agg(F.min("_v").alias("_lo"), F.max("_v").alias("_hi"),
                                    F.count(F.lit(1)).alias("_total"))
     frame = frame.withColumn("_w", (F.col("_hi") - F.col("_lo")) / F.lit(float(n_bins)))
-    binned = join_on_keys(vals, frame, grp).select(
+    # Without keys the frame is a single row, which every task can hold.
+    joined = join_on_keys(vals, frame, grp) if keys else vals.drop("_all").join(F.broadcast(frame))
+    binned = joined.select(
         *grp, "_lo", "_w", "_total",
         _bin_index(F.col("_v"), F.col("_lo"), F.col("_w"), n_bins).alias("bin"))
     counts = binned.groupBy(*grp, "bin", "_lo", "_w", "_total").agg(F.count(F.lit(1)).alias("n"))

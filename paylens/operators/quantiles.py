@@ -17,10 +17,8 @@ Two exact strategies:
   rows to cells: rows outside every bracket collapse into one cell per group
   that only counts, per target, the rows below a; rows inside a bracket keep
   their value. The exact order statistics are then read off the small cell
-  table with a running count. Interpolation needs the rank just above the
-  target, which the sketch's error bound covers only once a group has about
-  ``accuracy`` values; groups of at most 2 * accuracy values therefore keep
-  all their values as cells (a bounded table per group). Should a bracket
+  table with a running count. In a small group a target rank may lie right
+  beside its bracket, so the nearest values outside are kept as well. Should a bracket
   still not hold its target ranks, the query fails instead of returning an
   inexact value. The per-group statistics and the cells are each computed
   once (written to the shared folder), so the input is scanned exactly twice.
@@ -78,10 +76,6 @@ def grouped_quantiles(df: DataFrame, keys: list[str], value: Column | str,
         stats = df.agg(*pass1).withColumn("_all", F.lit(0))
     else:
         stats = df.groupBy(*keys).agg(*pass1)
-    # Small groups get no bracket (NULL bounds): all their values become cells.
-    small = F.col("_nv") <= F.lit(2 * accuracy)
-    stats = (stats.withColumn("_a", F.when(~small, F.col("_a")))
-             .withColumn("_b", F.when(~small, F.col("_b"))))
     # One row per group, read three times below: computed once, so the input is scanned once here.
     stats = materialize(stats, "quantile-stats")
     bounds = stats.where(F.col("_nv") > 0).select(
@@ -98,6 +92,10 @@ def grouped_quantiles(df: DataFrame, keys: list[str], value: Column | str,
     cells = vals.groupBy(*keys, F.when(in_any, F.col("_v")).alias("_cell")).agg(
         F.count(F.lit(1)).alias("_cn"),
         *[F.sum(F.when(F.col("_v") < F.col(f"_a{i}"), 1).otherwise(0)).alias(f"_lt{i}")
+          for i in range(len(names))],
+        *[F.max(F.when(F.col("_v") < F.col(f"_a{i}"), F.col("_v"))).alias(f"_pv{i}")
+          for i in range(len(names))],
+        *[F.min(F.when(F.col("_v") > F.col(f"_b{i}"), F.col("_v"))).alias(f"_nx{i}")
           for i in range(len(names))])
     # The cells are the second and last pass over the input; they are read twice below.
     cells = materialize(cells, "quantile-cells")
@@ -109,10 +107,12 @@ def grouped_quantiles(df: DataFrame, keys: list[str], value: Column | str,
     targets = (targets.select(*keys, "_nv", "_t.*")
                .withColumn("h", F.col("q") * (F.col("_nv") - 1).cast("double"))
                .withColumn("k_lo", F.floor("h")).withColumn("k_hi", F.ceil("h")))
-    below = cells.groupBy(*keys).agg(*[F.sum(f"_lt{i}").alias(f"_lt{i}")
-                                       for i in range(len(names))])
+    below = cells.groupBy(*keys).agg(*[
+        f(f"{c}{i}").alias(f"{c}{i}") for i in range(len(names))
+        for c, f in (("_lt", F.sum), ("_pv", F.max), ("_nx", F.min))])
     below_long = below.select(*keys, F.explode(F.array(*[
-        F.struct(F.lit(i).alias("i"), F.col(f"_lt{i}").alias("c_lt"))
+        F.struct(F.lit(i).alias("i"), F.col(f"_lt{i}").alias("c_lt"),
+                 F.col(f"_pv{i}").alias("prev"), F.col(f"_nx{i}").alias("next"))
         for i in range(len(names))])).alias("_c")).select(*keys, "_c.*")
     per_target = join_on_keys(targets, below_long, keys + ["i"])
     in_bracket = join_on_keys(cells.where(F.col("_cell").isNotNull()).select(*keys, "_cell", "_cn"),
@@ -122,7 +122,7 @@ def grouped_quantiles(df: DataFrame, keys: list[str], value: Column | str,
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     ranked = in_bracket.select(*keys, "i", "_cell", "_cn",
                                F.sum("_cn").over(w).alias("_cum"))
-    picked = join_on_keys(ranked, per_target.select(*keys, "i", "h", "k_lo", "k_hi", "c_lt"),
+    picked = join_on_keys(ranked, per_target.select(*keys, "i", "h", "k_lo", "k_hi", "c_lt", "prev", "next"),
                           keys + ["i"])
     first_rank = F.col("c_lt") + F.col("_cum") - F.col("_cn")
     last_rank = F.col("c_lt") + F.col("_cum") - 1
@@ -130,9 +130,16 @@ def grouped_quantiles(df: DataFrame, keys: list[str], value: Column | str,
     def holds(k: str) -> Column:
         return (first_rank <= F.col(k)) & (last_rank >= F.col(k))
 
-    chosen = picked.groupBy(*keys, "i", "h", "k_lo").agg(
+    def beside(k: str) -> Column:
+        """The value of a rank right below or right above the bracket."""
+        return (F.when(F.col(k) == F.col("c_lt") - 1, F.col("prev"))
+                .when(F.col(k) == F.col("top") + 1, F.col("next")))
+
+    chosen = picked.groupBy(*keys, "i", "h", "k_lo", "k_hi", "c_lt", "prev", "next").agg(
         F.min(F.when(holds("k_lo"), F.col("_cell"))).alias("v_lo"),
-        F.min(F.when(holds("k_hi"), F.col("_cell"))).alias("v_hi"))
+        F.min(F.when(holds("k_hi"), F.col("_cell"))).alias("v_hi"), F.max(last_rank).alias("top"))
+    chosen = chosen.select(*keys, "i", "h", "k_lo", F.coalesce("v_lo", beside("k_lo")).alias("v_lo"),
+                           F.coalesce("v_hi", beside("k_hi")).alias("v_hi"))
     checked = join_on_keys(per_target.select(*keys, "i"), chosen, keys + ["i"], "left")
     miss = F.col("v_lo").isNull() | F.col("v_hi").isNull()
     frac = F.col("h") - F.col("k_lo").cast("double")

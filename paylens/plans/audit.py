@@ -321,9 +321,9 @@ class SchemaConflict(RuntimeError):
 def assert_no_schema_conflicts(spark: SparkSession, tables_dir: str) -> None:
     """Fail before ingesting when any delivered file has a conflicting column type."""
     conflicts = (canonical_schema_check(spark, tables_dir)
-                 .where(F.col("status") == "conflict").limit(20).collect())
+                 .where(F.col("status") == "conflict").collect())
     if conflicts:
-        listed = ", ".join(f"{r.file_name}:{r.column_name} {r.file_type}" for r in conflicts)
+        listed = ", ".join(f"{r.file_name}:{r.column_name} {r.file_type}" for r in sorted(conflicts))
         raise SchemaConflict("conflicting column types: " + listed)
 
 

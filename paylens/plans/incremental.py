@@ -40,6 +40,7 @@ LOG_SCHEMA = T.StructType([
     T.StructField("months", T.ArrayType(T.StringType())),
     T.StructField("series_version", T.StringType()),
     T.StructField("applied_at", T.TimestampNTZType()),
+    T.StructField("sequence", T.LongType()),
 ])
 
 
@@ -78,12 +79,13 @@ class DeliveryStore:
         """All log rows in application order (empty before the first delivery).
 
         The log is append-only and this store is its only writer, so it is read
-        from storage once per store and then kept current by ``append_log``.
+        from storage once per store and then kept current by ``append_log``. Rows are
+        numbered, as clocks may be set back or differ between machines.
         """
         if self._log is None:
             if output_complete(self.spark, self.log_path):
                 rows = self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path).collect()
-                self._log = sorted(rows, key=lambda r: r.applied_at)
+                self._log = sorted(rows, key=lambda r: r.sequence)
             else:
                 self._log = []
         return list(self._log)
@@ -109,7 +111,7 @@ class DeliveryStore:
 
     def append_log(self, file_name: str, landed_at, batch: str, months: list[str],
                    series_version: str | None = None) -> None:
-        row = (file_name, landed_at, batch, months, series_version, dt.datetime.now())
+        row = (file_name, landed_at, batch, months, series_version, dt.datetime.now(), len(self.log()))
         logged = self.spark.createDataFrame([row], LOG_SCHEMA)
         logged.coalesce(1).write.mode("append").parquet(self.log_path)
         if self._log is not None:
@@ -118,16 +120,16 @@ class DeliveryStore:
     def rows(self, months: list[str] | None = None) -> DataFrame | None:
         """Rows of the current batch of every file, optionally of some months only.
 
-        The (file, batch) pairs are a small table (one row per delivered file)
-        broadcast into a semi join; month filters prune partition directories.
+        Batches are partition directories, so superseded ones are not read at all.
         """
         current = self.current()
         if not current:
             return None
-        pairs = self.spark.createDataFrame(
-            [(f, r.batch) for f, r in current.items()], "source_file string, batch string")
-        data = self.data(None if months is None else list(months))
-        return data.join(F.broadcast(pairs), ["source_file", "batch"], "left_semi")
+        return self.batches([r.batch for r in current.values()], months)
+
+    def batches(self, batches: list[str], months: list[str] | None = None) -> DataFrame:
+        """Rows of these batches only; batch ids are unique across files."""
+        return self.data(None if months is None else list(months)).where(F.col("batch").isin(batches))
 
 
 def _landed_files(spark: SparkSession, tables_dir: str, first: str, last: str) -> list:
@@ -261,11 +263,16 @@ class BunchingSeries:
             f"{self.series_root}/v={versions[-1]}")
 
     def apply(self, tables_dir: str, file_name: str, data_month: str, landed_at,
-              rule_zones: DataFrame) -> bool:
-        """Fold one landed file into the series; False when it was already applied."""
+              rule_zones: DataFrame, conflicts: dict[str, tuple[str, str]] | None = None) -> bool:
+        """Fold one landed file into the series; False when it was already applied.
+
+        A file whose schema conflicts with the canonical one stops the run before anything is
+        written; ``conflicts`` is the run's ``schema_conflicts``.
+        """
         before = self.store.current().get(file_name)
         if before is not None and before.landed_at == landed_at:
             return False
+        _check_file_schema(self.spark, tables_dir, file_name, conflicts)
         rows = unified_rows_of_file(self.spark, tables_dir, file_name, data_month, rule_zones)
         batch, months = self.store.write_batch(rows, file_name)
         touched = sorted(set(months) | set(before.months if before is not None else []))
@@ -275,7 +282,7 @@ class BunchingSeries:
         recomputed = self._recompute(touched, pairs)
         kept = self.series().where(~F.col("month").isin(touched)) if touched else self.series()
         version = uuid.uuid4().hex[:16]
-        (kept.unionByName(recomputed).coalesce(1).write.mode("errorifexists")
+        (kept.unionByName(recomputed).repartition(1).write.mode("errorifexists")
          .parquet(f"{self.series_root}/v={version}"))
         self.store.append_log(file_name, landed_at, batch, months, version)
         return True
@@ -283,9 +290,7 @@ class BunchingSeries:
     def _recompute(self, months: list[str], pairs: dict[str, str]) -> DataFrame:
         if not months:
             return self.spark.createDataFrame([], SERIES_SCHEMA)
-        current = self.spark.createDataFrame(list(pairs.items()), "source_file string, batch string")
-        data = (self.store.data(months)
-                .join(F.broadcast(current), ["source_file", "batch"], "left_semi"))
+        data = self.store.batches([*pairs.values()], months)
         out = monthly_modal_bunching_from(data.select(*P.UNIFIED_COLUMNS))
         return out.select(*[F.col(f.name).cast(f.dataType) for f in SERIES_SCHEMA.fields])
 
@@ -300,8 +305,9 @@ def bunching_series_upsert(spark: SparkSession, tables_dir: str,
     series = BunchingSeries(spark, root or new_work_folder(spark, "bunching-series"))
     rule_zones = S.read_table(spark, tables_dir, "rule_zones")
     files = _landed_files(spark, tables_dir, STUDY.first_2024_month, STUDY.last_recent_month)
+    conflicts = schema_conflicts(spark, tables_dir)
     for f in files:
-        series.apply(tables_dir, f.file_name, f.data_month, f.landed_at, rule_zones)
+        series.apply(tables_dir, f.file_name, f.data_month, f.landed_at, rule_zones, conflicts)
     return series.series().select(*MONTHLY_SERIES_COLUMNS)
 
 

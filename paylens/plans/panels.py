@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from paylens.functions import columns as C
 from paylens.functions import numeric as N
+from paylens.plans.audit import assert_no_schema_conflicts
 from paylens.rules import COUNTERFACTUAL_2024B, RULE_2024, STUDY, PayRule, Study
 from paylens.sources import tables as S
 
@@ -136,7 +137,10 @@ def base_panel_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def main_sample_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Size of the 2024 welfare panel and of its main sample, one pass."""
-    welfare = welfare_enrich_2024(spark, tables_dir)
+    return main_sample_share_from(welfare_enrich_2024(spark, tables_dir))
+
+
+def main_sample_share_from(welfare: DataFrame) -> DataFrame:
     return (welfare.agg(F.count(F.lit(1)).alias("n_all"),
                         N.count_if(C.main_sample_2024()).alias("n_main"))
             .select("n_all", "n_main",
@@ -173,7 +177,11 @@ def ingest_from_trips(trips: DataFrame, study: Study = STUDY) -> DataFrame:
 
 
 def ingest_trip_months(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The 2025-26 panel of the studied licences after checking every expected file is present."""
+    """The 2025-26 panel of the studied licences, once every expected file is there and readable.
+
+    Raises when a monthly file is missing or stores a column in a conflicting type.
+    """
+    assert_no_schema_conflicts(spark, tables_dir)
     files = check_expected_files(spark, tables_dir)
     return ingest_from_trips(S.trips_of_files(spark, tables_dir, files))
 
@@ -228,21 +236,31 @@ def enriched_main_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def trips_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trips per source month in the 2025-26 panel."""
-    return (ingest_trip_months(spark, tables_dir).groupBy("source_month")
-            .agg(F.count(F.lit(1)).alias("n")))
+    return trips_by_month_from(ingest_trip_months(spark, tables_dir))
+
+
+def trips_by_month_from(panel: DataFrame) -> DataFrame:
+    return panel.groupBy("source_month").agg(F.count(F.lit(1)).alias("n"))
 
 
 def trips_by_platform(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trips per platform in the 2025-26 panel."""
-    panel = ingest_trip_months(spark, tables_dir)
+    return trips_by_platform_from(ingest_trip_months(spark, tables_dir))
+
+
+def trips_by_platform_from(panel: DataFrame) -> DataFrame:
     return (panel.groupBy(C.platform_of("hvfhs_license_num", STUDY).alias("platform"))
             .agg(F.count(F.lit(1)).alias("n")))
 
 
 def congestion_fee_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Coverage and size of the zone-charge fee in the 2025-26 panel."""
+    return congestion_fee_summary_from(ingest_trip_months(spark, tables_dir))
+
+
+def congestion_fee_summary_from(panel: DataFrame) -> DataFrame:
     fee = F.col("cbd_congestion_fee")
-    return ingest_trip_months(spark, tables_dir).agg(
+    return panel.agg(
         F.count(F.lit(1)).alias("n"),
         F.count(fee).alias("n_non_null"),
         N.count_if(fee > 0).alias("n_positive"),
@@ -253,8 +271,11 @@ def congestion_fee_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def distinct_pickup_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of distinct non-NULL pickup zones in the 2025-26 panel (exact)."""
-    return ingest_trip_months(spark, tables_dir).agg(
-        F.countDistinct("PULocationID").alias("n_zones"))
+    return distinct_pickup_zones_from(ingest_trip_months(spark, tables_dir))
+
+
+def distinct_pickup_zones_from(panel: DataFrame) -> DataFrame:
+    return panel.agg(F.countDistinct("PULocationID").alias("n_zones"))
 
 
 # ------------------------------------------------------------- unified ---

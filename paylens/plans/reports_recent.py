@@ -16,6 +16,7 @@ from paylens.functions import numeric as N
 from paylens.operators.bunching import band_share, modal_bunching, ratio_cells, summarize_modal
 from paylens.operators.histograms import cent_bin_counts, with_share_of_group
 from paylens.operators.pivots import pivot_wide
+from paylens.operators.regression import solve_two_regressors
 from paylens.plans import panels as P
 from paylens.rules import REPORT_PERIODS, STUDY
 from paylens.session import new_work_folder
@@ -167,14 +168,12 @@ def implied_rates_from(enriched: DataFrame, extra_keys: dict[str, str] | None =
         "f_mt": on_fit(m * t), "f_pm": on_fit(p * m), "f_pt": on_fit(p * t)})
     summary = summarize_modal(cells, keys, (0.95, 1.20), {"fit": (0, 1, False)})
     summary = summary.where(F.col("mode_cents").isNotNull())
-    s11, s22, s12 = F.col("fit_f_mm"), F.col("fit_f_tt"), F.col("fit_f_mt")
-    sy1, sy2 = F.col("fit_f_pm"), F.col("fit_f_pt")
-    det = F.nullif(s11 * s22 - s12 * s12, F.lit(0.0))
+    per_mile, per_min = solve_two_regressors(
+        *[F.col(f"fit_f_{c}") for c in ("mm", "tt", "mt", "pm", "pt")])
     return summary.select(
         *keys, "mode_bin", F.col("mode_n").cast("long").alias("mode_n"),
         F.coalesce(F.col("fit_f_n"), F.lit(0)).cast("long").alias("n_fit"),
-        ((sy1 * s22 - sy2 * s12) / det).alias("rate_per_mile"),
-        ((s11 * sy2 - s12 * sy1) / det).alias("rate_per_min"))
+        per_mile.alias("rate_per_mile"), per_min.alias("rate_per_min"))
 
 
 def implied_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -518,8 +517,8 @@ sums AS (
   GROUP BY {s_names})
 SELECT {names}, CAST(mode_cents AS DOUBLE) / 100.0::DOUBLE AS mode_bin, mode_n,
        coalesce(n_fit, 0) AS n_fit,
-       (spm * stt - spt * smt) / NULLIF(smm * stt - smt * smt, 0) AS rate_per_mile,
-       (smm * spt - smt * spm) / NULLIF(smm * stt - smt * smt, 0) AS rate_per_min
+       (spm * stt - spt * smt) / (CASE WHEN smm * stt - smt * smt > 1e-10 * smm * stt THEN smm * stt - smt * smt END) AS rate_per_mile,
+       (smm * spt - smt * spm) / (CASE WHEN smm * stt - smt * smt > 1e-10 * smm * stt THEN smm * stt - smt * smt END) AS rate_per_min
 FROM modes LEFT JOIN sums USING ({names})"""
 
 

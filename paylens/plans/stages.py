@@ -48,15 +48,20 @@ def _reports_2024(welfare: DataFrame, base: DataFrame, spark: SparkSession,
         "headline_summary": lambda: R24.headline_summary_from(welfare),
         "excluded_categories": lambda: R24.excluded_categories_from(welfare),
         "excluded_bunching": lambda: R24.excluded_bunching_from(welfare),
+        "main_sample_share": lambda: P.main_sample_share_from(welfare),
         "sample_descriptives": lambda: R24.sample_descriptives_from(welfare),
         "bandwidth_robustness": lambda: R24.bandwidth_robustness_from(welfare),
         "ratio_histogram_2024": lambda: R24.ratio_histogram_2024_from(welfare),
     }
 
 
-def _reports_recent(enriched: DataFrame,
+def _reports_recent(ingest: DataFrame, enriched: DataFrame,
                     unified: DataFrame) -> dict[str, Callable[[], DataFrame]]:
     return {
+        "trips_by_month": lambda: P.trips_by_month_from(ingest),
+        "trips_by_platform": lambda: P.trips_by_platform_from(ingest),
+        "congestion_fee_summary": lambda: P.congestion_fee_summary_from(ingest),
+        "distinct_pickup_zones": lambda: P.distinct_pickup_zones_from(ingest),
         "period_summary": lambda: RR.period_summary_from(enriched),
         "service_zone_composition": lambda: RR.service_zone_composition_from(enriched),
         "period_bunching": lambda: RR.period_bunching_from(enriched),
@@ -66,7 +71,6 @@ def _reports_recent(enriched: DataFrame,
         "fine_histogram_two_months": lambda: RR.fine_histogram_two_months_from(enriched),
         "modal_window_shifted": lambda: RR.modal_window_shifted_from(enriched),
         "implied_rates": lambda: RR.implied_rates_from(enriched),
-        "report_period_summary": lambda: RR.report_period_summary_from(unified),
         "zone_class_monthly_bunching": lambda: RR.zone_class_monthly_bunching_from(unified),
         "pickup_zone_monthly_bunching": lambda: RR.pickup_zone_monthly_bunching_from(unified),
     }
@@ -145,11 +149,17 @@ def run_all_stages(spark: SparkSession, tables_dir: str, out_root: str | None =
         side("summary_stats",
              lambda: csv("summary_stats", lambda: RR.report_period_summary_from(unified)))
         reports = {**_reports_2024(welfare, base, spark, tables_dir),
-                   **_reports_recent(enriched, unified)}
+                   **_reports_recent(ingest, enriched, unified)}
         for name, build in reports.items():
             side(name, lambda name=name, build=build: parquet(name, build))
         for done in pending:
             done.result()
+        # These two rearrange series that are stored by now.
+        series = spark.read.schema(RR.SERIES_CSV_SCHEMA).option("header", True).csv(f"{root}/bunching_monthly.csv")
+        chain("monthly_wide", lambda: RR.monthly_wide_from(series))
+        by_zone = (spark.read.option("header", True).csv(f"{root}/bunching_by_zone.csv")
+                   .withColumn("bunching_pct", F.col("bunching_pct").cast("double")))
+        chain("zone_month_drop", lambda: RR.zone_month_drop_from(by_zone))
     # Stage rows are listed in chain order whatever order the concurrent writes finish in.
     outputs.sort(key=lambda item: order.index(item[0]))
 

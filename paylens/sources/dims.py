@@ -10,20 +10,11 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 100_000
 
 
-# Row counts already proven, by the plan's semantic hash: the same dimension read
-# is joined many times in one session (once per delivered file in incremental
-# jobs), and its bound needs proving only once.
-_PROVEN: dict[tuple[int, int], bool] = {}
-
-
 def broadcast_if_small(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Broadcast ``dim`` when a row count proves it small; otherwise leave the join to the planner.
 
-    The count is one tiny job over the dimension, run once per distinct plan;
-    above the bound the join falls back to a shuffle join (and AQE may still
-    broadcast at runtime).
+    The count is one tiny job over the dimension, repeated for every join because a
+    table may grow between two reads of the same path; above the bound the join falls
+    back to a shuffle join (and AQE may still broadcast at runtime).
     """
-    key = (dim.semanticHash(), max_rows)
-    if key not in _PROVEN:
-        _PROVEN[key] = dim.limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(dim) if _PROVEN[key] else dim
+    return F.broadcast(dim) if dim.limit(max_rows + 1).count() <= max_rows else dim

@@ -35,10 +35,11 @@ def write_single_csv(df: DataFrame, path: str, skip_if_done: bool = False) -> bo
     """Write a small result as one CSV file with a header row.
 
     Only for aggregated outputs (one row per month and platform and the like):
-    the rows are gathered into one task to produce a single file.
+    they are gathered after the last aggregation, which itself stays parallel, and sorted
+    by their columns from left to right.
     """
     spark = df.sparkSession
     if skip_if_done and output_complete(spark, path):
         return False
-    df.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+    df.repartition(1).sortWithinPartitions(*df.columns).write.mode("overwrite").option("header", True).csv(path)
     return True

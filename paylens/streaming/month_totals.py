@@ -40,17 +40,18 @@ def month_totals(trips: DataFrame) -> DataFrame:
 
 
 def start_month_totals(spark: SparkSession, landing_dir: str, file_glob: str, out_root: str,
-                       files_per_trigger: int = 1, available_now: bool = True):
+                       files_per_trigger: int | None = None, available_now: bool = True):
     """Start the streaming query; returns the StreamingQuery.
 
-    ``landing_dir`` is the folder where delivered trip files appear and
-    ``file_glob`` selects them; results go to ``out_root/batches/batch=<id>``
-    and progress to ``out_root/checkpoint``.
+    ``landing_dir`` is the folder where delivered trips appear and ``file_glob`` selects
+    them: single files, or folders of part files as large tables are stored. Results go
+    to ``out_root/batches/batch=<id>`` and progress to ``out_root/checkpoint``. Without
+    ``files_per_trigger`` one batch takes all files that have arrived.
     """
-    stream = (spark.readStream.schema(TRIP_SCHEMA)
-              .option("pathGlobFilter", file_glob)
-              .option("maxFilesPerTrigger", files_per_trigger)
-              .parquet(landing_dir))
+    reader = spark.readStream.schema(TRIP_SCHEMA)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    stream = reader.parquet(f"{landing_dir.rstrip('/')}/{file_glob}")
     batches = f"{out_root}/batches"
 
     def write_batch(result: DataFrame, batch_id: int) -> None:
