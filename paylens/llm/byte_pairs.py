@@ -31,8 +31,8 @@ from paylens.llm import tokens
 # The split into words that byte-level vocabularies are trained with.
 WORD = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 BEYOND_LATIN = regex.compile("[԰-\U0010ffff]")
-GATHER = 2_000_000
-ENCODE_BYTES = 8_000_000
+GATHER = 200_000
+ENCODE_BYTES = 4_000_000
 
 
 @dataclass(frozen=True)

@@ -24,7 +24,7 @@ UNKNOWN = "und"
 STRETCH = 256  # Symbols that are parsed in one go; all stretches of a batch advance together.
 LETTERS = 60
 BLANK, RARE, FIRST, END = 0, 1, 2, 63
-SLICE = 2_000_000
+SLICE = 1_000_000
 
 
 class Symbols:

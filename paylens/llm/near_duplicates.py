@@ -79,7 +79,7 @@ def band_keys(signature: np.ndarray, rows: int) -> np.ndarray:
                            T.StructField("bands", T.ArrayType(T.LongType()))]))
 def _sketch(texts: pa.Array) -> pa.Array:
     sizes, sequences, bands = [], [], []
-    for _, part in tokens.slices(texts, 500_000):
+    for _, part in tokens.slices(texts):
         sets, words = tokens.shingle_sets(part, WIDTH)
         sizes += [len(s) for s in sets]
         sequences += [hashlib.blake2b(w.tobytes(), digest_size=16).digest() for w in words]

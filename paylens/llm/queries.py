@@ -11,6 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paylens.llm.batches import bound_batches
 from paylens.llm.byte_pairs import decoder, encoder, read_vocabulary
 from paylens.llm.decontamination import benchmark_items
 from paylens.llm.languages import language_identifier
@@ -25,6 +26,7 @@ TOXIC_FROM = 0.7
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    bound_batches(spark)
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
