@@ -71,8 +71,9 @@ class Items:
         for b in range(BLOCKS):
             keys = (prints.view(np.uint16).reshape(-1, BLOCKS)[:, b, None] ^ FLIPPED).reshape(-1)
             order = np.argsort(keys, kind="stable")
-            edges = np.searchsorted(keys[order], np.arange((1 << BLOCK_BITS) + 1))
-            blocks.append((np.diff(edges) > 0, edges, order // len(FLIPPED)))
+            used = np.zeros(1 << BLOCK_BITS, bool)
+            used[keys] = True
+            blocks.append((used, keys[order].astype(np.uint16), (order // len(FLIPPED)).astype(np.int32)))
         return np.array(members), prints, blocks
 
     def near(self, words: np.ndarray) -> list[tuple[int, int, int]]:
@@ -81,13 +82,13 @@ class Items:
         for steps, members, prints, blocks in self.rungs:
             steps = min(steps, len(sums) - 1)
             windows = _fingerprints(sums, steps)
-            for b, (used, edges, items) in enumerate(blocks):
+            for b, (used, indexed, items) in enumerate(blocks):
                 keys = windows.view(np.uint16)[b::BLOCKS]
                 hit = np.flatnonzero(used[keys])
-                keys = keys[hit].astype(np.int64)
-                counts = edges[keys + 1] - edges[keys]
+                begin = np.searchsorted(indexed, keys[hit])
+                counts = np.searchsorted(indexed, keys[hit], side="right") - begin
                 window = np.repeat(hit, counts)
-                item = items[np.repeat(edges[keys] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())]
+                item = items[np.repeat(begin - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())]
                 close = np.bitwise_count(windows[window] ^ prints[item]) <= RADIUS
                 found += [(int(members[i]), int(w) * STEP, steps * STEP) for w, i in zip(window[close], item[close])]
         return found

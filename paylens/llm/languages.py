@@ -81,10 +81,12 @@ class CrossParser:
     def __init__(self, sample: np.ndarray):
         self.cost = np.log(len(sample) + 1)
         table = suffix_automaton(sample)
-        # Without a move the phrase ends and the next begins with this symbol; the lowest bit counts it.
-        root = np.maximum(table[0], 0)
-        self.moves = np.where(table < 0, root * 2 + 1, table * 2).astype(np.int32)
-        self.moves[:, END] = 0
+        # Without a move the phrase ends and the next begins with this symbol; one that the sample lacks is a
+        # phrase of its own. The two lowest bits hold how many phrases a move ends.
+        root, missing = np.maximum(table[0], 0), (table[0] < 0).astype(np.int32)
+        self.moves = np.where(table < 0, root * 4 + 1 + missing, table * 4).astype(np.int32)
+        self.moves[0] = root * 4 + missing
+        self.moves[:, END] = 0  # nothing but padding follows
         self.moves = self.moves.reshape(-1)
 
     def phrases(self, columns: np.ndarray) -> np.ndarray:
@@ -92,8 +94,8 @@ class CrossParser:
         state, count = np.zeros(columns.shape[1], np.int32), np.zeros(columns.shape[1], np.int32)
         for symbols in columns:
             move = self.moves[state * (END + 1) + symbols]
-            count += move & 1
-            state = move >> 1
+            count += move & 3
+            state = move >> 2
         return count
 
 

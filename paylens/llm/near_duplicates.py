@@ -111,7 +111,8 @@ def _pivot_pairs(unique: DataFrame) -> DataFrame:
 
     A bucket's pivot is the member whose bands are shared most widely: the one closest to the
     text that a family of near copies has in common. ``fresh`` tells whether ``a`` has no pair with the
-    pivot's own widest pivot; two members that both have one are looked after there.
+    pivot's own widest pivot; two members that both have one are looked after there, so a pivot
+    without fresh members is left out.
     """
     rows = unique.select("id", F.explode("bands").alias("band"))
     shared = materialize(rows.join(rows.groupBy("band").agg(F.count("*").alias("members")).filter("members > 1"),
@@ -124,8 +125,9 @@ def _pivot_pairs(unique: DataFrame) -> DataFrame:
     above = (pairs.groupBy("a").agg(F.max(F.struct("width", (-F.col("b")).alias("b"))).alias("best"))
              .select(F.col("a").alias("b"), (-F.col("best.b")).alias("above")))
     known = pairs.select("a", F.col("b").alias("above"), F.lit(True).alias("known"))
-    return (pairs.select("a", "b").join(above, "b", "left").join(known, ["a", "above"], "left")
-            .select("a", "b", (F.col("known").isNull() & ~F.coalesce(F.col("a") == F.col("above"), F.lit(False))).alias("fresh")))
+    marked = (pairs.select("a", "b").join(above, "b", "left").join(known, ["a", "above"], "left")
+              .select("a", "b", (F.col("known").isNull() & ~F.coalesce(F.col("a") == F.col("above"), F.lit(False))).alias("fresh")))
+    return marked.join(marked.filter("fresh").select("b").distinct(), "b", "left_semi")
 
 
 def _candidates_by_difference(compared: DataFrame, percent: int) -> DataFrame:

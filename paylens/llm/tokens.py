@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 500_000
+SLICE_BYTES = 250_000
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -62,7 +62,7 @@ def word_hashes(texts: pa.Array, mask_numbers: bool = False) -> tuple[np.ndarray
     first[offsets] = True
     starts = np.flatnonzero(solid[1:-1] & (~solid[:-2] | first[:-1]))
     ends = np.flatnonzero(solid[1:-1] & (~solid[2:] | first[1:])) + 1
-    up, down = _powers(max(1 << 20, 1 << size.bit_length()))
+    up, down = _powers(max(1 << 18, 1 << size.bit_length()))
     sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(_LOWER[data] * up[:size])))
     hashes = mix((sums[ends] - sums[starts]) * down[starts])
     if mask_numbers:
