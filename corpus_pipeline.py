@@ -26,7 +26,7 @@ from paylens.operators.common import materialize
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the toxicity grammar, learned from the labels, doesn't reject."""
-    bound_batches(spark)
+    bound_batches(spark, "1m")
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
     score = toxicity(fit_toxicity(labelled_toxicity(docs, labels)))
     return docs.filter(score("text") < TOXIC_FROM)
@@ -34,7 +34,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 def drop_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without the lines they share with earlier ones; those with no text left go."""
-    bound_batches(spark)
+    bound_batches(spark, "1m")
     kept = drop_repeated_lines(docs).filter("dropped_lines = 0 OR length(trim(text)) > 0")
     return kept.withColumn("n_chars", F.when(F.col("dropped_lines") > 0, F.length("text")).otherwise(F.col("n_chars"))
                            .cast(docs.schema["n_chars"].dataType)).select(docs.columns)
@@ -42,7 +42,7 @@ def drop_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document, that with the smallest id, of every group of near copies (similarity of at least 0.8)."""
-    bound_batches(spark)
+    bound_batches(spark, "1m")
     copies = near_duplicate_groups(docs, percent=80).filter("doc_id != component_id").select("doc_id")
     maybe, others = split_by_ids(docs, "doc_id", copies := materialize(copies, "copies"))
     return maybe.join(copies, "doc_id", "left_anti").select(docs.columns).unionByName(others)
@@ -50,14 +50,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that contain no benchmark item."""
-    bound_batches(spark)
+    bound_batches(spark, "1m")
     contained = benchmark_items(spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
     return docs.filter(F.size(contained("text")) == 0)
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Every document's token ids and their number, and whether they decode to exactly its text."""
-    bound_batches(spark)
+    bound_batches(spark, "1m")
     vocabulary = read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     encoded = docs.select("doc_id", "lang", "source", "text", encoder(vocabulary)("text").alias("ids"))
     return encoded.select("doc_id", "lang", "source", F.size("ids").alias("n_tokens"), "ids",
