@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+PARTS = 256
+
+
 def labelled_sample(rows: DataFrame, per_label: int, longest: int) -> list[tuple[str, object]]:
     """Up to ``per_label`` different texts of every label, as sorted (text, label) pairs.
 
@@ -15,8 +18,10 @@ def labelled_sample(rows: DataFrame, per_label: int, longest: int) -> list[tuple
     """
     usable = rows.filter("id IS NOT NULL AND label IS NOT NULL").filter(F.length("text").between(1, longest))
     different = usable.groupBy("label", F.xxhash64("text").alias("hash")).agg(F.min("id").alias("id"))
-    order = Window.partitionBy("label").orderBy("hash")
-    chosen = (different.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= per_label)
-              .select("id", "label"))
+    # Most rows may have one label, so parts of it are cut down before they meet.
+    place = lambda *keys: F.row_number().over(Window.partitionBy(*keys).orderBy("hash"))
+    first = (different.withColumn("part", F.pmod(F.xxhash64("id"), F.lit(PARTS)))
+             .withColumn("place", place("label", "part")).filter(F.col("place") <= per_label))
+    chosen = first.withColumn("place", place("label")).filter(F.col("place") <= per_label).select("id", "label")
     found = usable.join(F.broadcast(chosen), ["id", "label"]).select("text", "label").collect()
     return sorted({(r["text"], r["label"]) for r in found})
