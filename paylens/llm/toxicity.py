@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 import re
+import sys
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import lru_cache
@@ -110,20 +111,16 @@ def learn_stems(samples: list[tuple[str, int]]) -> dict[str, float]:
     turns up in ever new company. It must be commoner in toxic texts than chance allows when
     as many stems are tried, and of nested stems that cover the same words the longest stays.
     """
-    stems, after, toxic = [], [], []
-    for text, label in samples:
-        words = WORD.findall(text.lower())
-        for word, following in zip(words, [*words[1:], ""]):
-            for n in range(SHORTEST, min(len(word), LONGEST) + 1):
-                stems.append(word[:n])
-                after.append(following)
-                toxic.append(bool(label))
-    table = pa.table({"stem": pa.array(stems, pa.string()), "after": pa.array(after, pa.string()), "toxic": toxic})
-    del stems, after, toxic
-    counts = table.group_by(["stem", "after", "toxic"]).aggregate([]).group_by(["stem", "toxic"]).aggregate([([], "count_all")])
+    texts = [([sys.intern(w) for w in WORD.findall(text.lower())], bool(label)) for text, label in samples]
     seen: dict[str, list[int]] = {}
-    for stem, label, n in zip(*(counts[c].to_pylist() for c in ("stem", "toxic", "count_all"))):
-        seen.setdefault(stem, [0, 0])[label] = n
+    for n in range(SHORTEST, LONGEST + 1):  # one length at a time, to hold a tenth of all stems
+        rows = [(w[:n], following, label) for words, label in texts for w, following in zip(words, [*words[1:], ""]) if len(w) >= n]
+        stems, after, toxic = zip(*rows) if rows else ((), (), ())
+        table = pa.table({"stem": pa.array(stems, pa.string()), "after": pa.array(after, pa.string()), "toxic": pa.array(toxic, pa.bool_())})
+        del rows, stems, after, toxic
+        counts = table.group_by(["stem", "after", "toxic"]).aggregate([]).group_by(["stem", "toxic"]).aggregate([([], "count_all")])
+        for stem, label, times in zip(*(counts[c].to_pylist() for c in ("stem", "toxic", "count_all"))):
+            seen.setdefault(stem, [0, 0])[label] = times
     everywhere = [sum(n[k] for n in seen.values()) + 1 for k in (0, 1)]
     base, enough, marks = everywhere[1] / sum(everywhere), math.log(len(seen) + 1) + 3, {}
     for stem, (clean, bad) in seen.items():
