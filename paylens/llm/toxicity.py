@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import math
 import re
-import sys
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import lru_cache
@@ -18,6 +17,7 @@ from functools import lru_cache
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -104,6 +104,13 @@ def _automaton(stems: tuple[tuple[str, float], ...]) -> ahocorasick.Automaton:
     return found
 
 
+def _word_pairs(text: str, label: int) -> pa.Table:
+    """Every word of a text with the one that follows it."""
+    words = WORD.findall(text.lower())
+    return pa.table({"word": pa.array(words, pa.string()), "after": pa.array([*words[1:], ""][:len(words)], pa.string()),
+                     "toxic": pa.array([bool(label)] * len(words), pa.bool_())})
+
+
 def learn_stems(samples: list[tuple[str, int]]) -> dict[str, float]:
     """Stems that mark toxic texts, with their log-odds.
 
@@ -111,24 +118,27 @@ def learn_stems(samples: list[tuple[str, int]]) -> dict[str, float]:
     turns up in ever new company. It must be commoner in toxic texts than chance allows when
     as many stems are tried, and of nested stems that cover the same words the longest stays.
     """
-    texts = [([sys.intern(w) for w in WORD.findall(text.lower())], bool(label)) for text, label in samples]
-    seen: dict[str, list[int]] = {}
-    for n in range(SHORTEST, LONGEST + 1):  # one length at a time, to hold a tenth of all stems
-        rows = [(w[:n], following, label) for words, label in texts for w, following in zip(words, [*words[1:], ""]) if len(w) >= n]
-        stems, after, toxic = zip(*rows) if rows else ((), (), ())
-        table = pa.table({"stem": pa.array(stems, pa.string()), "after": pa.array(after, pa.string()), "toxic": pa.array(toxic, pa.bool_())})
-        del rows, stems, after, toxic
-        counts = table.group_by(["stem", "after", "toxic"]).aggregate([]).group_by(["stem", "toxic"]).aggregate([([], "count_all")])
-        for stem, label, times in zip(*(counts[c].to_pylist() for c in ("stem", "toxic", "count_all"))):
-            seen.setdefault(stem, [0, 0])[label] = times
-    everywhere = [sum(n[k] for n in seen.values()) + 1 for k in (0, 1)]
-    base, enough, marks = everywhere[1] / sum(everywhere), math.log(len(seen) + 1) + 3, {}
-    for stem, (clean, bad) in seen.items():
-        share = bad / (clean + bad)
-        surprise = bad * math.log(share / base) + (clean * math.log((1 - share) / (1 - base)) if clean else 0) if bad else 0
-        weight = math.log((bad + 0.5) / everywhere[1]) - math.log((clean + 0.5) / everywhere[0])
-        if share > base and surprise > enough and weight > 1.5:
-            marks[stem] = weight, bad
+    # This runs in Spark's driver, where every thread would hold a share of the groups of its own.
+    grouped = lambda table, *keys: table.group_by(list(keys), use_threads=False)
+    pairs = grouped(pa.concat_tables([_word_pairs(text, label) for text, label in samples]), "word", "after", "toxic").aggregate([])
+    lengths, counts = pc.utf8_length(pairs["word"]), []
+    for n in range(SHORTEST, LONGEST + 1):  # one length at a time, to hold a tenth of all stems with what follows them
+        long = pairs.filter(pc.greater_equal(lengths, n))
+        stems = long.set_column(0, "stem", pc.utf8_slice_codeunits(long["word"], 0, n))
+        counts.append(grouped(grouped(stems, "stem", "after", "toxic").aggregate([]), "stem")
+                      .aggregate([("toxic", "sum"), ("toxic", "count")]))
+    seen = pa.concat_tables(counts)
+    bad, every = (seen[c].to_numpy().astype(float) for c in ("toxic_sum", "toxic_count"))
+    all_clean, all_bad = (every - bad).sum() + 1, bad.sum() + 1
+    base, enough = all_bad / (all_clean + all_bad), math.log(len(seen) + 1) + 3
+    marks: dict[str, tuple[float, float]] = {}
+    above = np.flatnonzero(bad > base * every)
+    for stem, n_bad, n_clean in zip(seen["stem"].take(above).to_pylist(), bad[above], (every - bad)[above]):
+        share = n_bad / (n_clean + n_bad)
+        surprise = n_bad * math.log(share / base) + (n_clean * math.log((1 - share) / (1 - base)) if n_clean else 0)
+        weight = math.log((n_bad + 0.5) / all_bad) - math.log((n_clean + 0.5) / all_clean)
+        if surprise > enough and weight > 1.5:
+            marks[stem] = weight, n_bad
     kept: dict[str, float] = {}
     for stem, (weight, bad) in sorted(marks.items()):
         longer = any(len(s) == len(stem) + 1 and s.startswith(stem) and marks[s][1] >= 0.9 * bad for s in marks)
