@@ -189,7 +189,8 @@ def monthly_trip_audit(spark: SparkSession, tables_dir: str,
     """The whole one-file audit as one long table (section, item, value).
 
     Sections: schema, rows, licence share, null profile, dispatch and search
-    percentiles, hourly latency, hourly demand and the pay histogram.
+    percentiles, the latency distribution per studied licence, hourly latency, hourly demand and the
+    pay histogram (rows and lower edge of every bin).
     """
     def long(df: DataFrame, section: str, item: Column, value: Column) -> DataFrame:
         return df.select(F.lit(section).alias("section"), item.cast("string").alias("item"),
@@ -210,12 +211,16 @@ def monthly_trip_audit(spark: SparkSession, tables_dir: str,
                      F.concat(F.lit("p"), F.col("p")), F.col("value")),
         lambda: long(search_latency_percentiles(spark, tables_dir, file_name), "search_s",
                      F.concat(F.lit("p"), F.col("p")), F.col("value")),
+        lambda: long(latency_cdf(spark, tables_dir, file_name), "dispatch_cum_share",
+                     F.concat_ws(":", "hvfhs_license_num", "lat_s"), F.col("cum_share")),
         lambda: long(latency_by_hour(spark, tables_dir, file_name), "dispatch_p50_by_hour",
                      F.col("hr"), F.col("p50")),
         lambda: long(demand_by_hour(spark, tables_dir, file_name), "requests_by_hour",
                      F.col("hr"), F.col("trips")),
-        lambda: long(driver_pay_histogram(spark, tables_dir, file_name), "pay_histogram_n",
-                     F.col("bin"), F.col("n")),
+        lambda: driver_pay_histogram(spark, tables_dir, file_name).select(F.inline(F.array(*[
+            F.struct(F.lit(f"pay_histogram_{part}").alias("section"), F.col("bin").cast("string").alias("item"),
+                     F.col(column).cast("double").alias("value"))
+            for part, column in (("n", "n"), ("from", "bin_lo"))]))),
     ]
     with ThreadPoolExecutor(max_workers=4) as pool:
         parts = list(pool.map(lambda build: build(), builders))

@@ -286,27 +286,28 @@ def _unified_part_2024(welfare: DataFrame, rule: PayRule = COUNTERFACTUAL_2024B)
     return (welfare.where((F.col("non_shared") == 1) & (F.col("in_city") == 1))
             .select("platform", N.year_month("pickup_datetime").alias("source_month"),
                     "pickup_datetime", F.col("pu_zone").alias("PULocationID"),
-                    "trip_miles", "trip_time", "driver_pay", "base_passenger_fare",
+                    F.col("do_zone").alias("DOLocationID"), "trip_miles", "trip_time", "driver_pay", "base_passenger_fare",
                     C.rounded4(C.pay_ratio("driver_pay", m)).alias("pay_ratio_2024b")))
 
 
 def _unified_part_recent(enriched: DataFrame) -> DataFrame:
     """The 2025-26 half: the enriched main sample with its stored yardstick ratio."""
     return (recent_main_sample(enriched)
-            .select("platform", "source_month", "pickup_datetime", "PULocationID",
+            .select("platform", "source_month", "pickup_datetime", "PULocationID", "DOLocationID",
                     "trip_miles", "trip_time", "driver_pay", "base_passenger_fare",
                     "pay_ratio_2024b"))
 
 
 def unify(welfare: DataFrame, enriched: DataFrame, rule_zones: DataFrame,
-          rule: PayRule = COUNTERFACTUAL_2024B, study: Study = STUDY) -> DataFrame:
+          rule: PayRule = COUNTERFACTUAL_2024B, study: Study = STUDY,
+          columns: list[str] = UNIFIED_COLUMNS) -> DataFrame:
     """Union of the 2024 welfare panel and the enriched recent panel under the fixed yardstick.
 
     Both parts keep only non-shared in-city trips; the zone class is attached
     once, after the union, with one broadcast join.
     """
     both = _unified_part_2024(welfare, rule).unionByName(_unified_part_recent(enriched))
-    return C.with_zone_class(both, "PULocationID", rule_zones, study).select(*UNIFIED_COLUMNS)
+    return C.with_zone_class(both, "PULocationID", rule_zones, study).select(*columns)
 
 
 def unified_from_trips(trips: DataFrame, rule_zones: DataFrame, study: Study = STUDY,

@@ -16,7 +16,8 @@ def test_audit_sections_equal_their_queries(spark, sf):
     rows = audit.monthly_trip_audit(spark, folder).collect()
     assert {r.section for r in rows} <= {
         "schema", "rows", "license_pct", "null_pct", "dispatch_s", "search_s",
-        "dispatch_p50_by_hour", "requests_by_hour", "pay_histogram_n"}
+        "dispatch_cum_share", "dispatch_p50_by_hour", "requests_by_hour", "pay_histogram_n",
+        "pay_histogram_from"}
 
     def want(df, item, value):
         return sorted((None if r[item] is None else str(r[item]),
@@ -37,4 +38,6 @@ def test_audit_sections_equal_their_queries(spark, sf):
         audit.demand_by_hour(spark, folder), "hr", "trips")
     assert _section(rows, "pay_histogram_n") == want(
         audit.driver_pay_histogram(spark, folder), "bin", "n")
+    assert _section(rows, "pay_histogram_from") == want(
+        audit.driver_pay_histogram(spark, folder), "bin", "bin_lo")
     assert len(_section(rows, "schema")) == audit.schema_describe(spark, folder).count()
