@@ -7,7 +7,7 @@ line stands for itself. Of every template that occurs in several documents, the
 the document with the smallest id and are dropped from the others.
 
 A copy or an edited version of a document would lose all it has that way. So a document keeps the lines it shares
-with one earlier document if they are many, or most of both; such pairs are for near-duplicate detection.
+with one earlier document if they are most of both; such pairs are for near-duplicate detection.
 
 Only hashes of lines and words are shuffled, and all counts are aggregated before the shuffle, so a line
 that millions of documents share is no heavier than others.
@@ -30,7 +30,8 @@ LEAD = 3
 FEWEST_WORDS = 5  # Shorter lines recur by chance.
 SAME = 0.6  # Share of a leaf's lines that a word needs at its position to be part of the template.
 FEWEST_LINES = 3  # Different lines that make a template; fewer may just resemble each other.
-VERSION_LINES, VERSION_SHARE = 3, 0.8  # Lines in common, or share of the words of both, that make a version.
+VERSION_SHARE = 0.5  # Share of the words of both documents that common lines have in a version,
+VERSION_LINES, FEW_LINES_SHARE = 3, 0.8  # and the share if there are fewer of them, as a notice may be most of a short text.
 CONSTANT = 0.7  # Share of a template's positions that must not be variable.
 
 LINES = T.ArrayType(T.StructType([
@@ -99,10 +100,10 @@ def _versions(repeated: DataFrame, lines: DataFrame) -> DataFrame:
     """Pairs (id, first) of documents of which the one is a version of the other."""
     size = lines.groupBy("id").agg(F.sum(F.size("words")).alias("all"))
     pairs = (repeated.groupBy("id", "first").agg(F.count("*").alias("lines"), F.sum("size").alias("common"))
-             .join(size, "id").filter((F.col("lines") >= VERSION_LINES) | (F.col("common") >= VERSION_SHARE * F.col("all"))))
-    whole = (pairs.filter(F.col("lines") < VERSION_LINES).drop("all").join(size.withColumnRenamed("id", "first"), "first")
-             .filter(F.col("common") >= VERSION_SHARE * F.col("all")))
-    return pairs.filter(F.col("lines") >= VERSION_LINES).select("id", "first").union(whole.select("id", "first"))
+             .withColumn("share", F.when(F.col("lines") >= VERSION_LINES, VERSION_SHARE).otherwise(FEW_LINES_SHARE)))
+    most = F.col("common") >= F.col("share") * F.col("all")
+    return (pairs.join(size, "id").filter(most).drop("all")
+            .join(size.withColumnRenamed("id", "first"), "first").filter(most).select("id", "first"))
 
 
 def drop_repeated_lines(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

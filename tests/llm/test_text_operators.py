@@ -99,6 +99,13 @@ def test_repeated_lines_go_but_versions_stay(spark):
     assert drop_repeated_lines(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_notices_of_many_lines_go_from_long_texts(spark):
+    notice = "\n".join(_prose(k, 12) for k in range(40, 44))
+    docs = [(k, f"{_prose(k, 90)}\n{notice}", "x") for k in range(3)]
+    got = {r.doc_id: r.text for r in drop_repeated_lines(spark.createDataFrame(docs, DOCS)).collect()}
+    assert got == {0: docs[0][1], 1: _prose(1, 90), 2: _prose(2, 90)}
+
+
 def test_benchmark_items_are_found_at_any_offset(spark):
     items = [(1, _prose(1, 40)), (2, _prose(2, 17)), (3, None), (4, ""), (5, "only four words here")]
     docs = [(k, f"{_prose(100 + k, k)} {items[k % 2][1].upper()} {_prose(200 + k, 31 - k)}", "") for k in range(30)]
