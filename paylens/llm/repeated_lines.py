@@ -1,9 +1,9 @@
 """Lines that recur across documents, by a tree of line templates.
 
 Lines are parsed to a fixed depth: number of words, then the first LEAD words, where words with a digit count as
-variable. The lines of a leaf that differ elsewhere give it a template: at each position the word that
-most of them have, or a variable field. A line that fits its leaf's template belongs to it; any other
-line stands for itself. Of every template that occurs in several documents, the lines stay in
+variable. Lines of a leaf that differ elsewhere are grouped by further stretches of words that they have in common, so
+that a leaf can hold many templates. Each group gives one: at each position the word that most of its lines have, or
+a variable field. A line that fits a template of its groups belongs to it; any other line stands for itself. Of every template that occurs in several documents, the lines stay in
 the document with the smallest id and are dropped from the others.
 
 A copy or an edited version of a document would lose all it has that way. So a document keeps the lines it shares
@@ -28,7 +28,7 @@ from paylens.operators.common import materialize
 
 LEAD = 3
 FEWEST_WORDS = 5  # Shorter lines recur by chance.
-SAME = 0.6  # Share of a leaf's lines that a word needs at its position to be part of the template.
+SAME = 0.6  # Share of a group's lines that a word needs at its position to be part of the template.
 FEWEST_LINES = 3  # Different lines that make a template; fewer may just resemble each other.
 VERSION_SHARE = 0.5  # Share of the words of both documents that common lines have in a version,
 VERSION_LINES, FEW_LINES_SHARE = 3, 0.8  # and the share if there are fewer of them, as a notice may be most of a short text.
@@ -80,20 +80,44 @@ def _without(texts: pa.Array, numbers: pa.Array) -> pa.Array:
     return pa.array(kept, pa.string())
 
 
+def _groups(varied: DataFrame) -> DataFrame:
+    """Rows (group, line, words): every leaf's lines as a whole, and those that agree in one stretch of words.
+
+    A template's variable fields leave at least one of the stretches alone, which has all its lines in one group.
+    Groups of the same lines count once.
+    """
+    size, stretches = F.size("words"), F.col("stretches")
+    edge = lambda k: (LEAD + F.floor(k * (size - LEAD) / stretches)).cast("int")
+    stretch = lambda k: F.xxhash64("leaf", k, F.slice("words", edge(k) + 1, edge(k + 1) - edge(k)))
+    full = varied.groupBy("leaf").count().filter(F.col("count") >= FEWEST_LINES).select("leaf")
+    keyed = (varied.join(full, "leaf", "left_semi")
+             .withColumn("stretches", F.least(size - LEAD, F.floor(size * (1 - CONSTANT) + 1e-9) + 1).cast("int"))
+             .withColumn("group", F.explode(F.concat(F.array("leaf"), F.transform(F.sequence(F.lit(0), stretches - 1), stretch))))
+             .select("group", "leaf", "line"))
+    different = (keyed.groupBy("group").agg(F.count("*").alias("lines"), F.bit_xor("line").alias("all"), F.min("leaf").alias("leaf"))
+                 .filter(F.col("lines") >= FEWEST_LINES).groupBy("leaf", "lines", "all").agg(F.min("group").alias("group")))
+    return (keyed.select("group", "line").join(different.select("group"), "group")
+            .join(varied.select("line", "words"), "line").select("group", "line", "words"))
+
+
 def _templates(lines: DataFrame) -> DataFrame:
     """Rows (line, template) for the lines that belong to a template with variable fields."""
     leaves = lines.groupBy("leaf").agg(F.min("line").alias("a"), F.max("line").alias("b")).filter("a != b")
     varied = materialize(lines.join(leaves.select("leaf"), "leaf", "left_semi").select("leaf", "line", "words")
                          .dropDuplicates(["leaf", "line"]), "varied-lines")
-    at_position = (varied.select("leaf", F.posexplode("words").alias("place", "word"))
-                   .groupBy("leaf", "place", "word").agg(F.count("*").alias("n"))
-                   .groupBy("leaf", "place").agg(F.max(F.struct("n", "word")).alias("top"), F.sum("n").alias("all")))
+    grouped = materialize(_groups(varied), "line-groups")
+    at_position = (grouped.select("group", F.posexplode("words").alias("place", "word"))
+                   .groupBy("group", "place", "word").agg(F.count("*").alias("n"))
+                   .groupBy("group", "place").agg(F.max(F.struct("n", "word")).alias("top"), F.sum("n").alias("all")))
     template = (at_position.withColumn("word", F.when(F.col("top.n") >= SAME * F.col("all"), F.col("top.word")))
-                .groupBy("leaf").agg(F.array_sort(F.collect_list(F.struct("place", "word"))).alias("places"),
-                                     F.avg(F.col("word").isNotNull().cast("int")).alias("constant"), F.max("all").alias("lines"))
-                .filter((F.col("constant") >= CONSTANT) & (F.col("lines") >= FEWEST_LINES)).select("leaf", F.col("places.word").alias("template")))
+                .groupBy("group").agg(F.array_sort(F.collect_list(F.struct("place", "word"))).alias("places"),
+                                      F.avg(F.col("word").isNotNull().cast("int")).alias("constant"), F.max("all").alias("lines"))
+                .filter((F.col("constant") >= CONSTANT) & (F.col("constant") < 1))
+                .select("group", "lines", F.col("places.word").alias("template")))
     fits = F.forall(F.zip_with("words", "template", lambda w, t: t.isNull() | (w == t)), lambda same: same)
-    return varied.join(template, "leaf").filter(fits).select("line", F.col("leaf").alias("template"))
+    # A line may fit several groups' templates; that of the largest group has all lines that differ in its fields only.
+    return (grouped.join(template, "group").filter(fits)
+            .groupBy("line").agg(F.max(F.struct("lines", "group")).getField("group").alias("template")))
 
 
 def _versions(repeated: DataFrame, lines: DataFrame) -> DataFrame:

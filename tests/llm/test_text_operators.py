@@ -106,6 +106,15 @@ def test_notices_of_many_lines_go_from_long_texts(spark):
     assert got == {0: docs[0][1], 1: _prose(1, 90), 2: _prose(2, 90)}
 
 
+def test_templates_with_a_common_opening_are_told_apart(spark):
+    forms = ["the server took request from {} within two days of notice", "the server took lunch with {} and then went home",
+             "the server took parcels to {} before the long winter break"]
+    docs = [(k, f"{_prose(k, 30)}\n{forms[k % 3].format(_prose(k + 100, 1))}", "x") for k in range(12)]
+    docs += [(k, f"{_prose(k, 30)}\nthe server took {_prose(k + 100, 8 - k % 2)}", "x") for k in range(20, 60)]
+    got = {r.doc_id: r.dropped_lines for r in drop_repeated_lines(spark.createDataFrame(docs, DOCS)).collect()}
+    assert got == {k: int(3 <= k < 12) for k, _, _ in docs}
+
+
 def test_benchmark_items_are_found_at_any_offset(spark):
     items = [(1, _prose(1, 40)), (2, _prose(2, 17)), (3, None), (4, ""), (5, "only four words here")]
     docs = [(k, f"{_prose(100 + k, k)} {items[k % 2][1].upper()} {_prose(200 + k, 31 - k)}", "") for k in range(30)]
