@@ -208,6 +208,27 @@ def test_license_notices_and_versions():
     assert licenses.find_notices(None) == licenses.find_notices("my driving licence expired") == []
 
 
+@pytest.mark.parametrize("license, notice", [
+    *[(name, f"This program is free software{mark} you can redistribute it and/or modify it under the terms of the GNU {kind}General Public "
+             f"License as published by the Free Software Foundation{mark} either version {version} of the License")
+      for name, kind, version, mark in [("GPL-2.0", "", 2, ";"), ("GPL-3.0", "", 3, ":"), ("LGPL-3.0", "Lesser ", 3, ":"), ("AGPL-3.0", "Affero ", 3, ":")]],
+    *[(f"CC-BY{short}-4.0", f"This work is licensed under the Creative Commons Attribution{long} 4.0 International License")
+      for short, long in [("", ""), ("-SA", "-ShareAlike"), ("-NC", "-NonCommercial"), ("-ND", "-NoDerivatives")]],
+])
+def test_related_licenses_are_told_apart(license, notice):
+    found = licenses.find_notices(f"{_prose(3, 30)}\n{notice}.\n{_prose(4, 30)}")
+    assert [(f["license"], f["wording"]) for f in found] == [(license, 1.0)]
+    assert licenses.find_notices("Licensed under the Nameless License, Version 2.0.") == []
+
+
+def test_bsd_licenses_differ_in_their_conditions():
+    opening = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+               "following conditions are met: 1. Redistributions of source code must retain the above copyright notice. "
+               "2. Redistributions in binary form must reproduce the above copyright notice.")
+    third = " 3. Neither the name of the copyright holder may be used to endorse or promote products."
+    assert [[f["license"] for f in licenses.find_notices(t)] for t in (opening, opening + third)] == [["BSD-2-Clause"], ["BSD-3-Clause"]]
+
+
 @pytest.mark.parametrize("block", [2, 6, 10, 1000])
 def test_token_files_are_stitched_across_blocks(spark, scratch, block):
     lengths = [3, 0, 11, 1, 0, 7]
