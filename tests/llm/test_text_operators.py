@@ -229,6 +229,12 @@ def test_bsd_licenses_differ_in_their_conditions():
     assert [[f["license"] for f in licenses.find_notices(t)] for t in (opening, opening + third)] == [["BSD-2-Clause"], ["BSD-3-Clause"]]
 
 
+@pytest.mark.parametrize("before", [0, 5, 60, 400])
+def test_short_notices_are_found_inside_paragraphs(before):
+    text = f"{_prose(1, before)} Licensed under CC BY-NC 4.0. {_prose(2, 80)}"
+    assert [(f["license"], text[f["start"]:f["end"]]) for f in licenses.find_notices(text)] == [("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0")]
+
+
 @pytest.mark.parametrize("block", [2, 6, 10, 1000])
 def test_token_files_are_stitched_across_blocks(spark, scratch, block):
     lengths = [3, 0, 11, 1, 0, 7]
