@@ -2,7 +2,7 @@
 
 Vectors are listed under the centroids they are close to; one near a boundary is listed under several. A
 query walks a graph of the centroids, held in memory, to its nearest ones and reads only the lists whose
-distance is within a ratio of the nearest. Equal vectors are searched once: each stands for the smallest
+distance is within a ratio of the nearest few, which always hold enough vectors for a full result. Equal vectors are searched once: each stands for the smallest
 ids that share it, which is all a result of ``k`` neighbours can need. Long lists are cut into parts that
 separate tasks read, so a crowded region is spread out and every part has a bounded length.
 """
@@ -26,6 +26,7 @@ MOST_CENTROIDS = 4096
 PART = 2_000  # Longest part of a posting list that one group holds, about.
 COPIES, COPY_RATIO = 4, 1.2  # Lists a vector is put on: at most COPIES, no further than this ratio of the nearest.
 PROBES, PROBE_RATIO = 4, 1.6  # The same for the lists that a query reads; PROBES times the root of their number.
+LEAST = 4  # Nearest lists that a query always reads; the ratio is to the last of them, as the first may be at distance 0.
 NEIGHBOURS = 16  # Edges of each centroid in the graph.
 
 
@@ -60,8 +61,12 @@ class Centroids:
             starts.append(int((self.points @ self.points[starts].T).max(axis=1).argmin()))
         self.starts = np.array(sorted({*starts}))
 
-    def search(self, vectors: np.ndarray, wanted: int, ratio: float) -> tuple[np.ndarray, np.ndarray]:
-        """Rows and centroids of each vector's nearest lists: a best-first walk of the graph by all vectors at once."""
+    def search(self, vectors: np.ndarray, wanted: int, ratio: float, lengths: np.ndarray | None = None,
+               needed: int = 0) -> tuple[np.ndarray, np.ndarray]:
+        """Rows and centroids of each vector's nearest lists: a best-first walk of the graph by all vectors at once.
+
+        With the ``lengths`` of all lists, every vector gets at least LEAST lists, and as many as hold ``needed`` entries.
+        """
         n, beam = len(vectors), max(2 * wanted, 16)
         distance = lambda c: np.sqrt(np.maximum(0, 2 - 2 * np.einsum("nd,nkd->nk", vectors, self.points[c])))
         seen = np.zeros((n, len(self.points)), bool)
@@ -87,16 +92,34 @@ class Centroids:
             order = np.argsort(far, axis=1, kind="stable")[:, :beam]
             found, far, open_ones = found[rows, order], far[rows, order], open_ones[rows, order] & np.isfinite(far[rows, order])
         found, far = found[:, :wanted], far[:, :wanted]
-        row, place = np.nonzero(np.isfinite(far) & (far <= ratio * far[:, :1] + 1e-9))
-        return row, found[row, place]
-
-
-def _lists(centroids: Centroids, wanted: int, ratio: float) -> F.arrow_udf:
+        if lengths is None:
+            row, place = np.nonzero(np.isfinite(far) & (far <= ratio * far[:, :1] + 1e-9))
+            return row, found[row, place]
+        held = np.cumsum(np.where(np.isfinite(far), lengths[found], 0), axis=1)
+        last = np.minimum(np.maximum((held < needed).sum(axis=1), LEAST - 1), far.shape[1] - 1)
+        near = np.isfinite(far) & (far <= ratio * far[rows, last[:, None]] + 1e-9)
+        # Lists so short that the walk found too few entries: these vectors are compared with all centroids.
+        short = np.flatnonzero(held[:, -1] < needed)
+        near[short] = False
+        row, place = np.nonzero(near)
+        lists = found[row, place]
+        if len(short):
+            order = np.argsort(-(vectors[short] @ self.points.T), axis=1, kind="stable")
+            before = np.cumsum(lengths[order], axis=1) - lengths[order]
+            more, place = np.nonzero((before < needed) | (np.arange(order.shape[1]) < wanted))
+            row, lists = np.append(row, short[more]), np.append(lists, order[more, place])
+            by_row = np.argsort(row, kind="stable")
+            row, lists = row[by_row], lists[by_row]
+        return row, lists
+
+
+def _lists(centroids: Centroids, wanted: int, ratio: float, lengths: np.ndarray | None = None, needed: int = 0) -> F.arrow_udf:
     """A function of a vector column that gives the lists to put a vector on or to read."""
     def find(vectors: pa.Array) -> pa.Array:
         out = []
         for at in range(0, len(vectors), 1000):
-            rows, lists = centroids.search(_unit(np.stack(vectors.slice(at, 1000).to_numpy(zero_copy_only=False))), wanted, ratio)
+            part = _unit(np.stack(vectors.slice(at, 1000).to_numpy(zero_copy_only=False)))
+            rows, lists = centroids.search(part, wanted, ratio, lengths, needed)
             out += np.split(lists.astype(np.int32), np.searchsorted(rows, np.arange(1, min(1000, len(vectors) - at))))
         return pa.array(out, pa.list_(pa.int32()))
 
@@ -133,8 +156,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5) -> Da
     Both tables have the columns vec_id and vector (an array of numbers); other columns are ignored. The score is
     the cosine of the original vectors in double precision; ties go to the smaller vec_id, and a query is no neighbour
     of its own id. Vectors that are null, zero or hold a null or non-finite number take no part. Centroids are fitted on
-    a sample of SAMPLE vectors; every vector is listed. A query whose lists hold fewer than ``k`` others
-    gets those it found.
+    a sample of SAMPLE vectors; every vector is listed. A query gets fewer than ``k`` rows only if there are fewer others.
     """
     def usable(frame: DataFrame) -> DataFrame:
         finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
@@ -159,7 +181,12 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5) -> Da
     parts = listed.groupBy("list").agg(F.ceil(F.count("*") / PART).cast("int").alias("parts"))  # one row per centroid
     postings = (listed.join(F.broadcast(parts), "list")
                 .withColumn("part", F.pmod(F.xxhash64("vector"), F.col("parts")).cast("int")).select("list", "part", "vector", "ids"))
-    reads = (searched.withColumn("list", F.explode(_lists(centroids, probes, PROBE_RATIO)("vector")))
+    lengths = np.zeros(len(centroids.points), np.int64)
+    for row in listed.groupBy("list").count().collect():
+        lengths[row["list"]] = row["count"]
+    # A vector is on at most COPIES lists, so these entries are at least k + 1 different vectors.
+    to_read = _lists(centroids, probes, PROBE_RATIO, lengths, COPIES * (k + 1))
+    reads = (searched.withColumn("list", F.explode(to_read("vector")))
              .join(F.broadcast(parts), "list")
              .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).select("list", "part", "vector", "query"))
     found = (reads.groupBy("list", "part").cogroup(postings.groupBy("list", "part"))

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from paylens.llm import byte_pairs, languages, licenses, token_files, tokens, toxicity
+from paylens.llm import byte_pairs, languages, licenses, neighbours, token_files, tokens, toxicity
 from paylens.llm.decontamination import benchmark_items
 from paylens.llm.near_duplicates import near_duplicate_groups, superminhash
 from paylens.llm.neighbours import nearest_neighbours
@@ -148,6 +148,14 @@ def test_neighbours_equal_brute_force_with_copies_and_odd_vectors(spark):
 
 
 def test_plain_identifiers_equal_the_patterns():
+def test_vectors_alone_on_their_list_have_neighbours(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "LIST_LENGTH", 1)
+    rng = np.random.default_rng(4)
+    table = spark.createDataFrame([(k, [float(x) for x in rng.normal(size=8)]) for k in range(90)], "vec_id long, vector array<double>")
+    found = nearest_neighbours(table, table, 5).groupBy("query_id").count().collect()
+    assert {r["query_id"]: r["count"] for r in found} == dict.fromkeys(range(90), 5)
+
+
     email, phone = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"), re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
     rng = random.Random(2)
     for _ in range(20000):
