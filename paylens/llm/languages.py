@@ -138,8 +138,8 @@ def language_identifier(labelled: DataFrame, per_language: int = 60, longest: in
     """Learn from ``labelled`` (id, text, label) and return a function of a text column.
 
     It gives a struct of ``language`` (one of the labels, or ``und`` if a text is null or has no letter)
-    and ``score`` (0 to 1). The model is fitted on at most ``per_language`` texts of up to ``longest``
-    characters per label, of which the first ``characters`` symbols are kept; without any labelled
+    and ``score`` (0 to 1). The model is fitted on at most ``per_language`` texts, or passages of ``longest``
+    characters, per label, of which the first ``characters`` symbols are kept; without any labelled
     text every result is ``und``. Whole texts are parsed.
     """
     samples = labelled_sample(labelled, per_language, longest)

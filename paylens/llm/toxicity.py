@@ -169,7 +169,7 @@ def learn_grammar(samples: list[tuple[str, int]], steps: int = 20) -> Grammar:
 def fit_toxicity(labelled: DataFrame, per_label: int = 1500, longest: int = 6000) -> Grammar:
     """Learn a grammar from rows (id, text, label 0 or 1).
 
-    The fit takes at most ``per_label`` different texts of each label, of up to ``longest`` characters.
+    The fit takes at most ``per_label`` different texts of each label, and of longer ones a passage of ``longest`` characters.
     """
     return learn_grammar(labelled_sample(labelled, per_label, longest))
 

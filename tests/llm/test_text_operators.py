@@ -14,6 +14,7 @@ from paylens.llm.near_duplicates import near_duplicate_groups, superminhash
 from paylens.llm.neighbours import nearest_neighbours
 from paylens.llm.personal_data import find_spans, plain_spans
 from paylens.llm.repeated_lines import drop_repeated_lines
+from paylens.llm.samples import labelled_sample
 
 DOCS = "doc_id long, text string, size string"  # size clashes with a name that operators use inside
 
@@ -147,7 +148,6 @@ def test_neighbours_equal_brute_force_with_copies_and_odd_vectors(spark):
     assert nearest_neighbours(table.limit(0), table, 5).count() == 0
 
 
-def test_plain_identifiers_equal_the_patterns():
 def test_vectors_alone_on_their_list_have_neighbours(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "LIST_LENGTH", 1)
     rng = np.random.default_rng(4)
@@ -156,6 +156,7 @@ def test_vectors_alone_on_their_list_have_neighbours(spark, monkeypatch):
     assert {r["query_id"]: r["count"] for r in found} == dict.fromkeys(range(90), 5)
 
 
+def test_plain_identifiers_equal_the_patterns():
     email, phone = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"), re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
     rng = random.Random(2)
     for _ in range(20000):
@@ -196,6 +197,13 @@ def test_phrases_are_longest_matches():
     assert count - languages.CrossParser(sample).phrases(np.array(text, np.uint8)[:, None])[0] in (0, 1)
 
 
+def test_labels_of_long_texts_are_sampled(spark):
+    rows = [(1, _prose(1, 9), "a"), (2, _prose(2, 900), "b"), (3, _prose(3, 900), "a")]
+    found = labelled_sample(spark.createDataFrame(rows, "id long, text string, label string"), 1, 200)
+    assert found[0] == (rows[0][1], "a") or found[1] == (rows[0][1], "a")
+    assert [(len(t), t in rows[1][1]) for t, label in found if label == "b"] == [(200, True)] and len(found) == 2
+
+
 def test_grammar_learns_insults_and_reads_clauses():
     # "blork" stands for an insult in these made-up texts.
     samples = [(f"{_prose(k, 20)} blork{'s' * (k % 2)} {_prose(k + 500, 20)}", 1) for k in range(80)] + [(_prose(k + 1000, 40), 0) for k in range(200)]
