@@ -2,7 +2,7 @@
 
 The words of a document are fingerprinted in overlapping windows as long as the benchmark items. A fingerprint
 has 64 bits, cut into four blocks. Of two fingerprints that differ in at most RADIUS bits, one block
-differs in at most two, so an index of every item's blocks with up to two bits flipped finds
+differs in at most three, so an index of every item's blocks with up to three bits flipped finds
 all items within the radius. The words around each find then decide: an item is contained if its
 shingles there hold at least ``similarity`` of its weight. Shingles that many items share weigh less.
 """
@@ -24,10 +24,10 @@ from pyspark.sql import types as T
 from paylens.llm import tokens
 
 WIDTH = 5
-STEP = 2  # Windows start at every other word.
+STEP = 1  # Words from one window to the next.
 GROWTH = 1.08  # Ratio of neighbouring window lengths.
-RADIUS = 11
-BLOCKS, BLOCK_BITS, FLIPS = 4, 16, 2
+RADIUS = 15  # Items with a few edited words differ in up to so many bits.
+BLOCKS, BLOCK_BITS, FLIPS = 4, 16, 3
 FLIPPED = np.array([sum(1 << b for b in bits) for n in range(FLIPS + 1) for bits in combinations(range(BLOCK_BITS), n)])
 SLICE = 250_000
 ITEMS_AT_ONCE = 20_000

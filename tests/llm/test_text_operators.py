@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from paylens.llm import byte_pairs, languages, licenses, neighbours, token_files, tokens, toxicity
-from paylens.llm.decontamination import benchmark_items
+from paylens.llm.decontamination import Items, benchmark_items
 from paylens.llm.near_duplicates import near_duplicate_groups, superminhash
 from paylens.llm.neighbours import nearest_neighbours
 from paylens.llm.personal_data import find_spans, plain_spans
@@ -127,6 +127,21 @@ def test_benchmark_items_are_found_at_any_offset(spark):
     assert spark.createDataFrame(docs, DOCS).filter(F.size(none("text")) > 0).count() == 0
 
 
+def test_edited_benchmark_items_are_found():
+    items, rng = [(k, _prose(k, 15 + k % 30)) for k in range(150)], random.Random(8)
+    index, texts, expected = Items(items, 0.8), [], []
+    for k, (_, text) in enumerate(items * 4):
+        words = text.split()
+        place = rng.choice([0, 1, len(words) - 2, len(words) - 1, len(words) // 2])
+        words[place:place + rng.randrange(2)] = [f"new{k}"] * rng.randrange(2)
+        texts.append(f"{_prose(1000 + k, 30 + k % 7)} {' '.join(words)} {_prose(3000 + k, 40)}")
+        shingles = lambda x: {tuple(x[i:i + 5]) for i in range(len(x) - 4)}
+        own = shingles(text.split())
+        expected.append(len(own & shingles(texts[-1].split())) >= 0.801 * len(own))
+    found = [[x["item_id"] for x in f] for f in index.contained(pa.array(texts))]
+    assert sum(expected) > 300 and all(k % 150 in f for k, f in enumerate(found) if expected[k])
+
+
 def test_neighbours_equal_brute_force_with_copies_and_odd_vectors(spark):
     rng = np.random.default_rng(3)
     vectors = [(k, [float(x) for x in rng.normal(size=8)]) for k in range(600)]
