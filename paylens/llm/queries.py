@@ -7,15 +7,18 @@ companions. Digests stand for long lists in the results so that two runs compare
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylens.llm.batches import bound_batches
 from paylens.llm.byte_pairs import decoder, encoder, read_vocabulary
+from paylens.llm.collocations import collocations
 from paylens.llm.decontamination import benchmark_items
 from paylens.llm.languages import language_identifier
 from paylens.llm.licenses import license_notices
+from paylens.llm.merkle_manifest import digest, field, folded, merkle_manifest, siblings
 from paylens.llm.near_duplicates import near_duplicate_groups
 from paylens.llm.neighbours import nearest_neighbours
 from paylens.llm.personal_data import KINDS, personal_data
@@ -110,3 +113,25 @@ def document_token_ids(spark: SparkSession, tables_dir: str, vocabulary: str | N
             .select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                     F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
                     F.sha2("decoded", 256).alias("decoded_sha256")))
+
+
+def documents_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's leaf and proof in the Merkle manifest, and whether the proof still holds for a changed copy.
+
+    One document in three, by a checksum of its id, is checked with its text lower-cased; its proof fails if
+    that changes the text. All others are checked as they are.
+    """
+    documents = _table(spark, tables_dir, "documents")
+    leaf = lambda text: digest(*map(field, ("doc_id", "source", "lang", "n_chars")), field(text))
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    changed = F.crc32(F.col("doc_id").cast("string")) % 3 == 0
+    leaves = documents.select(F.col("lang").alias("group"), F.col("doc_id").alias("key"), leaf(F.col("text")).alias("leaf"),
+                              F.when(changed, leaf(lowered)).alias("changed_leaf"))
+    return (merkle_manifest(leaves).withColumn("folded_root", folded(F.coalesce("changed_leaf", "leaf"), "path"))
+            .select(F.col("key").alias("doc_id"), "leaf", "subroot", "root", F.sha2(siblings("path"), 256).alias("proof_sha256"),
+                    "folded_root", (F.col("folded_root") == F.col("root")).alias("verified")))
+
+
+def document_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 strongest collocations of two to four words in every language of the documents."""
+    return collocations(_table(spark, tables_dir, "documents"))
