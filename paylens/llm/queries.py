@@ -23,6 +23,7 @@ from paylens.llm.near_duplicates import near_duplicate_groups
 from paylens.llm.neighbours import nearest_neighbours
 from paylens.llm.personal_data import KINDS, personal_data
 from paylens.llm.repeated_lines import drop_repeated_lines
+from paylens.llm.shingle_join import similar_documents
 from paylens.llm.toxicity import fit_toxicity, toxicity
 
 TOXIC_FROM = 0.7
@@ -135,3 +136,8 @@ def documents_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 2,000 strongest collocations of two to four words in every language of the documents."""
     return collocations(_table(spark, tables_dir, "documents"))
+
+
+def similar_document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with its group of texts that share 85 % of their four-word shingles."""
+    return similar_documents(_table(spark, tables_dir, "documents"))
