@@ -82,23 +82,25 @@ def _common(left: pa.Array, right: pa.Array) -> pa.Array:
 
 def _with_partners(sketches: DataFrame) -> DataFrame:
     """Ids of the sets whose first elements have enough other holders."""
-    first = sketches.select("id", "hits", F.explode("first").alias("element"))
+    first = sketches.select("id", F.explode("first").alias("element"))
     held = first.groupBy("element").agg(F.count("*").alias("holders")).filter("holders > 1").select("element")
-    return first.join(held, "element").groupBy("id", "hits").agg(F.count("*").alias("n")).filter("n >= hits").select("id")
+    # The held elements are few and distinct: hashing them spares sorting all the others.
+    shared = first.join(held.hint("shuffle_hash"), "element").groupBy("id").agg(F.count("*").alias("n"))
+    return shared.join(sketches.select("id", "hits"), "id").filter("n >= hits").select("id")
 
 
 def _by_rarity(sets: DataFrame) -> DataFrame:
     """Add to sets (id, shingles) their ``size``, the number ``own`` of elements no other set has, and a ``weight``.
 
-    ``shingles`` then begins with the rarest. The weight is the mean number of holders of a set's elements.
+    ``shingles`` keeps the other elements, the rarest first. The weight is their mean number of holders.
     """
     elements = sets.select("id", F.explode("shingles").alias("element"))
     holders = elements.groupBy("element").agg(F.count("*").alias("holders")).filter("holders > 1")
-    rare_first = F.array_sort(F.collect_list(F.struct(F.coalesce("holders", F.lit(1)).alias("holders"), "element")))
-    return (elements.join(holders, "element", "left").groupBy("id")
-            .agg(rare_first.alias("held"), F.count("*").alias("size"), F.count_if(F.col("holders").isNull()).alias("own"),
-                 F.avg(F.coalesce("holders", F.lit(1))).alias("weight"))
-            .select("id", "size", "own", "weight", F.col("held.element").alias("shingles")))
+    held = (elements.join(holders.hint("shuffle_hash"), "element").groupBy("id")
+            .agg(F.array_sort(F.collect_list(F.struct("holders", "element"))).alias("held"), F.sum("holders").alias("weight")))
+    return (sets.select("id", F.size("shingles").alias("size")).join(held, "id")
+            .select("id", "size", (F.col("size") - F.size("held")).alias("own"), (F.col("weight") / F.col("size")).alias("weight"),
+                    F.col("held.element").alias("shingles")))
 
 
 def _may_link(a: str, b: str, percent: int) -> Column:
@@ -118,9 +120,10 @@ def _met(postings: DataFrame, percent: int, *conditions: Column) -> DataFrame:
 
 def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Add to pairs (a, b) both sets, the number of ``common`` elements and whether they are linked."""
-    of = lambda side: sets.select(F.col("id").alias(side), F.col("shingles").alias(f"of_{side}"))
+    of = lambda side: sets.select(F.col("id").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in ("size", "own")],
+                                  F.col("shingles").alias(f"of_{side}"))
     both = pairs.join(of("a"), "a").join(of("b"), "b").withColumn("common", _common("of_a", "of_b"))
-    return both.withColumn("linked", 100 * F.col("common") >= percent * (F.size("of_a") + F.size("of_b") - F.col("common")))
+    return both.withColumn("linked", 100 * F.col("common") >= percent * (F.col("size_a") + F.col("size_b") - F.col("common")))
 
 
 def _differences(compared: DataFrame, percent: int) -> DataFrame:
@@ -134,28 +137,31 @@ def _differences(compared: DataFrame, percent: int) -> DataFrame:
     """
     loose = compared.groupBy("b").agg(F.count("*").alias("members"), F.min("linked").alias("settled"))
     open_hubs = loose.filter("members > 1 AND NOT settled").select("b")
-    sizes, total, less = (F.size("of_a"), F.size("of_b")), F.lit(100 + percent), F.lit(100 - percent)
+    sizes, total, less = (F.col("size_a"), F.col("size_b")), F.lit(100 + percent), F.lit(100 - percent)
     members = compared.join(open_hubs, "b", "left_semi").withColumn("n", sizes[0] + sizes[1] - 2 * F.col("common"))
-    # Rare additions come first; of what is missing, the commonest elements are missing most rarely.
-    order = F.concat(F.array_except("of_a", "of_b"), F.reverse(F.array_except("of_b", "of_a")))
+    # Rare additions come first; of what is missing, the commonest elements are missing most rarely. Elements of one
+    # set alone are no list's key, but they count: a member's own come before all others, the hub's own, which all
+    # members miss, after them. Small numbers stand for these.
+    order = F.concat(F.array_except("of_a", "of_b"), F.reverse(F.array_except("of_b", "of_a")),
+                     F.when(F.col("own_b") > 0, F.sequence(F.lit(1), F.col("own_b")).cast("array<long>")).otherwise(F.array().cast("array<long>")))
     near = F.greatest(F.lit(1), F.floor((total * F.col("n") - less * (sizes[0] - sizes[1])) / (2 * total)) + 1)
     far = F.greatest(F.lit(1), F.ceil((total * F.col("n") - less * (sizes[0] + sizes[1])) / (2 * total)))
     overlap = F.when(F.col("linked"), near).otherwise(F.least(near, far))
-    listed = members.select("a", "b", "linked", "own", F.lit(0).alias("zero"), sizes[0].alias("size"), (F.col("n") - near + 1).alias("near"),
-                            F.posexplode(F.slice(order, F.lit(1), F.greatest(F.lit(0), F.col("n") - overlap + 1).cast("int"))))
+    listed = members.select("a", "b", "linked", F.col("own_a").alias("own"), F.col("size_a").alias("size"), (F.col("n") - near + 1 - F.col("own_a")).alias("near"),
+                            F.posexplode(F.slice(order, F.lit(1), F.greatest(F.lit(0), F.col("n") - overlap + 1 - F.col("own_a")).cast("int"))))
     return listed.select(F.struct(F.col("b").alias("hub"), F.col("col").alias("element")).alias("key"), F.col("a").alias("id"),
                          "size", "own", "linked", (F.col("pos") < F.col("near")).alias("near"))
 
 
 def _links(sets: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) that connect all sets which links connect."""
-    short = F.slice("shingles", F.lit(1), (F.col("size") - F.ceil(percent * F.col("size") / 100) + 1).cast("int"))
+    short = F.slice("shingles", F.lit(1), F.greatest(F.lit(0), F.col("size") - F.ceil(percent * F.col("size") / 100) + 1 - F.col("own")).cast("int"))
     postings = sets.select("id", "size", "own", "weight", F.explode(short).alias("key"))
     lists = postings.groupBy("key").agg(F.count("*").alias("holders"), F.max(F.struct("weight", -F.col("id"))).alias("hub"))
     postings = materialize(postings.join(lists.filter("holders > 1"), "key")
                            .select("key", "id", "size", "own", "holders", (-F.col("hub.col2")).alias("hub")), "lists")
     to_hub = postings.filter((F.col("holders") > SHORT_LIST) & (F.col("id") != F.col("hub"))).select(
-        F.col("id").alias("a"), F.col("hub").alias("b"), "own").distinct()
+        F.col("id").alias("a"), F.col("hub").alias("b")).distinct()
     family = materialize(_compared(to_hub, sets, percent), "hubs")
     rest = materialize(_differences(family, percent), "differences")
     x, y = "x.linked", "y.linked"
