@@ -113,7 +113,11 @@ def _counted(parts: Iterator[tuple[np.ndarray, np.ndarray]], names: tuple[str, s
 
     def flush() -> pa.RecordBatch:
         first, last = (np.concatenate(side) for side in zip(*held))
-        _, at, n = np.unique(_joined(first, last), return_index=True, return_counts=True)
+        codes = _joined(first, last)
+        order = np.argsort(codes)
+        codes = codes[order]
+        runs = np.flatnonzero(np.concatenate(([True] * bool(len(codes)), codes[1:] != codes[:-1])))
+        at, n = order[runs], np.diff(runs, append=len(codes))
         return pa.record_batch([first[at].view(np.int64), last[at].view(np.int64), n], names=[*names, "n"])
 
     for part in parts:
