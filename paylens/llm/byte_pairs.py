@@ -204,7 +204,7 @@ _KEPT: dict[tuple, Encoder | Decoder] = {}
 
 def _kept(kind: type, vocabulary: Vocabulary) -> Encoder | Decoder:
     """The worker's coder for a vocabulary, built once per process."""
-    key = (kind.__name__, len(vocabulary.tokens), hash(vocabulary.merges.tobytes()))
+    key = (kind.__name__, len(vocabulary.tokens), hash(vocabulary.merges.tobytes()), tuple(sorted(vocabulary.special.items())))
     if key not in _KEPT:
         _KEPT.clear() if len(_KEPT) > 3 else None
         _KEPT[key] = kind(vocabulary)

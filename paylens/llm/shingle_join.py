@@ -84,8 +84,7 @@ def _with_partners(sketches: DataFrame) -> DataFrame:
     """Ids of the sets whose first elements have enough other holders."""
     first = sketches.select("id", F.explode("first").alias("element"))
     held = first.groupBy("element").agg(F.count("*").alias("holders")).filter("holders > 1").select("element")
-    # The held elements are few and distinct: hashing them spares sorting all the others.
-    shared = first.join(held.hint("shuffle_hash"), "element").groupBy("id").agg(F.count("*").alias("n"))
+    shared = first.join(held, "element").groupBy("id").agg(F.count("*").alias("n"))
     return shared.join(sketches.select("id", "hits"), "id").filter("n >= hits").select("id")
 
 
@@ -96,7 +95,7 @@ def _by_rarity(sets: DataFrame) -> DataFrame:
     """
     elements = sets.select("id", F.explode("shingles").alias("element"))
     holders = elements.groupBy("element").agg(F.count("*").alias("holders")).filter("holders > 1")
-    held = (elements.join(holders.hint("shuffle_hash"), "element").groupBy("id")
+    held = (elements.join(holders, "element").groupBy("id")
             .agg(F.array_sort(F.collect_list(F.struct("holders", "element"))).alias("held"), F.sum("holders").alias("weight")))
     return (sets.select("id", F.size("shingles").alias("size")).join(held, "id")
             .select("id", "size", (F.col("size") - F.size("held")).alias("own"), (F.col("weight") / F.col("size")).alias("weight"),
