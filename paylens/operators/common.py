@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from contextvars import ContextVar
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paylens.session import new_work_folder
+from paylens.session import new_work_folder, remove_work_folder
+
+_made_on_the_way: ContextVar[list[str] | None] = ContextVar("made_on_the_way", default=None)
 
 
 def join_on_keys(left: DataFrame, right: DataFrame, keys: list[str],
@@ -37,5 +41,24 @@ def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
     ``spark.checkpoint.dir``, so a lost executor loses nothing.
     """
     path = new_work_folder(df.sparkSession, label)
+    if (made := _made_on_the_way.get()) is not None:
+        made.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def materialize_only(spark: SparkSession, build: Callable[[], DataFrame], label: str = "stage") -> DataFrame:
+    """Materialize what ``build()`` returns, then remove the tables that ``materialize`` made for it.
+
+    Only the result outlives the call, so ``build`` must not hand out its intermediate tables in other ways.
+    """
+    made: list[str] = []
+    outer = _made_on_the_way.set(made)
+    try:
+        result = build()
+    finally:
+        _made_on_the_way.reset(outer)
+    result = materialize(result, label)
+    for path in made:
+        remove_work_folder(spark, path)
+    return result

@@ -20,6 +20,8 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
 }
 
+_named: set[str] = set()  # Work folders of this run.
+
 
 def build_session(app_name: str = "paylens", master: str | None = None,
                   conf: dict[str, str] | None = None) -> SparkSession:
@@ -54,7 +56,18 @@ def shared_root(spark: SparkSession) -> str:
 
 def new_work_folder(spark: SparkSession, label: str) -> str:
     """A fresh, not yet existing folder under the shared root for one run."""
-    return f"{shared_root(spark)}/paylens-{label}-{uuid.uuid4().hex[:12]}"
+    path = f"{shared_root(spark)}/paylens-{label}-{uuid.uuid4().hex[:12]}"
+    _named.add(path)
+    return path
+
+
+def remove_work_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that ``new_work_folder`` named in this run; any other path is refused."""
+    if path not in _named:
+        raise ValueError(f"not a work folder of this run: {path}")
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+    _named.discard(path)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

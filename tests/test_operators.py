@@ -7,11 +7,13 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from paylens.operators.bunching import modal_bunching
+from paylens.operators.common import materialize, materialize_only
 from paylens.operators.histograms import empirical_cdf, fixed_bin_density
 from paylens.operators.quantiles import exact_quantiles, grouped_quantiles, quantiles_bracket
 from paylens.operators.quantiles import with_quantiles
 from paylens.operators.ranks import ntile_profile
 from paylens.operators.regression import ols_two_regressors
+from paylens.session import path_exists, remove_work_folder
 
 
 def _skewed_rows(n=3000, seed=7):
@@ -152,3 +154,17 @@ def test_modal_bunching_ties_and_window_edges(spark):
     assert out["tie"].mode_bin == 1.00
     assert out["none"].mode_bin is None and out["none"].bunching_pct is None
     assert out["none"].n_trips == 2
+
+
+def test_only_the_result_outlives_its_intermediate_tables(spark):
+    made = []
+
+    def build():
+        made.append(materialize(spark.range(5), "steps"))
+        return made[0].filter("id > 2")
+
+    result = materialize_only(spark, build, "result")
+    assert sorted(r.id for r in result.collect()) == [3, 4]
+    assert not any(path_exists(spark, f) for f in made[0].inputFiles())
+    with pytest.raises(ValueError):
+        remove_work_folder(spark, "/tmp")
