@@ -4,10 +4,10 @@ Two documents are linked when their sets of five-word shingles have a Jaccard si
 least ``percent``; a group is what links connect. Every link is confirmed on the full sets.
 
 The work on a bucket of documents that share a band stays linear in the bucket. One member, the
-pivot, is compared with all others. With dx = the symmetric difference of x and the pivot, two
-linked members x and y are either both linked to the pivot, or dx and dy share more than half of
-the smaller one's elements; so further candidates are looked up by their rarest differences
-from the pivot instead of comparing all pairs. Where two documents share several pivots, the most central one does. Copies of one text are handled once.
+pivot, is compared with all others. Two members that aren't both linked to it are linked with each other only
+if they have much the same additions to it, or if one is smaller; so further candidates are looked up by their
+rarest additions instead of comparing all pairs. Where two documents share several pivots, the most central one
+does. Copies of one text are handled once.
 """
 
 from __future__ import annotations
@@ -16,14 +16,14 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from paylens.llm import tokens
 from paylens.llm.components import connected_components
 from paylens.llm.selection import split_by_ids
-from paylens.operators.common import materialize
+from paylens.operators.common import materialize, materialize_only
 
 WIDTH = 5
 BANDS = 20
@@ -95,15 +95,23 @@ def _shingles(texts: pa.Array) -> pa.Array:
     return pa.array(found, pa.list_(pa.int64()))
 
 
+def _largest_partner(size: Column, alone: Column, percent: int) -> Column:
+    """The largest set that one of ``size`` can be linked with, if it has ``alone`` elements that the other lacks."""
+    return F.floor((100 + percent) * (size - alone) / percent) - size
+
+
 def _compare(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Add to pairs (a, b) their differences in both directions and whether they are linked."""
+    """Add to pairs (a, b) the size of a, what it has ``added`` to b, and whether the two are linked.
+
+    ``kept`` holds what a has in common with b, where another set may be linked with a through that alone.
+    """
     of = lambda side: sets.select(F.col("id").alias(side), F.col("shingles").alias(f"of_{side}"))
-    both = (pairs.join(of("a"), "a").join(of("b"), "b")
-            .withColumn("only_a", F.array_except("of_a", "of_b")).withColumn("only_b", F.array_except("of_b", "of_a")))
-    shared = F.size("of_a") - F.size("only_a")
-    return both.select(*pairs.columns, F.size("of_a").alias("size_a"), F.size("of_b").alias("size_b"),
-                       F.concat("only_a", "only_b").alias("differing"),
-                       (100 * shared >= percent * (F.size("of_b") + F.size("only_a"))).alias("linked"))
+    both = pairs.join(of("a"), "a").join(of("b"), "b").withColumn("added", F.array_except("of_a", "of_b"))
+    size, size_b, added = F.size("of_a"), F.size("of_b"), F.size("added")
+    linked = 100 * (size - added) >= percent * (size_b + added)
+    through_b = F.when(linked, size < size_b).otherwise(100 * _largest_partner(size, added, percent) >= percent * size)
+    return both.select(*pairs.columns, size.alias("size"), linked.alias("linked"), "added",
+                       F.when(through_b, F.array_intersect("of_a", "of_b")).otherwise(F.array().cast("array<long>")).alias("kept"))
 
 
 def _pivot_pairs(unique: DataFrame) -> DataFrame:
@@ -131,31 +139,43 @@ def _pivot_pairs(unique: DataFrame) -> DataFrame:
 
 
 def _candidates_by_difference(compared: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of members of one pivot that may be linked although one isn't linked to the pivot."""
+    """Pairs (a, b) of members of one pivot that may be linked although one isn't linked to the pivot.
+
+    All members put their elements in one order: first what they have added to the pivot, the rarest first, then
+    what they share with it. A set lacks whatever comes before the first element that two have in common,
+    which bounds the size of its partner. Members that aren't linked to the pivot have added so much that few of the
+    elements they share with it can come first, so the long lists of a large family are hardly ever read.
+    """
     loose = compared.groupBy("b").agg(F.count("*").alias("members"), F.min("linked").alias("all_linked"))
-    open_pivots = loose.filter("members > 1 AND NOT all_linked").select("b")
-    members = compared.join(open_pivots, "b", "left_semi").withColumn("n", F.size("differing"))
-    elements = members.select("b", "a", F.explode("differing").alias("element"))
-    common = elements.groupBy("b", "element").agg(F.count("*").alias("holders")).filter("holders > 1")
-    ranked = (elements.join(common, ["b", "element"]).groupBy("b", "a")
-              .agg(F.array_sort(F.collect_list(F.struct("holders", "element"))).alias("common")))
-    # Elements that no other member holds come first in rarity; what is left of the prefix is looked up.
-    # At least `overlap` differences are shared, so one lies among the rarest n - overlap + 1.
-    rare = F.col("n") - F.size("common")
-    prefix = lambda overlap: F.slice("common", F.lit(1), F.greatest(F.lit(0), F.col("n") - overlap + 1 - rare).cast("int"))
-    # In whole numbers, as a rounding error would hide that the second bound is never reached, only exceeded.
-    most, least = F.lit(2 * (100 + percent)), F.lit(100 - percent)
-    excess = lambda size: F.col("n") * (100 + percent) - least * size
-    seeking = F.greatest(F.lit(1), F.ceil(excess(F.col("size_a") + F.col("size_b")) / most))
-    sought = F.greatest(F.lit(1), F.floor(excess(F.col("size_a") - F.col("size_b")) / most) + 1)
-    ranked = members.select("a", "b", "n", "size_a", "size_b", "linked", "fresh").join(ranked, ["a", "b"])
-    key = lambda frame, overlap, name: frame.select(
-        F.col("b").alias("pivot"), F.col("a").alias(name), "fresh", F.explode(prefix(overlap)).alias("c")).select(
-        "pivot", name, "fresh", F.col("c.element").alias("element"))
-    x, y = materialize(key(ranked.filter("NOT linked"), seeking, "x"), "seeking"), materialize(key(ranked, sought, "y"), "sought")
-    meet = lambda x, y: x.drop("fresh").join(y.drop("fresh"), ["pivot", "element"]).filter("x != y")
-    return (meet(x.filter("fresh"), y).union(meet(x.filter("NOT fresh"), y.filter("fresh")))
-            .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct())
+    members = compared.join(loose.filter("members > 1 AND NOT all_linked").select("b"), "b", "left_semi")
+    of = lambda part, shared: members.select("b", "a", F.lit(shared).alias("shared"), F.explode(part).alias("element"))
+    elements = of("added", False).union(of("kept", True))
+    held = elements.groupBy("b", "element").agg(F.count("*").alias("holders")).filter("holders > 1")
+    ranked = (elements.join(held, ["b", "element"]).groupBy("b", "a")
+              .agg(F.array_sort(F.collect_list(F.struct("shared", "holders", "element"))).alias("held")))
+    # Elements that no other member holds aren't listed, but count for the places of the others.
+    n_added, listed = F.size("added"), F.size(F.filter("held", lambda e: ~e["shared"]))
+    places = (members.join(ranked, ["b", "a"])
+              .select("b", "a", "size", "linked", "fresh", (n_added - listed).alias("alone"),
+                      (n_added + F.size("kept") - F.size("held")).alias("all_alone"), F.posexplode("held").alias("n", "e"))
+              .withColumn("place", F.col("n") + F.when(F.col("e.shared"), F.col("all_alone")).otherwise(F.col("alone"))))
+    lists = materialize(places.select("b", F.col("e.element").alias("element"), "a", "size", "linked", "fresh",
+                                      _largest_partner(F.col("size"), F.col("place"), percent).alias("largest"))
+                        .filter(100 * F.col("largest") >= percent * F.col("size")), "differences")
+    meet = F.expr("x.b = y.b AND x.element = y.element AND x.a != y.a AND (y.linked OR x.a < y.a) AND (x.fresh OR y.fresh)"
+                  " AND x.size <= y.largest AND y.size <= x.largest")
+    return (lists.filter("NOT linked").alias("x").join(lists.alias("y"), meet)
+            .select(F.least("x.a", "y.a").alias("a"), F.greatest("x.a", "y.a").alias("b")).distinct())
+
+
+def _links(source: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that connect all texts which links connect, from the texts' pairs with their pivots."""
+    involved = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    texts = split_by_ids(source, "id", involved)[0].join(involved, "id", "left_semi").dropDuplicates(["id"])
+    sets = materialize(texts.select("id", _shingles("text").alias("shingles")), "shingles")
+    compared = materialize(_compare(pairs, sets, percent), "compared")
+    more = _compare(_candidates_by_difference(compared, percent), sets, percent)
+    return compared.filter("linked").select("a", "b").union(more.filter("linked").select("a", "b"))
 
 
 def near_duplicate_groups(documents: DataFrame, percent: int = 85, id_column: str = "doc_id",
@@ -167,18 +187,14 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 85, id_column: st
     a repeated result. Other columns of ``documents`` are ignored. Two texts at exactly the threshold
     share no band with a probability of about 4 in 10 million (20 bands of 4 slots at 85 %).
     """
+    spark = documents.sparkSession
     source = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     sketches = materialize(source.select("id", _sketch("text").alias("s")).select("id", "s.*"), "sketches")
     first = materialize(sketches.filter("size > 0").groupBy("sequence").agg(F.min("id").alias("id")), "sequences")
     unique = sketches.join(first.select("id"), "id", "left_semi")
-    pairs = materialize(_pivot_pairs(unique), "pairs")
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    texts = split_by_ids(source, "id", involved)[0].join(involved, "id", "left_semi").dropDuplicates(["id"])
-    sets = materialize(texts.select("id", _shingles("text").alias("shingles")), "shingles")
-    compared = materialize(_compare(pairs, sets, percent), "compared")
-    more = _compare(_candidates_by_difference(compared, percent), sets, percent)
-    links = compared.filter("linked").select("a", "b").union(more.filter("linked").select("a", "b"))
-    groups = connected_components(links)
+    pairs = materialize_only(spark, lambda: _pivot_pairs(unique), "pairs")
+    links = materialize_only(spark, lambda: _links(source, pairs, percent), "links")
+    groups = materialize_only(spark, lambda: connected_components(links), "groups")
     of_text = first.join(groups, "id", "left").select("sequence", F.coalesce("component", "id").alias("component"))
     return (sketches.join(of_text, "sequence", "left")
             .select(F.col("id").alias(id_column), F.col("size").alias("n_shingles"),

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 import string
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,6 +46,12 @@ def labelled_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
             .join(labels.select(F.col("doc_id").alias("id"), F.col("toxic").alias("label")), "id"))
 
 
+def learned_toxicity(documents: DataFrame, labels: DataFrame) -> Callable[[Column | str], Column]:
+    """The toxicity of a text column, learned from the labels of the documents that aren't held out."""
+    texts = documents.filter(~_held_out("doc_id")).select(F.col("doc_id").alias("id"), "text")
+    return toxicity(fit_toxicity(texts, labels.select(F.col("doc_id").alias("id"), F.col("toxic").alias("label"))))
+
+
 def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five nearest other vectors, by cosine, of every fiftieth embedding."""
     vectors = _table(spark, tables_dir, "embeddings").select("vec_id", F.col("embedding").alias("vector"))
@@ -98,7 +105,7 @@ def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its toxicity, learned from two thirds of the labelled ones."""
     documents = _table(spark, tables_dir, "documents")
-    score = toxicity(fit_toxicity(labelled_toxicity(documents, _table(spark, tables_dir, "labels"))))
+    score = learned_toxicity(documents, _table(spark, tables_dir, "labels"))
     return (documents.select("doc_id", _held_out("doc_id").alias("held_out"), score("text").alias("score"))
             .withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int")))
 

@@ -166,12 +166,12 @@ def learn_grammar(samples: list[tuple[str, int]], steps: int = 20) -> Grammar:
     return Grammar(stems, tuple(weights.tolist()))
 
 
-def fit_toxicity(labelled: DataFrame, per_label: int = 1500, longest: int = 6000) -> Grammar:
-    """Learn a grammar from rows (id, text, label 0 or 1).
+def fit_toxicity(texts: DataFrame, labels: DataFrame | None = None, per_label: int = 1500, longest: int = 6000) -> Grammar:
+    """Learn a grammar from texts (id, text) and their labels (id, label 0 or 1), or from texts with a label.
 
     The fit takes at most ``per_label`` different texts of each label, and of longer ones a passage of ``longest`` characters.
     """
-    return learn_grammar(labelled_sample(labelled, per_label, longest))
+    return learn_grammar(labelled_sample(texts, per_label, longest, labels))
 
 
 def toxicity(grammar: Grammar) -> Callable[[Column | str], Column]:

@@ -1,4 +1,4 @@
-"""The similarity join against a comparison of all pairs, on texts made up for the tests."""
+"""The similarity join and near-duplicate groups against a comparison of all pairs, on texts made up for the tests."""
 
 import random
 import re
@@ -6,6 +6,7 @@ import re
 import pytest
 
 from paylens.llm import shingle_join
+from paylens.llm.near_duplicates import near_duplicate_groups
 from paylens.llm.shingle_join import similar_documents
 
 
@@ -55,6 +56,20 @@ def test_equals_comparing_all_pairs(spark, monkeypatch, short_list):
     assert got == brute_force(rows, 85, 4)
 
 
+@pytest.mark.parametrize("percent, untouched", [(80, True), (85, False)])
+def test_near_copies_equal_comparing_all_pairs(spark, percent, untouched):
+    """Families with and without the text that all members come from."""
+    rng = random.Random(percent)
+    texts = []
+    for size, copies in [(150, 150), (60, 60), (14, 30)]:
+        base = [f"b{rng.randrange(900)}" for _ in range(size)]
+        texts += [edited(rng, base, k) for k in [0] * untouched + [rng.choice([1, 1, 2, 3, 4, 6]) for _ in range(copies)]]
+    rows = list(enumerate(texts))
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in near_duplicate_groups(documents, percent).collect()}
+    assert got == brute_force(rows, percent, 5)
+
+
 def test_repeated_rows_stay_and_no_documents_give_no_rows(spark):
     documents = spark.createDataFrame([(7, "a b c d e"), (7, "a b c d e"), (3, "A b c d e")], "doc_id long, text string")
     assert sorted(map(tuple, similar_documents(documents).collect())) == [(3, 2, 3), (7, 2, 3), (7, 2, 3)]

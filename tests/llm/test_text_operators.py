@@ -214,7 +214,9 @@ def test_phrases_are_longest_matches():
 
 def test_labels_of_long_texts_are_sampled(spark):
     rows = [(1, _prose(1, 9), "a"), (2, _prose(2, 900), "b"), (3, _prose(3, 900), "a")]
-    found = labelled_sample(spark.createDataFrame(rows, "id long, text string, label string"), 1, 200)
+    table = spark.createDataFrame(rows, "id long, text string, label string")
+    found = labelled_sample(table, 1, 200)
+    assert labelled_sample(table.drop("label"), 1, 200, table.drop("text").union(table.selectExpr("9", "label"))) == found
     assert found[0] == (rows[0][1], "a") or found[1] == (rows[0][1], "a")
     assert [(len(t), t in rows[1][1]) for t, label in found if label == "b"] == [(200, True)] and len(found) == 2
 
