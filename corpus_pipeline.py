@@ -17,10 +17,9 @@ from paylens.llm.batches import bound_batches
 from paylens.llm.byte_pairs import decoder, encoder, read_vocabulary
 from paylens.llm.decontamination import benchmark_items
 from paylens.llm.near_duplicates import near_duplicate_groups
-from paylens.llm.queries import TOXIC_FROM, labelled_toxicity
+from paylens.llm.queries import TOXIC_FROM, learned_toxicity
 from paylens.llm.repeated_lines import drop_repeated_lines
 from paylens.llm.selection import split_by_ids
-from paylens.llm.toxicity import fit_toxicity, toxicity
 from paylens.operators.common import materialize
 
 
@@ -28,7 +27,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
     """Documents that the toxicity grammar, learned from the labels, doesn't reject."""
     bound_batches(spark, "1m")
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
-    score = toxicity(fit_toxicity(labelled_toxicity(docs, labels)))
+    score = learned_toxicity(docs, labels)
     return docs.filter(score("text") < TOXIC_FROM)
 
 
