@@ -152,16 +152,17 @@ def _candidates_by_difference(compared: DataFrame, percent: int) -> DataFrame:
     elements = of("added", False).union(of("kept", True))
     held = elements.groupBy("b", "element").agg(F.count("*").alias("holders")).filter("holders > 1")
     ranked = (elements.join(held, ["b", "element"]).groupBy("b", "a")
-              .agg(F.array_sort(F.collect_list(F.struct("shared", "holders", "element"))).alias("held")))
+              .agg(F.sort_array(F.collect_list(F.struct("shared", "holders", "element"))).alias("held"),
+                   F.count_if(~F.col("shared")).alias("listed")))
     # Elements that no other member holds aren't listed, but count for the places of the others.
-    n_added, listed = F.size("added"), F.size(F.filter("held", lambda e: ~e["shared"]))
-    places = (members.join(ranked, ["b", "a"])
-              .select("b", "a", "size", "linked", "fresh", (n_added - listed).alias("alone"),
-                      (n_added + F.size("kept") - F.size("held")).alias("all_alone"), F.posexplode("held").alias("n", "e"))
-              .withColumn("place", F.col("n") + F.when(F.col("e.shared"), F.col("all_alone")).otherwise(F.col("alone"))))
-    lists = materialize(places.select("b", F.col("e.element").alias("element"), "a", "size", "linked", "fresh",
-                                      _largest_partner(F.col("size"), F.col("place"), percent).alias("largest"))
-                        .filter(100 * F.col("largest") >= percent * F.col("size")), "differences")
+    alone, all_alone = F.col("n_added") - F.col("listed"), F.col("n_added") + F.col("n_kept") - F.size("held")
+    largest = lambda e, n: _largest_partner(F.col("size"), n + F.when(e["shared"], all_alone).otherwise(alone), percent)
+    placed = F.transform("held", lambda e, n: F.struct(e["element"].alias("element"), largest(e, n).alias("largest")))
+    # Only the few places that matter are taken out of the arrays, which are long for long texts.
+    lists = materialize(members.select("b", "a", "size", "linked", "fresh", F.size("added").alias("n_added"), F.size("kept").alias("n_kept"))
+                        .join(ranked, ["b", "a"])
+                        .select("b", "a", "size", "linked", "fresh", F.filter(placed, lambda e: 100 * e["largest"] >= percent * F.col("size")).alias("e"))
+                        .select("b", "a", "size", "linked", "fresh", F.inline("e")), "differences")
     meet = F.expr("x.b = y.b AND x.element = y.element AND x.a != y.a AND (y.linked OR x.a < y.a) AND (x.fresh OR y.fresh)"
                   " AND x.size <= y.largest AND y.size <= x.largest")
     return (lists.filter("NOT linked").alias("x").join(lists.alias("y"), meet)
