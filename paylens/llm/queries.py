@@ -40,12 +40,6 @@ def _held_out(doc_id: Column | str) -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 3 == 1, F.lit(False))
 
 
-def labelled_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """The training rows (id, text, label) of the toxicity grammar."""
-    return (documents.filter(~_held_out("doc_id")).select(F.col("doc_id").alias("id"), "text")
-            .join(labels.select(F.col("doc_id").alias("id"), F.col("toxic").alias("label")), "id"))
-
-
 def learned_toxicity(documents: DataFrame, labels: DataFrame) -> Callable[[Column | str], Column]:
     """The toxicity of a text column, learned from the labels of the documents that aren't held out."""
     texts = documents.filter(~_held_out("doc_id")).select(F.col("doc_id").alias("id"), "text")

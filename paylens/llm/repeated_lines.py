@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from paylens.llm import tokens
 from paylens.llm.selection import split_by_ids
-from paylens.operators.common import materialize
+from paylens.operators.common import materialize, materialize_only
 
 LEAD = 3
 FEWEST_WORDS = 5  # Shorter lines recur by chance.
@@ -130,6 +130,20 @@ def _versions(repeated: DataFrame, lines: DataFrame) -> DataFrame:
             .join(size.withColumnRenamed("id", "first"), "first").filter(most).select("id", "first"))
 
 
+def _dropped(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """Rows (_id, _numbers) of the documents that lose lines, with the numbers of these lines."""
+    parsed = documents.select(F.col(id_column).alias("id"), F.explode(_parse(text_column)).alias("l"))
+    lines = materialize(parsed.filter("id IS NOT NULL").select("id", "l.*"), "lines")
+    templates = materialize_only(documents.sparkSession, lambda: _templates(lines), "templates")
+    named = (lines.select("id", "number", "line", F.size("words").alias("size")).join(templates, "line", "left")
+             .withColumn("template", F.coalesce("template", "line")))
+    first = named.groupBy("template").agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("first != last")
+    repeated = materialize(named.join(first.select("template", "first"), "template").filter("id != first")
+                           .select("id", "first", "number", "size"), "repeated-lines")
+    return (repeated.join(_versions(repeated, lines), ["id", "first"], "left_anti")
+            .groupBy(F.col("id").alias("_id")).agg(F.collect_set("number").alias("_numbers")))
+
+
 def drop_repeated_lines(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``documents`` with recurring lines taken out of the text, and the column ``dropped_lines`` with their number.
 
@@ -137,16 +151,7 @@ def drop_repeated_lines(documents: DataFrame, id_column: str = "doc_id", text_co
     its exact text; null texts stay null. Lines that recur only within one document, and lines of fewer than five
     words, stay. Rows that repeat an id count as one document. A document whose id is null keeps all lines.
     """
-    parsed = documents.select(F.col(id_column).alias("id"), F.explode(_parse(text_column)).alias("l"))
-    lines = materialize(parsed.filter("id IS NOT NULL").select("id", "l.*"), "lines")
-    named = (lines.select("id", "number", "line", F.size("words").alias("size")).join(_templates(lines), "line", "left")
-             .withColumn("template", F.coalesce("template", "line")))
-    first = named.groupBy("template").agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("first != last")
-    repeated = materialize(named.join(first.select("template", "first"), "template").filter("id != first")
-                           .select("id", "first", "number", "size"), "repeated-lines")
-    dropped = (repeated.join(_versions(repeated, lines), ["id", "first"], "left_anti")
-               .groupBy(F.col("id").alias("_id")).agg(F.collect_set("number").alias("_numbers")))
-    dropped = materialize(dropped, "dropped-lines")
+    dropped = materialize_only(documents.sparkSession, lambda: _dropped(documents, id_column, text_column), "dropped-lines")
     concerned, others = split_by_ids(documents, id_column, dropped.select("_id"))
     joined = concerned.join(dropped, F.col(id_column) == F.col("_id"), "left")
     return (joined.withColumn(text_column, F.when(F.col("_numbers").isNull(), F.col(text_column))
