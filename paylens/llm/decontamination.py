@@ -3,7 +3,7 @@
 The words of a document are fingerprinted in overlapping windows as long as the benchmark items. A fingerprint
 has 64 bits, cut into four blocks. Of two fingerprints that differ in at most RADIUS bits, one block
 differs in at most three, so an index of every item's blocks with up to three bits flipped finds
-all items within the radius. The words around each find then decide: an item is contained if its
+all items within the radius. (The few items of a rare length are compared directly.) The words around each find then decide: an item is contained if its
 shingles there hold at least ``similarity`` of its weight. Shingles that many items share weigh less.
 """
 
@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import reduce
 from itertools import combinations
 
@@ -29,7 +29,8 @@ GROWTH = 1.08  # Ratio of neighbouring window lengths.
 RADIUS = 15  # Items with a few edited words differ in up to so many bits.
 BLOCKS, BLOCK_BITS, FLIPS = 4, 16, 3
 FLIPPED = np.array([sum(1 << b for b in bits) for n in range(FLIPS + 1) for bits in combinations(range(BLOCK_BITS), n)])
-SLICE = 250_000
+FEW = 64  # Up to so many items of one length, comparing all fingerprints is faster than the index.
+SLICE = 50_000  # Bytes of text at once; their bit sums then fit into a processor's cache.
 ITEMS_AT_ONCE = 20_000
 
 
@@ -48,6 +49,33 @@ def _fingerprints(sums: np.ndarray, steps: int) -> np.ndarray:
     return np.packbits(majority, axis=1, bitorder="little").view(np.uint64).reshape(-1)
 
 
+def _among(ascending: np.ndarray, found: np.ndarray) -> np.ndarray:
+    """Which of the ``ascending`` distinct values are among ``found``."""
+    place = np.minimum(np.searchsorted(ascending, found), len(ascending) - 1)
+    held = np.zeros(len(ascending), bool)
+    held[place[ascending[place] == found]] = True
+    return held
+
+
+def _direct(windows: np.ndarray, prints: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Places in ``windows`` and ``prints`` of all fingerprints within the radius of each other."""
+    for i, one in enumerate(prints):
+        window = np.flatnonzero(np.bitwise_count(windows ^ one) <= RADIUS)
+        yield window, np.full(len(window), i)
+
+
+def _indexed(windows: np.ndarray, prints: np.ndarray, blocks: list) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The pairs of ``_direct``, by the index; a pair comes once for each block that finds it."""
+    for b, (used, starts, sizes, items) in enumerate(blocks):
+        keys = windows.view(np.uint16)[b::BLOCKS]
+        hit = np.flatnonzero(used[keys])
+        begin, counts = starts[keys[hit]], sizes[keys[hit]]
+        window = np.repeat(hit, counts)
+        item = items[np.repeat(begin - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())]
+        close = np.bitwise_count(windows[window] ^ prints[item]) <= RADIUS
+        yield window[close], item[close]
+
+
 class Items:
     """Fingerprints, shingles and an index of a set of benchmark items, given as (id, text)."""
 
@@ -65,15 +93,18 @@ class Items:
         self.rungs = [(max(1, round(GROWTH ** r / STEP)), *self._index(members, words)) for r, members in sorted(rungs.items())]
 
     @staticmethod
-    def _index(members: list[int], words: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, list]:
+    def _index(members: list[int], words: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, list | None]:
+        """Places, fingerprints and, if there are many items, per block the items of each key."""
         prints = np.array([_fingerprints(s := _bit_sums(words[k]), len(s) - 1)[0] for k in members], np.uint64)
+        if len(members) <= FEW:
+            return np.array(members), prints, None
         blocks = []
         for b in range(BLOCKS):
             keys = (prints.view(np.uint16).reshape(-1, BLOCKS)[:, b, None] ^ FLIPPED).reshape(-1)
             order = np.argsort(keys, kind="stable")
-            used = np.zeros(1 << BLOCK_BITS, bool)
-            used[keys] = True
-            blocks.append((used, keys[order].astype(np.uint16), (order // len(FLIPPED)).astype(np.int32)))
+            sizes = np.bincount(keys, minlength=1 << BLOCK_BITS)
+            blocks.append((sizes > 0, (np.cumsum(sizes) - sizes).astype(np.int32), sizes.astype(np.int32),
+                           (order // len(FLIPPED)).astype(np.int32)))
         return np.array(members), prints, blocks
 
     def near(self, words: np.ndarray) -> list[tuple[int, int, int]]:
@@ -82,15 +113,8 @@ class Items:
         for steps, members, prints, blocks in self.rungs:
             steps = min(steps, len(sums) - 1)
             windows = _fingerprints(sums, steps)
-            for b, (used, indexed, items) in enumerate(blocks):
-                keys = windows.view(np.uint16)[b::BLOCKS]
-                hit = np.flatnonzero(used[keys])
-                begin = np.searchsorted(indexed, keys[hit])
-                counts = np.searchsorted(indexed, keys[hit], side="right") - begin
-                window = np.repeat(hit, counts)
-                item = items[np.repeat(begin - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())]
-                close = np.bitwise_count(windows[window] ^ prints[item]) <= RADIUS
-                found += [(int(members[i]), int(w) * STEP, steps * STEP) for w, i in zip(window[close], item[close])]
+            for window, item in _direct(windows, prints) if blocks is None else _indexed(windows, prints, blocks):
+                found += [(int(members[i]), int(w) * STEP, steps * STEP) for w, i in zip(window, item)]
         return found
 
     def contained(self, texts: pa.Array) -> list[list[dict]]:
@@ -106,7 +130,7 @@ class Items:
                 continue
             checked.add(place)
             around = words[max(at[owner], first - margin):min(at[owner + 1], first + length + margin)]
-            held = np.isin(self.shingles[item], tokens.shingle_hashes(around, WIDTH))
+            held = _among(self.shingles[item], tokens.shingle_hashes(around, WIDTH))
             share = float(self.weights[item][held].sum() / self.weights[item].sum())
             if share >= self.similarity:
                 best[owner][self.ids[item]] = max(share, best[owner].get(self.ids[item], 0.0))

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from paylens.llm import byte_pairs, languages, licenses, neighbours, token_files, tokens, toxicity
+from paylens.llm import byte_pairs, decontamination, languages, licenses, neighbours, token_files, tokens, toxicity
 from paylens.llm.decontamination import Items, benchmark_items
 from paylens.llm.near_duplicates import near_duplicate_groups, superminhash
 from paylens.llm.neighbours import nearest_neighbours
@@ -142,6 +142,18 @@ def test_edited_benchmark_items_are_found():
     assert sum(expected) > 300 and all(k % 150 in f for k, f in enumerate(found) if expected[k])
 
 
+def test_few_and_many_benchmark_items_are_found_alike(monkeypatch):
+    items = [(k, _prose(k, 30)) for k in range(90)]
+    texts = pa.array([f"{_prose(500 + k, 25)} {_edited(items[k][1], k, k % 3)} {_prose(700 + k, 25)}" for k in range(90)])
+    words, pairs = tokens.word_hashes(texts)[0], []
+    for few in (0, 100):
+        monkeypatch.setattr(decontamination, "FEW", few)
+        index = Items(items, 0.8)
+        assert all((blocks is None) == (few == 100) for *_, blocks in index.rungs)
+        pairs.append((set(index.near(words)), index.contained(texts)))
+    assert pairs[0] == pairs[1] and len(pairs[0][0]) >= 60
+
+
 def test_neighbours_equal_brute_force_with_copies_and_odd_vectors(spark):
     rng = np.random.default_rng(3)
     vectors = [(k, [float(x) for x in rng.normal(size=8)]) for k in range(600)]
