@@ -32,6 +32,7 @@ SAME = 0.6  # Share of a group's lines that a word needs at its position to be p
 FEWEST_LINES = 3  # Different lines that make a template; fewer may just resemble each other.
 VERSION_SHARE = 0.5  # Share of the words of both documents that common lines have in a version,
 VERSION_LINES, FEW_LINES_SHARE = 3, 0.8  # and the share if there are fewer of them, as a notice may be most of a short text.
+TOGETHER = 5_000  # Lines of a group that one task handles at once.
 CONSTANT = 0.7  # Share of a template's positions that must not be variable.
 
 LINES = T.ArrayType(T.StructType([
@@ -96,15 +97,19 @@ def _groups(varied: DataFrame) -> DataFrame:
              .select("group", "leaf", "line"))
     different = (keyed.groupBy("group").agg(F.count("*").alias("lines"), F.bit_xor("line").alias("all"), F.min("leaf").alias("leaf"))
                  .filter(F.col("lines") >= FEWEST_LINES).groupBy("leaf", "lines", "all").agg(F.min("group").alias("group")))
-    return (keyed.select("group", "line").join(different.select("group"), "group")
-            .join(varied.select("line", "words"), "line").select("group", "line", "words"))
+    # A group's lines are kept together, so that most of their words are counted before the next shuffle; large groups in parts.
+    part = F.pmod("line", F.ceil(F.col("lines") / TOGETHER))
+    return (keyed.select("group", "line").join(different.select("group", "lines"), "group")
+            .join(varied.select("line", "words"), "line").repartition("group", part).select("group", "line", "words"))
 
 
 def _templates(lines: DataFrame) -> DataFrame:
     """Rows (line, template) for the lines that belong to a template with variable fields."""
-    leaves = lines.groupBy("leaf").agg(F.min("line").alias("a"), F.max("line").alias("b")).filter("a != b")
-    varied = materialize(lines.join(leaves.select("leaf"), "leaf", "left_semi").select("leaf", "line", "words")
-                         .dropDuplicates(["leaf", "line"]), "varied-lines")
+    leaves = materialize(lines.groupBy("leaf").agg(F.min("line").alias("a"), F.max("line").alias("b")).filter("a != b")
+                         .select("leaf"), "varied-leaves")
+    # Most leaves hold one line only; the words of these lines aren't shuffled.
+    concerned, _ = split_by_ids(lines.select("leaf", "line", "words"), "leaf", leaves)
+    varied = materialize(concerned.join(leaves, "leaf", "left_semi").dropDuplicates(["leaf", "line"]), "varied-lines")
     grouped = materialize(_groups(varied), "line-groups")
     at_position = (grouped.select("group", F.posexplode("words").alias("place", "word"))
                    .groupBy("group", "place", "word").agg(F.count("*").alias("n"))
