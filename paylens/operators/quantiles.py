@@ -40,8 +40,9 @@ def quantiles_map(df: DataFrame, keys: list[str], value: Column | str,
                   probs: dict[str, float]) -> DataFrame:
     """Exact quantiles via ``percentile`` (NULLs skipped; NULL when a group has no value)."""
     v = _as_col(value)
-    return df.groupBy(*keys).agg(*[F.percentile(v, F.lit(p)).alias(name)
-                                   for name, p in probs.items()])
+    # One aggregate for all of them counts the values once.
+    return (df.groupBy(*keys).agg(F.percentile(v, F.array(*[F.lit(p) for p in probs.values()])).alias("_qs"))
+            .select(*keys, *[F.col("_qs")[i].alias(name) for i, name in enumerate(probs)]))
 
 
 def _within(x: Column, a: Column, b: Column) -> Column:
@@ -70,14 +71,15 @@ def grouped_quantiles(df: DataFrame, keys: list[str], value: Column | str,
 
     # Pass 1: caller aggregates, non-NULL count and sketch brackets per group.
     pass1 = [*(aggs or []), F.count(v).alias("_nv"),
-             F.percentile_approx(v, F.array(*[F.lit(p) for p in lo_p]), accuracy).alias("_a"),
-             F.percentile_approx(v, F.array(*[F.lit(p) for p in hi_p]), accuracy).alias("_b")]
+             F.percentile_approx(v, F.array(*[F.lit(p) for p in lo_p + hi_p]), accuracy).alias("_ab")]
     if whole:
         stats = df.agg(*pass1).withColumn("_all", F.lit(0))
     else:
         stats = df.groupBy(*keys).agg(*pass1)
     # One row per group, read three times below: computed once, so the input is scanned once here.
-    stats = materialize(stats, "quantile-stats")
+    stats = materialize(stats.select("*", F.slice("_ab", 1, len(names)).alias("_a"),
+                                     F.slice("_ab", len(names) + 1, len(names)).alias("_b")).drop("_ab"),
+                        "quantile-stats")
     bounds = stats.where(F.col("_nv") > 0).select(
         *keys, *[F.col("_a")[i].alias(f"_a{i}") for i in range(len(names))],
         *[F.col("_b")[i].alias(f"_b{i}") for i in range(len(names))])

@@ -50,16 +50,20 @@ def minutes() -> Column:
 
 # ------------------------------------------------------- base-panel aggregates ---
 
+def _dispatch_summary(base: DataFrame, keys: list[str], percents: list[int], means: dict[str, str]) -> DataFrame:
+    """Per group the trips, percentiles of the dispatch time and ``means`` (name -> column).
+
+    All percentiles come from one aggregate, so that the times of a group are counted and shuffled once.
+    """
+    quantiles = F.percentile("dispatch_lat_s", F.array(*[F.lit(p / 100) for p in percents])).alias("_qs")
+    found = base.groupBy(*keys).agg(_n("n_trips"), quantiles, *[_mean(c, name) for name, c in means.items()])
+    return found.select(*keys, "n_trips", *[F.col("_qs")[i].alias(f"p{p}_dispatch_s") for i, p in enumerate(percents)], *means)
+
+
 def zone_hour_platform_from(base: DataFrame) -> DataFrame:
-    lat = F.col("dispatch_lat_s")
-    return base.groupBy("pu_zone", "hr", "dow", "platform").agg(
-        _n("n_trips"),
-        F.percentile(lat, F.lit(0.5)).alias("p50_dispatch_s"),
-        F.percentile(lat, F.lit(0.9)).alias("p90_dispatch_s"),
-        F.percentile(lat, F.lit(0.95)).alias("p95_dispatch_s"),
-        _mean(lat, "mean_dispatch_s"), _mean("trip_miles", "mean_miles"),
-        _mean("trip_time", "mean_trip_time_s"), _mean("base_passenger_fare", "mean_fare"),
-        _mean("driver_pay", "mean_driver_pay"), _mean("tips", "mean_tips"))
+    return _dispatch_summary(base, ["pu_zone", "hr", "dow", "platform"], [50, 90, 95], {
+        "mean_dispatch_s": "dispatch_lat_s", "mean_miles": "trip_miles", "mean_trip_time_s": "trip_time",
+        "mean_fare": "base_passenger_fare", "mean_driver_pay": "driver_pay", "mean_tips": "tips"})
 
 
 def zone_hour_platform_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -68,13 +72,8 @@ def zone_hour_platform_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def zone_summary_from(base: DataFrame) -> DataFrame:
-    lat = F.col("dispatch_lat_s")
-    return base.groupBy("pu_zone", "platform").agg(
-        _n("n_trips"),
-        F.percentile(lat, F.lit(0.5)).alias("p50_dispatch_s"),
-        F.percentile(lat, F.lit(0.9)).alias("p90_dispatch_s"),
-        _mean(lat, "mean_dispatch_s"), _mean("trip_miles", "mean_miles"),
-        _mean("driver_pay", "mean_driver_pay"))
+    return _dispatch_summary(base, ["pu_zone", "platform"], [50, 90], {
+        "mean_dispatch_s": "dispatch_lat_s", "mean_miles": "trip_miles", "mean_driver_pay": "driver_pay"})
 
 
 def zone_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -83,12 +82,8 @@ def zone_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_summary_from(base: DataFrame) -> DataFrame:
-    lat = F.col("dispatch_lat_s")
-    return base.groupBy("dt", "platform").agg(
-        _n("n_trips"),
-        F.percentile(lat, F.lit(0.5)).alias("p50_dispatch_s"),
-        F.percentile(lat, F.lit(0.9)).alias("p90_dispatch_s"),
-        _mean(lat, "mean_dispatch_s"), _mean("driver_pay", "mean_driver_pay"))
+    return _dispatch_summary(base, ["dt", "platform"], [50, 90], {
+        "mean_dispatch_s": "dispatch_lat_s", "mean_driver_pay": "driver_pay"})
 
 
 def daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

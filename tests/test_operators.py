@@ -168,3 +168,11 @@ def test_only_the_result_outlives_its_intermediate_tables(spark):
     assert not any(path_exists(spark, f) for f in made[0].inputFiles())
     with pytest.raises(ValueError):
         remove_work_folder(spark, "/tmp")
+
+
+def test_quantiles_of_a_group_come_from_one_aggregate(spark):
+    df = spark.createDataFrame([("a", 1.0), ("a", 2.0), ("a", 4.0), ("b", None)], "k string, v double")
+    out = exact_quantiles(df, ["k"], "v", {"p50": 0.5, "p100": 1.0}, method="map")
+    assert sorted(tuple(r) for r in out.collect()) == [("a", 2.0, 4.0), ("b", None, None)]
+    plan = out._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("percentile(") == 1
