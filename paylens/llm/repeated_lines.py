@@ -33,6 +33,8 @@ FEWEST_LINES = 3  # Different lines that make a template; fewer may just resembl
 VERSION_SHARE = 0.5  # Share of the words of both documents that common lines have in a version,
 VERSION_LINES, FEW_LINES_SHARE = 3, 0.8  # and the share if there are fewer of them, as a notice may be most of a short text.
 TOGETHER = 5_000  # Lines of a group that one task handles at once.
+SENT = 8_000_000  # Hashes of dropped lines (8 bytes each) that are sent to all executors, so that texts stay where they are.
+PER_PART = 32  # Of these hashes, those that a document's lines are compared with.
 CONSTANT = 0.7  # Share of a template's positions that must not be variable.
 
 LINES = T.ArrayType(T.StructType([
@@ -71,16 +73,6 @@ def _parse(texts: pa.Array) -> pa.Array:
     return pa.concat_arrays(parts) if parts else _parse_part(texts)
 
 
-@F.arrow_udf(T.StringType())
-def _without(texts: pa.Array, numbers: pa.Array) -> pa.Array:
-    """The texts without the lines of these numbers."""
-    kept = []
-    for text, drop in zip(texts.to_pylist(), numbers.to_pylist()):
-        gone = set(drop or ())
-        kept.append("\n".join(x for k, x in enumerate(text.split("\n")) if k not in gone) if gone else text)
-    return pa.array(kept, pa.string())
-
-
 def _groups(varied: DataFrame) -> DataFrame:
     """Rows (group, line, words): every leaf's lines as a whole, and those that agree in one stretch of words.
 
@@ -136,7 +128,7 @@ def _versions(repeated: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def _dropped(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """Rows (_id, _numbers) of the documents that lose lines, with the numbers of these lines."""
+    """Rows (id, number) of the lines that documents lose."""
     parsed = documents.select(F.col(id_column).alias("id"), F.explode(_parse(text_column)).alias("l"))
     lines = materialize(parsed.filter("id IS NOT NULL").select("id", "l.*"), "lines")
     templates = materialize_only(documents.sparkSession, lambda: _templates(lines), "templates")
@@ -145,8 +137,16 @@ def _dropped(documents: DataFrame, id_column: str, text_column: str) -> DataFram
     first = named.groupBy("template").agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("first != last")
     repeated = materialize(named.join(first.select("template", "first"), "template").filter("id != first")
                            .select("id", "first", "number", "size"), "repeated-lines")
-    return (repeated.join(_versions(repeated, lines), ["id", "first"], "left_anti")
-            .groupBy(F.col("id").alias("_id")).agg(F.collect_set("number").alias("_numbers")))
+    return repeated.join(_versions(repeated, lines), ["id", "first"], "left_anti").select("id", "number")
+
+
+def _without(joined: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """The documents without the lines whose hash is in ``_gone``, and the number of these lines."""
+    stays = lambda _, k: ~F.coalesce(F.array_contains("_gone", F.xxhash64(id_column, k)), F.lit(False))
+    split = joined.withColumn("_lines", F.split(text_column, "\n", -1)).withColumn("_kept", F.filter("_lines", stays))
+    return (split.withColumn("dropped_lines", F.coalesce(F.size("_lines") - F.size("_kept"), F.lit(0)))
+            .withColumn(text_column, F.when(F.col("dropped_lines") > 0, F.array_join("_kept", "\n")).otherwise(F.col(text_column)))
+            .drop("_part", "_gone", "_lines", "_kept"))
 
 
 def drop_repeated_lines(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -157,9 +157,11 @@ def drop_repeated_lines(documents: DataFrame, id_column: str = "doc_id", text_co
     words, stay. Rows that repeat an id count as one document. A document whose id is null keeps all lines.
     """
     dropped = materialize_only(documents.sparkSession, lambda: _dropped(documents, id_column, text_column), "dropped-lines")
-    concerned, others = split_by_ids(documents, id_column, dropped.select("_id"))
-    joined = concerned.join(dropped, F.col(id_column) == F.col("_id"), "left")
-    return (joined.withColumn(text_column, F.when(F.col("_numbers").isNull(), F.col(text_column))
-                              .otherwise(_without(text_column, "_numbers")))
-            .withColumn("dropped_lines", F.coalesce(F.size("_numbers"), F.lit(0)).cast("int")).drop("_id", "_numbers")
+    count = dropped.count()
+    part = lambda c: F.pmod(F.xxhash64(c), F.lit(count // PER_PART + 1))
+    gone = dropped.groupBy(part("id").alias("_part")).agg(F.collect_set(F.xxhash64("id", "number")).alias("_gone"))
+    if count <= SENT:
+        return _without(documents.join(F.broadcast(gone), part(id_column) == F.col("_part"), "left"), id_column, text_column)
+    concerned, others = split_by_ids(documents, id_column, dropped.select("id"))
+    return (_without(concerned.join(gone, part(id_column) == F.col("_part"), "left"), id_column, text_column)
             .unionByName(others.withColumn("dropped_lines", F.lit(0))))

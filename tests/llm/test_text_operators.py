@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from paylens.llm import byte_pairs, decontamination, languages, licenses, neighbours, token_files, tokens, toxicity
+from paylens.llm import byte_pairs, decontamination, languages, licenses, neighbours, repeated_lines, token_files, tokens, toxicity
 from paylens.llm.decontamination import Items, benchmark_items
 from paylens.llm.near_duplicates import near_duplicate_groups, superminhash
 from paylens.llm.neighbours import nearest_neighbours
@@ -116,6 +116,23 @@ def test_templates_with_a_common_opening_are_told_apart(spark):
     assert got == {k: int(3 <= k < 12) for k, _, _ in docs}
 
 
+def test_texts_stay_in_place_while_few_lines_are_dropped(spark, monkeypatch):
+    notice = _prose(900, 12)
+    docs = [(k, f"{_prose(k, 30)}\n\n{notice}\n{_prose(k + 50, 8)}\n" + "\n" * (k % 3), "x") for k in range(40)] + [(None, notice, "x"), (99, None, "x")]
+    expected = {k: (t.replace(f"\n{notice}", "") if k else t, int(k not in (None, 0, 99))) for k, t, _ in docs[:-1]} | {99: (None, 0)}
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        for sent, shuffled in ((repeated_lines.SENT, False), (0, True)):
+            monkeypatch.setattr(repeated_lines, "SENT", sent)
+            found = drop_repeated_lines(spark.createDataFrame(docs, DOCS))
+            assert ("SortMergeJoin" in found._jdf.queryExecution().executedPlan().toString()) == shuffled
+            assert {r.doc_id: (r.text, r.dropped_lines) for r in found.collect()} == expected
+    finally:
+        spark.conf.set(threshold, before)
+
+
 def test_benchmark_items_are_found_at_any_offset(spark):
     items = [(1, _prose(1, 40)), (2, _prose(2, 17)), (3, None), (4, ""), (5, "only four words here")]
     docs = [(k, f"{_prose(100 + k, k)} {items[k % 2][1].upper()} {_prose(200 + k, 31 - k)}", "") for k in range(30)]
